@@ -1,8 +1,11 @@
-"""Logistic regression on the scaled training table, fitted with Spark MLlib.
+"""Logistic regression on the scaled training table.
 
 The objective is C·Σ log(1 + exp(−y·(w·x + b))) + ½‖w‖² with the intercept unpenalised.  MLlib
 minimises (1/n)·Σ loss + (λ/2)·‖w‖², so λ = 1/(C·n) gives the same optimum (with row weights,
 n is the weight sum).  Standardisation inside MLlib is switched off: features arrive scaled.
+The default solver is Newton's method over distributed sums of the gradient and Hessian, which
+reaches the same optimum to machine precision in a few passes; MLlib's L-BFGS remains available,
+and the cross-validated elastic net uses MLlib throughout.
 """
 
 from __future__ import annotations
@@ -50,14 +53,88 @@ def require_two_classes(rows: DataFrame, label: str = "labeled_target") -> tuple
     return r["n"], float(r["n"])
 
 
+def _newton_terms(names: Sequence[str], label: str, weight: str | None):
+    """A mapInPandas function: per partition, the gradient, Hessian and loss of the data term
+    at the coefficients ``beta`` (intercept last), as k + k² + 1 numbers however many rows."""
+    import numpy as np
+    import pandas as pd
+
+    k = len(names) + 1
+
+    def run(batches, beta):
+        g = np.zeros(k)
+        h = np.zeros((k, k))
+        loss = 0.0
+        for pdf in batches:
+            x = np.hstack([pdf[list(names)].to_numpy(dtype="float64"), np.ones((len(pdf), 1))])
+            y = pdf[label].to_numpy(dtype="float64")
+            w = pdf[weight].to_numpy(dtype="float64") if weight else np.ones(len(pdf))
+            m = x @ beta
+            p = 0.5 * (1.0 + np.tanh(0.5 * m))
+            g += x.T @ (w * (p - y))
+            h += (x * (w * p * (1.0 - p))[:, None]).T @ x
+            loss += float(np.sum(w * (np.logaddexp(0.0, m) - y * m)))
+        yield pd.DataFrame({"i": np.arange(k + k * k + 1), "v": np.concatenate([g, h.ravel(), [loss]])})
+
+    return run
+
+
+def _newton_fit(rows: DataFrame, names: Sequence[str], C: float, label: str, weight: str | None,
+                max_iter: int, tol: float) -> tuple[list[float], float]:
+    """Newton's method on C·Σ loss + ½‖w‖²: each step is one distributed pass over the rows that
+    sums k + k² + 1 numbers (k = features + 1); the k×k solve happens on the driver."""
+    import numpy as np
+
+    k = len(names) + 1
+    cols = [*names, label] + ([weight] if weight else [])
+    data = rows.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    fn = _newton_terms(names, label, weight)
+    reg = np.eye(k)
+    reg[-1, -1] = 0.0
+
+    def terms(beta):
+        out = (data.mapInPandas(lambda it: fn(it, beta), "i int, v double")
+               .groupBy("i").agg(F.sum("v").alias("v")).collect())
+        v = np.zeros(k + k * k + 1)
+        for r in out:
+            v[r["i"]] = r["v"]
+        return v[:k], v[k:k + k * k].reshape(k, k), v[-1]
+
+    beta = np.zeros(k)
+    g, h, loss = terms(beta)
+    obj = C * loss + 0.5 * beta @ reg @ beta
+    for _ in range(max_iter):
+        step = np.linalg.solve(C * h + reg, C * g + reg @ beta)
+        t = 1.0
+        while True:
+            cand = beta - t * step
+            g2, h2, loss2 = terms(cand)
+            obj2 = C * loss2 + 0.5 * cand @ reg @ cand
+            if obj2 <= obj + 1e-12 * abs(obj) or t < 1e-6:
+                break
+            t *= 0.5
+        beta, g, h, obj = cand, g2, h2, obj2
+        if np.max(np.abs(t * step)) <= tol * max(1.0, np.max(np.abs(beta))):
+            break
+    return [float(x) for x in beta[:-1]], float(beta[-1])
+
+
 def fit_logistic(rows: DataFrame, names: Sequence[str], C: float = 1.0, label: str = "labeled_target",
-                 weight: str | None = None, max_iter: int = 1000, tol: float = 1e-12) -> LinearModel:
-    """L2-penalised logistic regression with a free intercept, sites pooled."""
+                 weight: str | None = None, solver: str = "newton", max_iter: int = 100,
+                 tol: float = 1e-12) -> LinearModel:
+    """L2-penalised logistic regression with a free intercept, sites pooled.
+
+    ``solver='newton'`` reaches the unique optimum in a handful of distributed passes;
+    ``solver='lbfgs'`` runs MLlib's ``LogisticRegression`` with λ = 1/(C·n).
+    """
     n, _ = require_two_classes(rows, label)
+    if solver == "newton":
+        coef, intercept = _newton_fit(rows, names, C, label, weight, max_iter, tol)
+        return LinearModel(tuple(names), tuple(coef), intercept)
     total = n if weight is None else rows.agg(F.sum(weight)).first()[0]
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=1.0 / (C * total),
                             elasticNetParam=0.0, standardization=False, fitIntercept=True,
-                            maxIter=max_iter, tol=tol, family="binomial")
+                            maxIter=max(max_iter, 1000), tol=tol, family="binomial")
     if weight:
         lr.setWeightCol("weight")
     model = lr.fit(_vectors(rows, names, label, weight))

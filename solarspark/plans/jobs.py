@@ -410,3 +410,23 @@ def classify_daily_generation_chronological(spark: SparkSession, base: str) -> D
 
 def classify_daily_generation_cv(spark: SparkSession, base: str) -> DataFrame:
     return _classify(spark, base, "classify_daily_generation_cv", model_kind="cv")
+
+
+# Streams --------------------------------------------------------------------------------------
+
+def stream_readings_upsert(spark: SparkSession, base: str) -> DataFrame:
+    from solarspark.streaming import readings as st
+    return st.stream_readings_upsert(spark, tables.table_path(base, "pv_readings"),
+                                     job_dir(spark, "stream_readings_upsert", base))
+
+
+def stream_resample_readings(spark: SparkSession, base: str) -> DataFrame:
+    from solarspark.streaming import readings as st
+    return st.stream_resample_readings(spark, tables.table_path(base, "pv_readings"),
+                                       job_dir(spark, "stream_resample_readings", base))
+
+
+def stream_daily_labels(spark: SparkSession, base: str) -> DataFrame:
+    from solarspark.streaming import readings as st
+    return st.stream_daily_labels(spark, tables.table_path(base, "pv_readings"),
+                                  job_dir(spark, "stream_daily_labels", base))
