@@ -201,7 +201,7 @@ def fit_elastic_net_cv(rows: DataFrame, names: Sequence[str], l1_ratios=(0.1, 0.
     grid = (ParamGridBuilder().addGrid(lr.elasticNetParam, list(l1_ratios))
             .addGrid(lr.regParam, [1.0 / (c * fold_weight) for c in Cs]).build())
     evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="accuracy")
-    cv = CrossValidator(estimator=lr, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold",
+    cv = CrossValidator(estimator=lr, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold", numFolds=k,
                         parallelism=parallelism, seed=seed)
     cv_model = cv.fit(data)
     best = max(range(len(grid)), key=lambda i: cv_model.avgMetrics[i])

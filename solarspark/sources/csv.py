@@ -16,6 +16,9 @@ from solarspark.schemas import READINGS_SCHEMA, SITES_SCHEMA
 
 WALL_CLOCK_FORMAT = "yyyy-MM-dd HH:mm:ss"
 MISSING_MARKERS = ("", "NA")
+# Text that never occurs in the files, so the reader itself turns no field into NULL and the
+# missing markers above decide instead.
+NO_NULL_TEXT = "\u0001"
 
 
 def _typed(text: str, dtype: T.DataType, missing: Sequence[str]) -> F.Column:
@@ -32,7 +35,8 @@ def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType, index_c
     names = (["_index"] if index_column else []) + [f.name for f in schema.fields]
     text_schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
     raw = (spark.read.schema(text_schema).option("header", True).option("multiLine", multiline)
-           .option("escape", '"').option("nullValue", None).option("emptyValue", "").csv(path))
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+           .option("escape", '"').option("nullValue", NO_NULL_TEXT).option("emptyValue", "").csv(path))
     return raw.select(*[_typed(f.name, f.dataType, missing).alias(f.name) for f in schema.fields])
 
 
@@ -60,5 +64,6 @@ def write_csv(df: DataFrame, path: str) -> None:
     Writing again to the same folder replaces its content.
     """
     (df.write.mode("overwrite").option("header", True).option("nullValue", "").option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampNTZFormat", WALL_CLOCK_FORMAT).option("timestampFormat", WALL_CLOCK_FORMAT)
      .option("escape", '"').csv(path))

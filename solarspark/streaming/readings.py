@@ -215,19 +215,22 @@ def run_stream(spark: SparkSession, source: str, store: ReadingsStore, checkpoin
     q.awaitTermination()
 
 
-def stream_readings_upsert(spark: SparkSession, source: str, root: str, **kw) -> DataFrame:
-    store = ReadingsStore(root)
+def stream_readings_upsert(spark: SparkSession, source: str, root: str, parts: int = 4, buckets: int = 16,
+                              **kw) -> DataFrame:
+    store = ReadingsStore(root, parts, buckets)
     run_stream(spark, source, store, f"{root}/_checkpoint_upsert", **kw)
     return store.current()
 
 
-def stream_resample_readings(spark: SparkSession, source: str, root: str, **kw) -> DataFrame:
-    store = ReadingsStore(root)
+def stream_resample_readings(spark: SparkSession, source: str, root: str, parts: int = 4, buckets: int = 16,
+                                **kw) -> DataFrame:
+    store = ReadingsStore(root, parts, buckets)
     run_stream(spark, source, store, f"{root}/_checkpoint_resample", derive=("resampled",), **kw)
     return store.resampled()
 
 
-def stream_daily_labels(spark: SparkSession, source: str, root: str, **kw) -> DataFrame:
-    store = ReadingsStore(root)
+def stream_daily_labels(spark: SparkSession, source: str, root: str, parts: int = 4, buckets: int = 16,
+                           **kw) -> DataFrame:
+    store = ReadingsStore(root, parts, buckets)
     run_stream(spark, source, store, f"{root}/_checkpoint_labels", derive=("labels",), **kw)
     return store.labels()
