@@ -221,8 +221,13 @@ def scan_forecasts(spark: SparkSession, base: str) -> DataFrame:
     return fc.scan_forecasts(tables.forecasts(spark, base), lo, hi)
 
 
-def _backfill(spark: SparkSession, base: str) -> DataFrame:
+def _labelled_days(spark: SparkSession, base: str, job: str) -> DataFrame:
+    """The labelled (site_id, date) pairs, stored once so later steps reread a small table."""
     days = labels.distinct_days(labels.label_by_peak_fraction(_current(spark, base)))
+    return write_keyed(days, f"{job_dir(spark, job, base)}/days", ["site_id", "date"])
+
+
+def _backfill(spark: SparkSession, base: str, days: DataFrame) -> DataFrame:
     return fc.backfill_forecasts(days, tables.forecasts(spark, base), tables.sites(spark, base),
                                  tables.holidays(spark, base), hours=16)
 
@@ -231,16 +236,17 @@ def backfill_forecasts(spark: SparkSession, base: str) -> DataFrame:
     """The labelled days' forecast runs stored partitioned by anchor day; a re-run replaces the
     partitions of its days.  Returns the stored rows of this run's days."""
     path = f"{job_dir(spark, 'backfill_forecasts', base)}/table"
-    rows = _backfill(spark, base)
+    days = _labelled_days(spark, base, "backfill_forecasts")
+    rows = _backfill(spark, base, days)
     write_partitioned(rows, path, "date", ("site_id", "time"))
-    days = labels.distinct_days(labels.label_by_peak_fraction(_current(spark, base)))
     stored = spark.read.parquet(path).join(days, ["site_id", "date"], "left_semi")
     return stored.select(*rows.columns)
 
 
 def daily_forecast_features(spark: SparkSession, base: str) -> DataFrame:
     """Backfilled runs of labelled days aggregated to daily features, stored keyed by site and day."""
-    rows = _backfill(spark, base).select("site_id", F.col("time").alias("t"), *weather.MEASURES)
+    days = _labelled_days(spark, base, "daily_forecast_features")
+    rows = _backfill(spark, base, days).select("site_id", F.col("time").alias("t"), *weather.MEASURES)
     feats = weather.daily_statistics(rows).select(*weather.FEATURE_COLUMNS)
     return write_keyed(feats, f"{job_dir(spark, 'daily_forecast_features', base)}/table", ["site_id", "date"])
 
