@@ -37,6 +37,17 @@ class LinearModel:
         return m
 
 
+# Rows per partition when a fit pass reduces a partition to k×k sums: enough rows that the
+# per-partition sums, not the rows, dominate what moves, few enough to keep tasks short.
+ROWS_PER_FIT_PARTITION = 200_000
+
+
+def fit_partitions(df: DataFrame, n_rows: int) -> DataFrame:
+    """Fewer, fuller partitions for the fit passes; a large table keeps its parallelism."""
+    want = max(1, -(-n_rows // ROWS_PER_FIT_PARTITION))
+    return df.coalesce(want) if want < df.rdd.getNumPartitions() else df
+
+
 def _vectors(rows: DataFrame, names: Sequence[str], label: str, weight: str | None) -> DataFrame:
     cols = [array_to_vector(F.array(*[F.col(n).cast("double") for n in names])).alias("features"),
             F.col(label).cast("double").alias("label")]
@@ -88,6 +99,7 @@ def _newton_fit(rows: DataFrame, names: Sequence[str], C: float, label: str, wei
     k = len(names) + 1
     cols = [*names, label] + ([weight] if weight else [])
     data = rows.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    data = fit_partitions(data, rows.count())
     fn = _newton_terms(names, label, weight)
     reg = np.eye(k)
     reg[-1, -1] = 0.0
@@ -176,21 +188,193 @@ def log_spaced(lo: float, hi: float, n: int) -> list[float]:
     return [10 ** (a + (b - a) * i / (n - 1)) for i in range(n)] if n > 1 else [lo]
 
 
+def _grid_terms(names: Sequence[str], label: str, weight: str, fold: str):
+    """A mapInPandas function evaluating many models in one pass over a partition.
+
+    Model j trains on the rows whose fold differs from ``excluded[j]`` (−1: every row).  Per
+    model it sums the gradient, Hessian and loss of the weighted log-loss over its training
+    rows, and counts correct predictions and rows of its held-out fold.
+    """
+    import numpy as np
+    import pandas as pd
+
+    k = len(names) + 1
+
+    def run(batches, betas, excluded):
+        m_count = len(betas)
+        g = np.zeros((m_count, k))
+        h = np.zeros((m_count, k, k))
+        loss = np.zeros(m_count)
+        correct = np.zeros(m_count)
+        held = np.zeros(m_count)
+        for pdf in batches:
+            x = np.hstack([pdf[list(names)].to_numpy(dtype="float64"), np.ones((len(pdf), 1))])
+            y = pdf[label].to_numpy(dtype="float64")
+            w = pdf[weight].to_numpy(dtype="float64")
+            f = pdf[fold].to_numpy()
+            margin = x @ betas.T
+            p = 0.5 * (1.0 + np.tanh(0.5 * margin))
+            train = f[:, None] != excluded[None, :]
+            wt = w[:, None] * train
+            g += (wt * (p - y[:, None])).T @ x
+            for j in range(m_count):
+                h[j] += (x * (wt[:, j] * p[:, j] * (1.0 - p[:, j]))[:, None]).T @ x
+            loss += (wt * (np.logaddexp(0.0, margin) - y[:, None] * margin)).sum(axis=0)
+            val = ~train
+            correct += (((margin > 0) == (y[:, None] > 0.5)) & val).sum(axis=0)
+            held += val.sum(axis=0)
+        values = np.concatenate([g.ravel(), h.ravel(), loss, correct, held])
+        yield pd.DataFrame({"i": np.arange(len(values)), "v": values})
+
+    return run
+
+
+def _cd_step(g, h, beta, l1, l2, sweeps: int = 100, tol: float = 1e-10):
+    """Coordinate descent on the penalised quadratic model of each model at once.
+
+    Minimises gᵀd + ½dᵀHd + ½·l2·‖b‖² + l1·‖b‖₁ over b = beta + d, intercept (last) unpenalised;
+    arrays carry a leading model axis.
+    """
+    import numpy as np
+
+    m_count, k = beta.shape
+    b = beta.copy()
+    hd = np.zeros((m_count, k))
+    pen1 = np.tile(l1[:, None], (1, k))
+    pen2 = np.tile(l2[:, None], (1, k))
+    pen1[:, -1] = 0.0
+    pen2[:, -1] = 0.0
+    diag = np.einsum("mjj->mj", h)
+    for _ in range(sweeps):
+        biggest = 0.0
+        for j in range(k):
+            r = g[:, j] + hd[:, j] - diag[:, j] * (b[:, j] - beta[:, j])
+            z = diag[:, j] * beta[:, j] - r
+            new = np.sign(z) * np.maximum(np.abs(z) - pen1[:, j], 0.0) / np.maximum(diag[:, j] + pen2[:, j], 1e-300)
+            change = new - b[:, j]
+            if np.any(change != 0.0):
+                hd += h[:, :, j] * change[:, None]
+                b[:, j] = new
+                biggest = max(biggest, float(np.max(np.abs(change))))
+        if biggest <= tol:
+            break
+    # Sweeps converge slowly on ill-conditioned Hessians.  Where the sweeps settled a sign
+    # pattern, the exact minimiser on that support solves one linear system; it is kept when
+    # it keeps the signs.
+    for m in range(m_count):
+        active = np.flatnonzero((b[m] != 0.0) | (pen1[m] == 0.0))
+        signs = np.sign(b[m, active])
+        lhs = h[m][np.ix_(active, active)] + np.diag(pen2[m, active])
+        rhs = h[m][active] @ beta[m] - g[m, active] - pen1[m, active] * signs
+        try:
+            exact = np.linalg.solve(lhs, rhs)
+        except np.linalg.LinAlgError:
+            continue
+        penalised = pen1[m, active] > 0
+        if np.all(np.sign(exact[penalised]) == signs[penalised]):
+            b[m] = 0.0
+            b[m, active] = exact
+    return b - beta
+
+
+def _fit_grid(data: DataFrame, names: Sequence[str], Cs, l1s, excluded, label: str, weight: str, fold: str,
+              max_iter: int = 50, tol: float = 1e-6, trace: list | None = None):
+    """Proximal Newton for many elastic-net logistic models at once, one distributed pass per
+    step: C·Σ w·loss + ½(1 − ρ)‖β‖² + ρ‖β‖₁ per model (C, ρ, held-out fold)."""
+    import numpy as np
+
+    k = len(names) + 1
+    m_count = len(Cs)
+    Cs, l1s, excluded = np.asarray(Cs, float), np.asarray(l1s, float), np.asarray(excluded, int)
+    fn = _grid_terms(names, label, weight, fold)
+
+    def terms(betas):
+        out = (data.mapInPandas(lambda it: fn(it, betas, excluded), "i int, v double")
+               .groupBy("i").agg(F.sum("v").alias("v")).collect())
+        v = np.zeros(m_count * (k + k * k + 3))
+        for r in out:
+            v[r["i"]] = r["v"]
+        o = 0
+        g = v[o:o + m_count * k].reshape(m_count, k); o += m_count * k
+        h = v[o:o + m_count * k * k].reshape(m_count, k, k); o += m_count * k * k
+        loss = v[o:o + m_count]; o += m_count
+        return g, h, loss, v[o:o + m_count], v[o + m_count:o + 2 * m_count]
+
+    def objective(b, loss):
+        w = b[:, :-1]
+        return Cs * loss + 0.5 * (1 - l1s) * np.sum(w * w, axis=1) + l1s * np.sum(np.abs(w), axis=1)
+
+    beta = np.zeros((m_count, k))
+    g, h, loss, correct, held = terms(beta)
+    obj = objective(beta, loss)
+    done = np.zeros(m_count, bool)
+    for _ in range(max_iter):
+        step = np.zeros_like(beta)
+        live = ~done
+        step[live] = _cd_step(Cs[live, None] * g[live], Cs[live, None, None] * h[live], beta[live],
+                              l1s[live], 1 - l1s[live])
+        t = np.ones(m_count)
+        for _ in range(30):
+            cand = beta + t[:, None] * step
+            g2, h2, loss2, correct2, held2 = terms(cand)
+            obj2 = objective(cand, loss2)
+            ok = obj2 <= obj + 1e-12 * np.abs(obj)
+            if ok.all():
+                break
+            t = np.where(ok, t, t * 0.5)
+        moved = np.max(np.abs(t[:, None] * step), axis=1)
+        beta, g, h, obj, correct, held = cand, g2, h2, obj2, correct2, held2
+        done |= moved <= tol * np.maximum(1.0, np.max(np.abs(beta), axis=1))
+        if trace is not None:
+            trace.append((int(done.sum()), float(t.min()), float(np.max(moved)), obj.tolist()))
+        if done.all():
+            break
+    return beta, correct, held
+
+
 def fit_elastic_net_cv(rows: DataFrame, names: Sequence[str], l1_ratios=(0.1, 0.5, 0.9),
                        Cs: Sequence[float] = tuple(log_spaced(1e-4, 1e4, 10)), k: int = 4,
                        label: str = "labeled_target", weight: str = "weight", seed: int = 42,
-                       max_iter: int = 100, parallelism: int = 4):
+                       max_iter: int = 30, solver: str = "newton", parallelism: int = 8):
     """Elastic-net logistic model chosen by k-fold stratified cross-validation on accuracy.
 
-    Folds are stratified per site and class; each fold trains on about (k−1)/k of the weight, so
-    λ = 1/(C·w_train) there and 1/(C·w_all) for the final refit with the best (C, l1 ratio).
+    The objective is C·Σ weight·log-loss + ½(1 − ρ)‖w‖² + ρ‖w‖₁ for l1 ratio ρ.  Folds are
+    stratified per site and class.  With ``solver='newton'`` every (C, ρ, fold) model is fitted
+    at once by proximal Newton steps, each one distributed pass summing per-model gradients and
+    Hessians; the best mean held-out accuracy picks (C, ρ), refitted on all rows.
+    ``solver='mllib'`` runs MLlib's ``CrossValidator`` instead, with λ = 1/(C·w) and α = ρ,
+    which scales MLlib's penalty as the objective above only for ρ = 0.
     Returns the refitted ``LinearModel`` and a DataFrame of the grid's mean accuracies.
     """
-    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+    import numpy as np
 
     require_two_classes(rows, label)
     folded = stratified_folds(rows, k, seed, label)
+    spark = rows.sparkSession
+    if solver == "mllib":
+        return _fit_elastic_net_cv_mllib(folded, names, l1_ratios, Cs, k, label, weight, seed, max_iter, parallelism)
+    data = folded.select(*[F.col(c).cast("double").alias(c) for c in [*names, label, weight]], "fold")
+    data = fit_partitions(data, rows.count())
+    grid = [(c, r) for r in l1_ratios for c in Cs]
+    models_c, models_r, models_f = zip(*[(c, r, f) for c, r in grid for f in range(k)])
+    # Selection needs accuracies, not exact optima: grid fits stop at a relative step of 1e-4 or
+    # after two thirds of the step budget, whichever comes first.
+    _, correct, held = _fit_grid(data, names, models_c, models_r, models_f, label, weight, "fold",
+                                 max(1, 2 * max_iter // 3), 1e-4)
+    acc = (correct / np.maximum(held, 1)).reshape(len(grid), k).mean(axis=1)
+    best = int(np.argmax(acc))
+    c_best, r_best = grid[best]
+    beta, _, _ = _fit_grid(data, names, [c_best], [r_best], [-1], label, weight, "fold", max_iter, 1e-8)
+    model = LinearModel(tuple(names), tuple(float(x) for x in beta[0, :-1]), float(beta[0, -1]))
+    scores = spark.createDataFrame([(float(r), float(c), float(a)) for (c, r), a in zip(grid, acc)],
+                                   "l1_ratio double, C double, accuracy double")
+    return model, scores
+
+
+def _fit_elastic_net_cv_mllib(folded, names, l1_ratios, Cs, k, label, weight, seed, max_iter, parallelism):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+
     data = folded.select(
         array_to_vector(F.array(*[F.col(n).cast("double") for n in names])).alias("features"),
         F.col(label).cast("double").alias("label"), F.col(weight).cast("double").alias("weight"), "fold")
@@ -211,8 +395,7 @@ def fit_elastic_net_cv(rows: DataFrame, names: Sequence[str], l1_ratios=(0.1, 0.
                                standardization=False, fitIntercept=True, maxIter=max_iter, family="binomial",
                                elasticNetParam=l1, regParam=1.0 / (c_best * total)).fit(data)
     model = LinearModel(tuple(names), tuple(float(x) for x in final.coefficients.toArray()), float(final.intercept))
-    spark = rows.sparkSession
-    scores = spark.createDataFrame(
+    scores = folded.sparkSession.createDataFrame(
         [(float(p[lr.elasticNetParam]), float(1.0 / (p[lr.regParam] * fold_weight)), float(m))
          for p, m in zip(grid, cv_model.avgMetrics)], "l1_ratio double, C double, accuracy double")
     return model, scores

@@ -122,3 +122,24 @@ def test_correlation_matrix_matches_pairwise_pandas(spark):
                 assert got[(a, b)] == pytest.approx(want.loc[a, b], abs=1e-9)
     top = evaluation.top_correlated_features(df, list(pdf.columns), "a", k=2).collect()
     assert [r.feature for r in top] == ["a", "d"] and top[0].corr == pytest.approx(1.0)
+
+
+def test_elastic_net_fit_meets_optimality_conditions(data):
+    """At the optimum of C·Σ w·loss + ½(1−ρ)‖β‖² + ρ‖β‖₁, zero coefficients have |∂| ≤ ρ and the
+    others balance the gradient exactly."""
+    df, names, x, y = data
+    rows = training.balanced_class_weights(df).withColumn("fold", F.lit(0))
+    C, rho = 0.5, 0.5
+    beta, _, _ = models._fit_grid(rows, names, [C], [rho], [-1], "labeled_target", "weight", "fold", 60, 1e-12)
+    b = beta[0]
+    n1 = y.sum()
+    w = np.where(y == 1, len(y) / (2 * n1), len(y) / (2 * (len(y) - n1)))
+    xb = np.hstack([x, np.ones((len(x), 1))])
+    p = 1 / (1 + np.exp(-(xb @ b)))
+    g = C * xb.T @ (w * (p - y))
+    assert abs(g[-1]) < 1e-6
+    for j in range(len(names)):
+        if b[j] == 0.0:
+            assert abs(g[j]) <= rho + 1e-6
+        else:
+            assert abs(g[j] + (1 - rho) * b[j] + rho * np.sign(b[j])) < 1e-6
