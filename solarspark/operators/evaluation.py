@@ -149,3 +149,19 @@ REPORT_SCHEMA = T.StructType([
     T.StructField("label", T.StringType()), T.StructField("precision", T.DoubleType()),
     T.StructField("recall", T.DoubleType()), T.StructField("f1", T.DoubleType()),
     T.StructField("support", T.LongType())])
+
+
+def top_correlated_features_sql(table_sql: str, columns, target: str, k: int = 10) -> str:
+    """DuckDB statement ranking columns by pairwise-complete correlation with ``target``."""
+    parts = []
+    for c in columns:
+        x = f"CASE WHEN {target} IS NOT NULL THEN {c} END"
+        y = f"CASE WHEN {c} IS NOT NULL THEN {target} END"
+        parts.append(f"""SELECT '{c}' AS feature, CASE WHEN count({x}) >= 2 AND stddev_pop({x}) > 0 AND stddev_pop({y}) > 0
+  THEN greatest(-1.0, least(1.0, covar_pop({x}, {y}) / (stddev_pop({x}) * stddev_pop({y})))) END AS corr FROM t""")
+    body = "\nUNION ALL ".join(parts)
+    return f"""
+WITH t AS ({table_sql}), c AS ({body})
+SELECT CAST(row_number() OVER (ORDER BY corr DESC, feature ASC) AS INTEGER) AS rank, feature, corr
+FROM c WHERE corr IS NOT NULL QUALIFY rank <= {k}
+"""

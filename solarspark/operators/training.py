@@ -187,7 +187,25 @@ FROM ({kept}) k""",
 SELECT site_id, date, labeled_target,
   count(*) OVER () / (2.0 * count(*) OVER (PARTITION BY labeled_target)) AS weight FROM ({kept}) k""",
         "_complete_rows": kept,
+        "_flat_table": rows,
     }
 
 
 TRAINING_SQL = _training_sqls()
+
+
+def _standardize_sql() -> str:
+    names = feature_names()
+    scaled = {n: (f"CASE WHEN stddev_pop({n}) OVER () = 0 THEN 0.0 "
+                  f"ELSE ({n} - avg({n}) OVER ()) / stddev_pop({n}) OVER () END") for n in names}
+    inner = ", ".join(f"{scaled[n]} AS {n}" for n in names)
+    structs = {s: "{" + ", ".join(f"'{m}': {m}_{s}" for m in MEASURES) + "}" for s in STAT_ORDER}
+    return f"""
+SELECT site_id, date, labeled_target, {structs['mean']} AS mean, sin_doy, cos_doy,
+  {', '.join(f"{structs[s]} AS {s}" for s in STAT_ORDER[1:])}, mean_mid_day
+FROM (SELECT site_id, date, labeled_target, {inner} FROM ({TRAINING_SQL['_complete_rows']}) k) z
+"""
+
+
+STANDARDIZE_SQL = _standardize_sql()
+TRAINING_SQL["standardize"] = STANDARDIZE_SQL

@@ -25,6 +25,41 @@ SCAN_NOW = "2023-01-01T00:00:00Z"
 FORECAST_SCAN_WINDOW = ("2022-12-01T00:00:00Z", "2023-03-01T00:00:00Z")
 
 
+def _sqls() -> dict[str, str]:
+    """DuckDB statements for the composite jobs, over the raw tables as views."""
+    from solarspark.operators.evaluation import top_correlated_features_sql
+    from solarspark.operators.forecasts import MEASURE_RENAMES, RAW_MEASURES, backfill_forecasts_sql
+    from solarspark.operators.labels import LABEL_SQL
+    from solarspark.operators.readings import CURRENT_READINGS_SQL
+    from solarspark.operators.training import TRAINING_SQL, feature_names
+    from solarspark.operators.weather import _FEATURES, _UTC_MID, _daily_sql
+
+    backfill = backfill_forecasts_sql(LABEL_SQL["distinct_days"])
+    measures = [MEASURE_RENAMES.get(m, m) for m in RAW_MEASURES]
+    daily = _daily_sql(f"SELECT site_id, time AS t, {', '.join(measures)} FROM ({backfill}) b", measures, _UTC_MID)
+    nn = {c: f"avg(CASE WHEN isnan({c}) THEN NULL ELSE {c} END) AS {c}" for c in rd.VALUE_COLUMNS}
+    extract = f"""
+SELECT b.site_id, b.time, timezone(s.tz, timezone('UTC', b.time)) AS local_time, s.tz, s.lat, s.lon,
+       b.pv_1, b.pv_2, b.pv_3_nc, b.load_kw, b.n_rows
+FROM (SELECT site_id, time_bucket(INTERVAL 5 MINUTE, time) AS time, {', '.join(nn.values())}, count(*) AS n_rows
+      FROM ({CURRENT_READINGS_SQL}) c
+      WHERE time >= TIMESTAMP '2022-02-12 00:00:00' AND time < TIMESTAMP '2022-12-12 00:00:00' GROUP BY 1, 2) b
+LEFT JOIN sites s ON b.site_id = s.site_id"""
+    return {
+        "backfill_forecasts": backfill,
+        "daily_forecast_features": f"SELECT {_FEATURES} FROM ({daily}) d",
+        "extract_site_readings": extract,
+        "scan_readings": f"""
+SELECT * FROM ({CURRENT_READINGS_SQL}) c WHERE site_id = 1000000000
+  AND time >= TIMESTAMP '2022-02-12 00:00:00' AND time < TIMESTAMP '2023-01-01 00:00:00'""",
+        "top_correlated_features": top_correlated_features_sql(
+            TRAINING_SQL["_flat_table"], feature_names() + ["labeled_target"], "labeled_target"),
+    }
+
+
+JOB_SQL = _sqls()
+
+
 def _current(spark: SparkSession, base: str) -> DataFrame:
     return rd.current_readings(tables.readings(spark, base))
 

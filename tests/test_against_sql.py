@@ -27,10 +27,11 @@ SQL = {
     **{k: v for k, v in LABEL_SQL.items()},
     **{k: v for k, v in WEATHER_SQL.items()},
     **{k: v for k, v in TRAINING_SQL.items() if not k.startswith("_")},
+    **jobs.JOB_SQL,
 }
 
 # Queries that write stored tables or run longer are checked at one scale only.
-ONE_SCALE = {"write_csv", "current_readings"}
+ONE_SCALE = {"write_csv", "current_readings", "backfill_forecasts", "daily_forecast_features", "extract_site_readings"}
 
 
 @pytest.fixture(scope="module")

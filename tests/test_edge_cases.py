@@ -161,3 +161,14 @@ def test_pv_channel_names_are_matched_case_sensitively():
     assert rd.pv_channels(["site_id", "pv_1", "pv_2", "pv_3_nc", "PV_4", "pv_all", "load_kw"]) == ["pv_1", "pv_2", "pv_all"]
     with pytest.raises(ValueError):
         rd.pv_channels(["site_id", "load_kw"])
+
+
+def test_daytime_flag_brackets_melbourne_sunrise_and_sunset(spark):
+    # Sunrise about 07:36 and sunset about 17:07 local (UTC+10) on 2022-06-21 in Melbourne.
+    sites = sites_df(spark)
+    times = ["2022-06-20 21:20:00", "2022-06-20 21:50:00", "2022-06-21 06:55:00", "2022-06-21 07:20:00"]
+    df = readings_df(spark, [(1, ts(t), "x", 1.0, 1.0, 0.0, 0.0, ts(t)) for t in times])
+    out = {r.time: r.day_flag for r in rd.flag_daytime(df, sites).collect()}
+    assert [out[ts(t)] for t in times] == [False, True, True, False]
+    lost = sites_df(spark, [(1, "k", "Australia/Melbourne", None, None, "VIC", "3000", 5.0, 5, None, None, "{}")])
+    assert all(r.day_flag is None for r in rd.flag_daytime(df, lost).collect())
