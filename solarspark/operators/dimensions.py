@@ -9,12 +9,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows of a narrow dimension (a few short columns) that may still be broadcast to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Bytes a dimension may take when broadcast to every executor, by an estimate of its row width.
+BROADCAST_BYTES = 64 * 1024 * 1024
+# Assumed widths of a value of each type; strings are short codes and zone names here.
+_WIDTH = {"string": 32, "date": 4, "int": 4, "boolean": 1}
 
 
-def bounded_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``row_limit`` rows, else ``df`` unchanged."""
+def row_width(df: DataFrame) -> int:
+    return sum(_WIDTH.get(f.dataType.typeName(), 8) for f in df.schema.fields) + 8
+
+
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``broadcast(df)`` when its rows fit ``max_bytes`` by the width estimate, else ``df``.
+
+    Counting stops at the bound, so checking a large dimension costs at most that many rows.
+    """
+    row_limit = max(1, max_bytes // row_width(df))
     n = df.limit(row_limit + 1).count()
     return F.broadcast(df) if n <= row_limit else df
 

@@ -48,6 +48,25 @@ def fit_partitions(df: DataFrame, n_rows: int) -> DataFrame:
     return df.coalesce(want) if want < df.rdd.getNumPartitions() else df
 
 
+# Up to this many partitions, a fit pass brings each partition's sums straight back and adds
+# them on the driver (a bounded number of k×k blocks); beyond it, Spark adds them by key first.
+DIRECT_SUM_PARTITIONS = 16
+
+
+def sum_partials(partials: DataFrame, length: int, partitions: int):
+    """Element-wise sum of per-partition ``(i, v)`` vectors of ``length`` values."""
+    import numpy as np
+
+    v = np.zeros(length)
+    if partitions <= DIRECT_SUM_PARTITIONS:
+        for r in partials.collect():
+            v[r["i"]] += r["v"]
+    else:
+        for r in partials.groupBy("i").agg(F.sum("v").alias("v")).collect():
+            v[r["i"]] = r["v"]
+    return v
+
+
 def _vectors(rows: DataFrame, names: Sequence[str], label: str, weight: str | None) -> DataFrame:
     cols = [array_to_vector(F.array(*[F.col(n).cast("double") for n in names])).alias("features"),
             F.col(label).cast("double").alias("label")]
@@ -104,12 +123,10 @@ def _newton_fit(rows: DataFrame, names: Sequence[str], C: float, label: str, wei
     reg = np.eye(k)
     reg[-1, -1] = 0.0
 
+    parts = data.rdd.getNumPartitions()
+
     def terms(beta):
-        out = (data.mapInPandas(lambda it: fn(it, beta), "i int, v double")
-               .groupBy("i").agg(F.sum("v").alias("v")).collect())
-        v = np.zeros(k + k * k + 1)
-        for r in out:
-            v[r["i"]] = r["v"]
+        v = sum_partials(data.mapInPandas(lambda it: fn(it, beta), "i int, v double"), k + k * k + 1, parts)
         return v[:k], v[k:k + k * k].reshape(k, k), v[-1]
 
     beta = np.zeros(k)
@@ -288,12 +305,11 @@ def _fit_grid(data: DataFrame, names: Sequence[str], Cs, l1s, excluded, label: s
     Cs, l1s, excluded = np.asarray(Cs, float), np.asarray(l1s, float), np.asarray(excluded, int)
     fn = _grid_terms(names, label, weight, fold)
 
+    parts = data.rdd.getNumPartitions()
+
     def terms(betas):
-        out = (data.mapInPandas(lambda it: fn(it, betas, excluded), "i int, v double")
-               .groupBy("i").agg(F.sum("v").alias("v")).collect())
-        v = np.zeros(m_count * (k + k * k + 3))
-        for r in out:
-            v[r["i"]] = r["v"]
+        v = sum_partials(data.mapInPandas(lambda it: fn(it, betas, excluded), "i int, v double"),
+                         m_count * (k + k * k + 3), parts)
         o = 0
         g = v[o:o + m_count * k].reshape(m_count, k); o += m_count * k
         h = v[o:o + m_count * k * k].reshape(m_count, k, k); o += m_count * k * k

@@ -38,3 +38,18 @@ def test_projection_reaches_the_scan(spark, sf001):
 def test_forecast_window_is_pushed(spark, sf001):
     p = plan(jobs.scan_forecasts(spark, sf001))
     assert "GreaterThanOrEqual(time,2022-12-01T00:00)" in p and "LessThan(time,2023-03-01T00:00)" in p
+
+
+def test_dimension_broadcast_only_within_bound(spark):
+    from solarspark.operators.dimensions import bounded_broadcast
+    dim = spark.range(1000).selectExpr("id AS site_id", "'Australia/Perth' AS tz")
+    facts = spark.range(100000).selectExpr("id % 1000 AS site_id")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # leave the choice to the check
+    try:
+        small = plan(facts.join(bounded_broadcast(dim), "site_id"))
+        large = plan(facts.join(bounded_broadcast(dim, max_bytes=1000), "site_id"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "BroadcastHashJoin" in small
+    assert "SortMergeJoin" in large or "ShuffledHashJoin" in large
