@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solarspark.operators import evaluation, forecasts as fc, labels, models, readings as rd, training, weather
+from solarspark.operators import evaluation, forecasts as fc, labels, models, readings as rd, reports, training, weather
 from solarspark.plans import classify
 from solarspark.plans.storage import write_keyed, write_partitioned
 from solarspark.session import job_dir
@@ -453,6 +453,19 @@ def classify_daily_generation_cv(spark: SparkSession, base: str) -> DataFrame:
     return _classify(spark, base, "classify_daily_generation_cv", model_kind="cv")
 
 
+# Fleet reports ----------------------------------------------------------------------------------
+
+def site_daily_energy(spark: SparkSession, base: str) -> DataFrame:
+    return reports.site_daily_energy(_current(spark, base), tables.sites(spark, base))
+
+
+def label_coverage(spark: SparkSession, base: str) -> DataFrame:
+    cur = _current(spark, base)
+    lab = labels.label_by_peak_fraction(cur)
+    w = weather.daily_weather_features(tables.forecasts(spark, base))
+    return reports.label_coverage(cur, lab, w, training.build_training_table(w, lab))
+
+
 # Streams --------------------------------------------------------------------------------------
 
 def stream_readings_upsert(spark: SparkSession, base: str) -> DataFrame:

@@ -62,3 +62,16 @@ def duck_rows(con, sql: str, places: int = 6) -> tuple[list[str], list]:
 def diff(a: list, b: list, limit: int = 5) -> str:
     sa, sb = set(a), set(b)
     return f"only left {sorted(sa - sb, key=repr)[:limit]} only right {sorted(sb - sa, key=repr)[:limit]}"
+
+
+def same_rows(df, con, sql: str) -> tuple[bool, str]:
+    """Spark rows equal DuckDB rows with doubles rounded to 6 places, or to 5 places when a sum
+    in another order lands on the other side of a rounding boundary."""
+    got = spark_rows(df)
+    cols, want = duck_rows(con, sql)
+    if df.columns != cols:
+        return False, f"columns {df.columns} != {cols}"
+    if got == want:
+        return True, ""
+    ok = spark_rows(df, 5) == duck_rows(con, sql, 5)[1]
+    return ok, diff(got, want)

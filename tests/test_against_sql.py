@@ -4,10 +4,11 @@ import pytest
 
 from solarspark.operators import readings as rd
 from solarspark.operators.labels import LABEL_SQL
+from solarspark.operators.reports import REPORT_SQL
 from solarspark.operators.training import TRAINING_SQL
 from solarspark.operators.weather import WEATHER_SQL
 from solarspark.plans import jobs
-from support import diff, duck, duck_rows, spark_rows
+from support import duck, same_rows
 
 SQL = {
     "current_readings": rd.CURRENT_READINGS_SQL,
@@ -28,6 +29,7 @@ SQL = {
     **{k: v for k, v in WEATHER_SQL.items()},
     **{k: v for k, v in TRAINING_SQL.items() if not k.startswith("_")},
     **jobs.JOB_SQL,
+    **REPORT_SQL,
 }
 
 # Queries that write stored tables or run longer are checked at one scale only.
@@ -46,7 +48,5 @@ def test_query_matches_sql(spark, cons, scale, name):
         pytest.skip("checked at sf0.01")
     base, con = cons[scale]
     df = getattr(jobs, name)(spark, base)
-    cols, expected = duck_rows(con, SQL[name])
-    assert df.columns == cols
-    got = spark_rows(df)
-    assert got == expected, diff(got, expected)
+    ok, why = same_rows(df, con, SQL[name])
+    assert ok, why
