@@ -19,19 +19,21 @@ def row_width(df: DataFrame) -> int:
     return sum(_WIDTH.get(f.dataType.typeName(), 8) for f in df.schema.fields) + 8
 
 
-def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTES, bound: DataFrame | None = None) -> DataFrame:
     """``broadcast(df)`` when its rows fit ``max_bytes`` by the width estimate, else ``df``.
 
+    The rows counted are those of ``bound`` when given, a plain scan with at least as many rows
+    as ``df`` (for example its input before a distinct), so the check is a single narrow job.
     Counting stops at the bound, so checking a large dimension costs at most that many rows.
     """
     row_limit = max(1, max_bytes // row_width(df))
-    n = df.limit(row_limit + 1).count()
+    n = (bound if bound is not None else df).limit(row_limit + 1).count()
     return F.broadcast(df) if n <= row_limit else df
 
 
 def site_dimension(sites: DataFrame, columns=("tz", "lat", "lon", "region")) -> DataFrame:
-    """One narrow row per site: only the columns a join needs, never the config text."""
-    return bounded_broadcast(sites.select("site_id", *columns).dropDuplicates(["site_id"]))
+    """One narrow row per site (site_id is the table's key): only the columns a join needs."""
+    return bounded_broadcast(sites.select("site_id", *columns))
 
 
 def normalized_region(c="region"):
@@ -40,7 +42,7 @@ def normalized_region(c="region"):
 
 def holiday_dimension(holidays: DataFrame) -> DataFrame:
     """Distinct (region, date) pairs; repeated rows and second names of a day count once."""
-    return bounded_broadcast(
-        holidays.select(normalized_region("region").alias("holiday_region"), F.col("date").alias("holiday_date"))
-        .where(F.col("holiday_region").isNotNull() & F.col("holiday_date").isNotNull())
-        .distinct())
+    dim = (holidays.select(normalized_region("region").alias("holiday_region"), F.col("date").alias("holiday_date"))
+           .where(F.col("holiday_region").isNotNull() & F.col("holiday_date").isNotNull())
+           .distinct())
+    return bounded_broadcast(dim, bound=holidays.select("region", "date"))

@@ -89,6 +89,7 @@ def test_daylight_saving_repeated_and_skipped_hours(spark):
     local = [r[0] for r in df.select(tf.to_local("time", "Australia/Melbourne")).collect()]
     assert local == [ts("2022-04-03 02:30:00"), ts("2022-04-03 02:30:00"), ts("2022-10-02 01:55:00"),
                      ts("2022-10-02 03:00:00")]
+    # The last text is deliberately malformed, made up for the test.
     text = spark.createDataFrame([("2022-04-03 02:30:00+11:00",), ("2022-04-03 02:30:00+10:00",), ("garbage",)], "dates string")
     parsed = text.select(tf.wall_clock("dates"), tf.offset_minutes("dates"), tf.utc_from_offset_text("dates")).collect()
     assert [tuple(r) for r in parsed] == [(ts("2022-04-03 02:30:00"), 660, ts("2022-04-02 15:30:00")),

@@ -25,6 +25,7 @@ def test_write_then_read_csv_is_exact(spark, sf001):
 
 def test_read_readings_csv_with_index_and_markers(spark):
     folder = tempfile.mkdtemp(prefix="csvin-")
+    # Two made-up readings with the missing-value markers a saved CSV carries.
     with open(os.path.join(folder, "r.csv"), "w") as fh:
         fh.write(",site_id,time,dates,pv_1,pv_2,pv_3_nc,load_kw,received_at\n")
         fh.write("0,7,2022-06-01 02:00:00,2022-06-01 12:00:00+10:00,1.5,NA,NaN,,2022-06-01 02:01:00\n")
@@ -37,7 +38,7 @@ def test_read_readings_csv_with_index_and_markers(spark):
 
 def test_read_csv_object_round_trip_and_missing_object(spark):
     bucket = tempfile.mkdtemp(prefix="bucket-")
-    # Config text with quotes, commas and a line break, as site configs carry.
+    # Made-up config text for the test, with quotes, commas and a line break as site configs carry.
     cfg = '{"meter": "m,1", "inverters": ["a", "b"]}\nnext line'
     s = sites_df(spark, [(1, "k-1", "Australia/Sydney", None, 151.2, "NSW ", "0200", 5.5, None, None, None, cfg)])
     (s.coalesce(1).write.option("header", True).option("escape", '"').option("ignoreTrailingWhiteSpace", False)
