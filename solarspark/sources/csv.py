@@ -45,12 +45,17 @@ def read_readings_csv(spark: SparkSession, path: str, index_column: bool = True)
     return read_typed_csv(spark, path, READINGS_SCHEMA, index_column=index_column)
 
 
-def object_uri(bucket: str, key: str, scheme: str = "s3a") -> str:
-    return f"{scheme}://{bucket.strip('/')}/{key.lstrip('/')}" if scheme != "file" else f"file:///{bucket.strip('/')}/{key.lstrip('/')}"
+def object_uri(bucket: str, key: str, scheme: str | None = "s3a") -> str:
+    """The store URI of ``key`` in ``bucket``; with no scheme, ``bucket`` is already a folder URI."""
+    if scheme is None:
+        return f"{bucket.rstrip('/')}/{key.lstrip('/')}"
+    if scheme == "file":
+        return f"file:///{bucket.strip('/')}/{key.lstrip('/')}"
+    return f"{scheme}://{bucket.strip('/')}/{key.lstrip('/')}"
 
 
 def read_csv_object(spark: SparkSession, bucket: str, key: str, schema: T.StructType = SITES_SCHEMA,
-                    scheme: str = "s3a") -> DataFrame:
+                    scheme: str | None = "s3a") -> DataFrame:
     """A UTF-8 headed CSV object addressed by bucket and key through the store's file system.
 
     A missing object fails the read; it is never an empty result.
