@@ -332,79 +332,81 @@ def _training_table(spark: SparkSession, base: str) -> DataFrame:
     return training.build_training_table(*_labels_weather(spark, base))
 
 
+def _stored_training(spark: SparkSession, base: str, job: str) -> DataFrame:
+    """The training table stored in the job's own folder, so the stored rows one job returns
+    lazily are never replaced by another job."""
+    return write_keyed(_training_table(spark, base), f"{job_dir(spark, job, base)}/training_table",
+                       ["site_id", "date"])
+
+
 def build_training_table(spark: SparkSession, base: str) -> DataFrame:
     """The training table, stored keyed by site and day."""
-    return write_keyed(_training_table(spark, base), f"{job_dir(spark, 'build_training_table', base)}/table",
-                       ["site_id", "date"])
+    return _stored_training(spark, base, "build_training_table")
 
 
-def _complete(spark: SparkSession, base: str) -> tuple[DataFrame, list[str]]:
+def _complete(spark: SparkSession, base: str, job: str) -> tuple[DataFrame, list[str]]:
     names = training.feature_names()
-    flat = training.flatten_training(_stored_training(spark, base))
+    flat = training.flatten_training(_stored_training(spark, base, job))
     return training.complete_rows(flat, names).select("site_id", "date", "labeled_target", *names), names
 
 
-def _stored_training(spark: SparkSession, base: str) -> DataFrame:
-    return build_training_table(spark, base)
-
-
 def assemble_features(spark: SparkSession, base: str) -> DataFrame:
     names = training.feature_names()
     return training.assemble_features(training.flatten_training(_training_table(spark, base)), names)
 
 
-def _scaled(spark: SparkSession, base: str) -> tuple[DataFrame, list[str]]:
-    rows, names = _complete(spark, base)
+def _scaled(spark: SparkSession, base: str, job: str) -> tuple[DataFrame, list[str]]:
+    rows, names = _complete(spark, base, job)
     return training.standardize(rows, names), names
 
 
 def standardize(spark: SparkSession, base: str) -> DataFrame:
-    rows, _ = _scaled(spark, base)
+    rows, _ = _scaled(spark, base, "standardize")
     return training.nest_features(rows)
 
 
 def random_split(spark: SparkSession, base: str) -> DataFrame:
-    rows, _ = _complete(spark, base)
+    rows, _ = _complete(spark, base, "random_split")
     return training.random_split(rows).select("site_id", "date", "labeled_target", "split")
 
 
 def chronological_split(spark: SparkSession, base: str) -> DataFrame:
-    rows, _ = _complete(spark, base)
+    rows, _ = _complete(spark, base, "chronological_split")
     return training.chronological_split(rows).select("site_id", "date", "labeled_target", "split")
 
 
 def balanced_class_weights(spark: SparkSession, base: str) -> DataFrame:
-    rows, _ = _complete(spark, base)
+    rows, _ = _complete(spark, base, "balanced_class_weights")
     return training.balanced_class_weights(rows).select("site_id", "date", "labeled_target", "weight")
 
 
-def _fitted(spark: SparkSession, base: str):
-    rows, names = _scaled(spark, base)
+def _fitted(spark: SparkSession, base: str, job: str):
+    rows, names = _scaled(spark, base, job)
     return models.fit_logistic(rows, names), rows
 
 
 def fit_logistic(spark: SparkSession, base: str) -> DataFrame:
-    model, _ = _fitted(spark, base)
+    model, _ = _fitted(spark, base, "fit_logistic")
     return models.coefficients_frame(spark, model)
 
 
 def predict(spark: SparkSession, base: str) -> DataFrame:
-    model, rows = _fitted(spark, base)
+    model, rows = _fitted(spark, base, "predict")
     return models.predict(model, rows)
 
 
 def model_coefficients(spark: SparkSession, base: str) -> DataFrame:
-    model, _ = _fitted(spark, base)
+    model, _ = _fitted(spark, base, "model_coefficients")
     return models.model_coefficients(spark, model)
 
 
 def classification_report(spark: SparkSession, base: str) -> DataFrame:
-    model, rows = _fitted(spark, base)
+    model, rows = _fitted(spark, base, "classification_report")
     return evaluation.classification_report(models.predict(model, rows))
 
 
 def compare_predictions(spark: SparkSession, base: str) -> DataFrame:
-    rows, names = _scaled(spark, base)
+    rows, names = _scaled(spark, base, "compare_predictions")
     split = training.chronological_split(rows)
     model = models.fit_logistic(split.where(F.col("split") == "train"), names)
     return evaluation.compare_predictions(models.predict(model, split.where(F.col("split") == "test")))
@@ -412,13 +414,13 @@ def compare_predictions(spark: SparkSession, base: str) -> DataFrame:
 
 def fit_elastic_net_cv(spark: SparkSession, base: str) -> DataFrame:
     """Cross-validated elastic-net model on balanced weights; coefficients of the refit."""
-    rows, names = _scaled(spark, base)
+    rows, names = _scaled(spark, base, "fit_elastic_net_cv")
     model, _ = models.fit_elastic_net_cv(training.balanced_class_weights(rows), names, Cs=(1e-2, 1.0, 1e2))
     return models.coefficients_frame(spark, model)
 
 
 def correlation_matrix(spark: SparkSession, base: str) -> DataFrame:
-    flat = training.flatten_training(_stored_training(spark, base))
+    flat = training.flatten_training(_stored_training(spark, base, "correlation_matrix"))
     return evaluation.correlation_matrix(flat, training.feature_names() + ["labeled_target"])
 
 

@@ -21,10 +21,14 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+# Bumped whenever the layout of stored tables changes, so old folders are never read as new.
+LAYOUT_VERSION = 1
+
+
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for one job's output over one source folder.
 
     Re-running the job over the same source reuses, and so replaces, the same folder.
     """
     digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/solarspark/{job}/{digest}"
+    return f"{shared_dir(spark)}/solarspark/v{LAYOUT_VERSION}/{job}/{digest}"
