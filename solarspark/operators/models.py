@@ -129,22 +129,27 @@ def _newton_fit(rows: DataFrame, names: Sequence[str], C: float, label: str, wei
         v = sum_partials(data.mapInPandas(lambda it: fn(it, beta), "i int, v double"), k + k * k + 1, parts)
         return v[:k], v[k:k + k * k].reshape(k, k), v[-1]
 
-    beta = np.zeros(k)
-    g, h, loss = terms(beta)
-    obj = C * loss + 0.5 * beta @ reg @ beta
-    for _ in range(max_iter):
-        step = np.linalg.solve(C * h + reg, C * g + reg @ beta)
-        t = 1.0
-        while True:
-            cand = beta - t * step
-            g2, h2, loss2 = terms(cand)
-            obj2 = C * loss2 + 0.5 * cand @ reg @ cand
-            if obj2 <= obj + 1e-12 * abs(obj) or t < 1e-6:
+    # Every step rereads the rows, so they are cached for the fit, as MLlib does for its input.
+    data.persist()
+    try:
+        beta = np.zeros(k)
+        g, h, loss = terms(beta)
+        obj = C * loss + 0.5 * beta @ reg @ beta
+        for _ in range(max_iter):
+            step = np.linalg.solve(C * h + reg, C * g + reg @ beta)
+            t = 1.0
+            while True:
+                cand = beta - t * step
+                g2, h2, loss2 = terms(cand)
+                obj2 = C * loss2 + 0.5 * cand @ reg @ cand
+                if obj2 <= obj + 1e-12 * abs(obj) or t < 1e-6:
+                    break
+                t *= 0.5
+            beta, g, h, obj = cand, g2, h2, obj2
+            if np.max(np.abs(t * step)) <= tol * max(1.0, np.max(np.abs(beta))):
                 break
-            t *= 0.5
-        beta, g, h, obj = cand, g2, h2, obj2
-        if np.max(np.abs(t * step)) <= tol * max(1.0, np.max(np.abs(beta))):
-            break
+    finally:
+        data.unpersist()
     return [float(x) for x in beta[:-1]], float(beta[-1])
 
 
@@ -375,12 +380,16 @@ def fit_elastic_net_cv(rows: DataFrame, names: Sequence[str], l1_ratios=(0.1, 0.
     models_c, models_r, models_f = zip(*[(c, r, f) for c, r in grid for f in range(k)])
     # Selection needs accuracies, not exact optima: grid fits stop at a relative step of 1e-4 or
     # after two thirds of the step budget, whichever comes first.
-    _, correct, held = _fit_grid(data, names, models_c, models_r, models_f, label, weight, "fold",
-                                 max(1, 2 * max_iter // 3), 1e-4)
-    acc = (correct / np.maximum(held, 1)).reshape(len(grid), k).mean(axis=1)
-    best = int(np.argmax(acc))
-    c_best, r_best = grid[best]
-    beta, _, _ = _fit_grid(data, names, [c_best], [r_best], [-1], label, weight, "fold", max_iter, 1e-8)
+    data.persist()
+    try:
+        _, correct, held = _fit_grid(data, names, models_c, models_r, models_f, label, weight, "fold",
+                                     max(1, 2 * max_iter // 3), 1e-4)
+        acc = (correct / np.maximum(held, 1)).reshape(len(grid), k).mean(axis=1)
+        best = int(np.argmax(acc))
+        c_best, r_best = grid[best]
+        beta, _, _ = _fit_grid(data, names, [c_best], [r_best], [-1], label, weight, "fold", max_iter, 1e-8)
+    finally:
+        data.unpersist()
     model = LinearModel(tuple(names), tuple(float(x) for x in beta[0, :-1]), float(beta[0, -1]))
     scores = spark.createDataFrame([(float(r), float(c), float(a)) for (c, r), a in zip(grid, acc)],
                                    "l1_ratio double, C double, accuracy double")
