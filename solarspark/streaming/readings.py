@@ -76,6 +76,12 @@ def _replace_partitions(df: DataFrame, path: str, partition_by: list[str], sort_
         _remove_own(spark, stage)
 
 
+def _markers(spark: SparkSession, col: str, values: list, dtype: str) -> DataFrame:
+    """One row per value of a partition column, every other column NULL."""
+    return spark.createDataFrame([(v,) for v in values], f"{col} {dtype}").withColumn(
+        "site_id", F.lit(None).cast("long"))
+
+
 def _in_list(col: str, values: list) -> F.Column:
     return F.col(col).isin(values) if values else F.lit(False)
 
@@ -177,21 +183,28 @@ class ReadingsStore:
         old = _read(spark, self.daily_path)
         touched_dates = sorted({d for d in local_days})
         if old is not None:
-            kept = old.where(_in_list("date", touched_dates)).join(keys, ["site_id", "date"], "left_anti")
+            kept = (old.where(_in_list("date", touched_dates) & F.col("site_id").isNotNull())
+                    .join(keys, ["site_id", "date"], "left_anti"))
             fresh = fresh.unionByName(kept.select(*fresh.columns))
+        # One marker row (site_id NULL) per touched day keeps its partition in the rewrite even
+        # when a revision leaves the day with no statistics; readers skip the markers.
+        fresh = fresh.unionByName(_markers(spark, "date", touched_dates, "date"), allowMissingColumns=True)
         _replace_partitions(fresh, self.daily_path, ["date"], ["site_id"], old is not None)
 
         buckets = sorted({r[0] for r in keys.select(self._bucket().alias("b")).distinct().collect()})
-        daily = spark.read.parquet(self.daily_path).withColumn("bucket", self._bucket()).where(_in_list("bucket", buckets))
+        daily = (spark.read.parquet(self.daily_path).where(F.col("site_id").isNotNull())
+                 .withColumn("bucket", self._bucket()).where(_in_list("bucket", buckets)))
         site = Window.partitionBy("site_id")
         labels = (daily.withColumn("threshold", F.max("pv_all").over(site) * F.lit(lb.PEAK_FRACTION))
                   .where(F.col("n_midday") > 0)
                   .select("site_id", "date", "mean_mid_day",
                           threshold_label("mean_mid_day", "threshold").alias("pv_labeled"), "bucket"))
+        labels = labels.unionByName(_markers(spark, "bucket", buckets, "int"), allowMissingColumns=True)
         _replace_partitions(labels, self.labels_path, ["bucket"], ["site_id", "date"], False)
 
     def labels(self) -> DataFrame:
-        return self.spark().read.parquet(self.labels_path).select("site_id", "date", "mean_mid_day", "pv_labeled")
+        return (self.spark().read.parquet(self.labels_path).where(F.col("site_id").isNotNull())
+                .select("site_id", "date", "mean_mid_day", "pv_labeled"))
 
 
 def run_stream(spark: SparkSession, source: str, store: ReadingsStore, checkpoint: str, derive: tuple[str, ...] = (),

@@ -68,3 +68,20 @@ def test_streamed_labels_and_buckets_equal_batch_results(spark, split_source):
     root2 = tempfile.mkdtemp(prefix="store4-")
     res = st.stream_resample_readings(spark, folder, root2, max_files_per_trigger=2, parts=1, buckets=2)
     assert spark_rows(res) == spark_rows(rd.resample_readings(rd.current_readings(raw)))
+
+
+def test_revision_that_empties_a_day_removes_its_label(spark):
+    from builders import reading, readings_df
+    store = st.ReadingsStore(tempfile.mkdtemp(prefix="store5-"), parts=1, buckets=1)
+    first = [reading("2022-06-01 12:00:00", 10, 2.0, 2.0), reading("2022-06-02 12:00:00", 10, 4.0, 4.0)]
+    batch = readings_df(spark, first)
+    store.merge_readings(batch)
+    store.refresh_labels(batch)
+    assert store.labels().count() == 2
+    # A later revision of the only 2022-06-02 reading loses a channel, so that day has no label.
+    late = first[1][:4] + (None,) + first[1][5:7] + (first[1][7] + __import__("datetime").timedelta(days=1),)
+    batch2 = readings_df(spark, [late])
+    store.merge_readings(batch2)
+    store.refresh_labels(batch2)
+    got = [(r.date.isoformat(), r.pv_labeled) for r in store.labels().collect()]
+    assert got == [("2022-06-01", "1")]
