@@ -162,7 +162,7 @@ def scan_forecasts(forecasts: DataFrame, start: str, end: str) -> DataFrame:
     return forecasts.where((F.col("time") >= lo) & (F.col("time") < hi))
 
 
-# DuckDB reference queries.
+# DuckDB statements of the same results, for tests.
 def _nn(m: str) -> str:
     return f"CASE WHEN isnan({m}) THEN NULL ELSE {m} END"
 

@@ -167,7 +167,7 @@ def label_by_temperature(current: DataFrame, monthly_temps: DataFrame, n: int =
         threshold_label("winter_weather", F.avg("winter_weather").over(site)).alias("pv_labeled"))
 
 
-# DuckDB reference queries.
+# DuckDB statements of the same results, for tests.
 def _daily_pv_sql(prepared_sql: str, in_range: bool) -> str:
     where = "WHERE date >= DATE '2022-06-01' AND date < DATE '2023-08-30'" if in_range else ""
     return f"""

@@ -175,7 +175,7 @@ def threshold_label_readings(prepared: DataFrame, fraction: float = 0.3) -> Data
             .select("site_id", "time", "pv_all", threshold_label("pv_all", "threshold").alias("label")))
 
 
-# DuckDB reference queries over the raw tables, registered as views under their names.
+# DuckDB statements of the same results over the raw tables (registered as views), for tests.
 CURRENT_READINGS_SQL = """
 SELECT site_id, time, dates, pv_1, pv_2, pv_3_nc, load_kw, received_at FROM (
   SELECT *, row_number() OVER (

@@ -1,7 +1,7 @@
 """The training table: weather features joined with day labels, then features, scaling, splits.
 
-Internally the 63 features travel as flat columns named as the reference names them (for
-example ``ghi_max_mid``); ``nest_features`` restores the struct layout of the daily tables.
+Internally the 63 features travel as flat columns named measure_statistic (for example
+``ghi_max_mid``); ``nest_features`` restores the struct layout of the daily tables.
 """
 
 from __future__ import annotations
@@ -157,7 +157,7 @@ def append_batches(*batches: DataFrame) -> DataFrame:
     return out
 
 
-# DuckDB reference queries.
+# DuckDB statements of the same results, for tests.
 def _training_sqls():
     from solarspark.operators.labels import LABEL_BY_PEAK_FRACTION_SQL
     from solarspark.operators.weather import DAILY_WEATHER_FEATURES_SQL

@@ -3,7 +3,7 @@
 Sixty statistics per site and day (mean, maximum and minimum of ten measures over the whole day
 and over the window hours) plus calendar means.  They come from one conditional aggregate, a
 single shuffle on (site_id, date) after a map-side partial aggregate; the six-table outer join
-of the reference computation is kept as ``merge_daily_tables`` and yields the same rows.
+is kept as ``merge_daily_tables`` and yields the same rows.
 """
 
 from __future__ import annotations
@@ -114,7 +114,7 @@ def daily_window_stats(forecasts: DataFrame) -> DataFrame:
 
 
 def daily_tables(rows: DataFrame, measures=MEASURES, mid_hours=MID_HOURS_UTC) -> list[DataFrame]:
-    """The six separate daily tables of the reference computation, flat columns, each keyed."""
+    """The six separate daily tables, flat columns, each keyed on (site_id, date)."""
     hour = F.hour("t")
     doy = F.dayofyear("t")
     base = rows.select("site_id", F.col("t").cast("date").alias("date"), *measures,
@@ -139,7 +139,7 @@ def merge_daily_tables(tables: list[DataFrame], keys=("site_id", "date"), measur
     return merged.select(*keys, structs[0], *CALENDAR_MEANS, *structs[1:])
 
 
-# DuckDB reference queries.
+# DuckDB statements of the same results, for tests.
 def _daily_sql(rows_sql: str, measures, mid: str) -> str:
     parts = []
     for name, fn, mid_only in DAILY_STATS:

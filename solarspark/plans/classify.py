@@ -81,8 +81,8 @@ def classify_daily_generation(current: DataFrame, forecasts: DataFrame, work_dir
                               model_kind: str = "logistic") -> DataFrame:
     """Hold-out classification report for the day labels from forecast weather.
 
-    Defaults reproduce the reference job: peak-fraction labels, ``mean_mid_day`` kept as a
-    feature, scaling over all rows, a random quarter of each site held out, C = 1.
+    Defaults: peak-fraction labels, ``mean_mid_day`` kept as a feature, scaling over all rows,
+    a random quarter of each site held out, C = 1.
     """
     table, cols = training_table(current, forecasts, monthly_temps, label_kind)
     stored = write_keyed(table, f"{work_dir}/training_table", ["site_id", "date"])

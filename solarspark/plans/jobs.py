@@ -17,7 +17,7 @@ from solarspark.session import job_dir
 from solarspark.sources import csv as csvio
 from solarspark.sources import scans, tables
 
-# Extract and scan parameters of the reference job.
+# Default extract and scan parameters.
 EXTRACT_RANGE = ("2022-02-12T00:00:00Z", "2022-12-12T00:00:00Z")
 SCAN_SITE = 1000000000
 SCAN_START = "2022-02-12T00:00:00Z"
