@@ -110,7 +110,7 @@ def _newton_terms(names: Sequence[str], label: str, weight: str | None):
 
 
 def _newton_fit(rows: DataFrame, names: Sequence[str], C: float, label: str, weight: str | None,
-                max_iter: int, tol: float) -> tuple[list[float], float]:
+                max_iter: int, tol: float, n_rows: int) -> tuple[list[float], float]:
     """Newton's method on C·Σ loss + ½‖w‖²: each step is one distributed pass over the rows that
     sums k + k² + 1 numbers (k = features + 1); the k×k solve happens on the driver."""
     import numpy as np
@@ -118,7 +118,7 @@ def _newton_fit(rows: DataFrame, names: Sequence[str], C: float, label: str, wei
     k = len(names) + 1
     cols = [*names, label] + ([weight] if weight else [])
     data = rows.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    data = fit_partitions(data, rows.count())
+    data = fit_partitions(data, n_rows)
     fn = _newton_terms(names, label, weight)
     reg = np.eye(k)
     reg[-1, -1] = 0.0
@@ -163,7 +163,7 @@ def fit_logistic(rows: DataFrame, names: Sequence[str], C: float = 1.0, label: s
     """
     n, _ = require_two_classes(rows, label)
     if solver == "newton":
-        coef, intercept = _newton_fit(rows, names, C, label, weight, max_iter, tol)
+        coef, intercept = _newton_fit(rows, names, C, label, weight, max_iter, tol, n)
         return LinearModel(tuple(names), tuple(coef), intercept)
     total = n if weight is None else rows.agg(F.sum(weight)).first()[0]
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=1.0 / (C * total),
@@ -369,13 +369,13 @@ def fit_elastic_net_cv(rows: DataFrame, names: Sequence[str], l1_ratios=(0.1, 0.
     """
     import numpy as np
 
-    require_two_classes(rows, label)
+    n_rows, _ = require_two_classes(rows, label)
     folded = stratified_folds(rows, k, seed, label)
     spark = rows.sparkSession
     if solver == "mllib":
         return _fit_elastic_net_cv_mllib(folded, names, l1_ratios, Cs, k, label, weight, seed, max_iter, parallelism)
     data = folded.select(*[F.col(c).cast("double").alias(c) for c in [*names, label, weight]], "fold")
-    data = fit_partitions(data, rows.count())
+    data = fit_partitions(data, n_rows)
     grid = [(c, r) for r in l1_ratios for c in Cs]
     models_c, models_r, models_f = zip(*[(c, r, f) for c, r in grid for f in range(k)])
     # Selection needs accuracies, not exact optima: grid fits stop at a relative step of 1e-4 or

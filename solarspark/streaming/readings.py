@@ -207,8 +207,13 @@ class ReadingsStore:
                 .select("site_id", "date", "mean_mid_day", "pv_labeled"))
 
 
+# Files per micro-batch: a first run over a large landing folder becomes many bounded batches
+# instead of one batch holding the whole history.
+MAX_FILES_PER_TRIGGER = 1000
+
+
 def run_stream(spark: SparkSession, source: str, store: ReadingsStore, checkpoint: str, derive: tuple[str, ...] = (),
-               max_files_per_trigger: int | None = None) -> None:
+               max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> None:
     """Apply every available file of ``source`` to ``store`` and stop; progress is kept in
     ``checkpoint``, so a later run resumes after the last committed batch."""
 
