@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from solarspark.operators import evaluation, forecasts as fc, labels, models, readings as rd, reports, training, weather
 from solarspark.plans import classify
-from solarspark.plans.storage import write_keyed, write_partitioned
+from solarspark.plans.storage import write_keyed, write_partitioned, write_small
 from solarspark.session import job_dir
 from solarspark.sources import csv as csvio
 from solarspark.sources import scans, tables
@@ -259,7 +259,7 @@ def scan_forecasts(spark: SparkSession, base: str) -> DataFrame:
 def _labelled_days(spark: SparkSession, base: str, job: str) -> DataFrame:
     """The labelled (site_id, date) pairs, stored once so later steps reread a small table."""
     days = labels.distinct_days(labels.label_by_peak_fraction(_current(spark, base)))
-    return write_keyed(days, f"{job_dir(spark, job, base)}/days", ["site_id", "date"])
+    return write_small(days, f"{job_dir(spark, job, base)}/days")
 
 
 def _backfill(spark: SparkSession, base: str, days: DataFrame) -> DataFrame:

@@ -18,6 +18,15 @@ def write_keyed(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def write_small(df: DataFrame, path: str) -> DataFrame:
+    """Overwrite ``path`` with a small table (one row per site-day or fewer) and return it.
+
+    No range partitioning: its sampling pass costs more than the layout gains for such tables.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def write_partitioned(df: DataFrame, path: str, partition_by: str, sort_by: Sequence[str] = ()) -> None:
     """Replace only the partitions present in ``df``; other partitions stay as they are."""
     keys = [partition_by, *sort_by]
