@@ -4,7 +4,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from builders import reading, readings_df, sites_df
 from solarspark.operators import readings as rd

@@ -3,7 +3,6 @@ not depend on the session zone or on partitioning; sites do not affect one anoth
 
 import datetime as dt
 
-import numpy as np
 import pandas as pd
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
