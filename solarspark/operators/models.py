@@ -53,18 +53,21 @@ def fit_partitions(df: DataFrame, n_rows: int) -> DataFrame:
 DIRECT_SUM_PARTITIONS = 16
 
 
-def sum_partials(partials: DataFrame, length: int, partitions: int):
-    """Element-wise sum of per-partition ``(i, v)`` vectors of ``length`` values."""
+def sum_partials(partials: DataFrame, n_models: int, length: int, partitions: int):
+    """Sum of per-partition ``(m, v)`` rows: for each model m, the element-wise sum of its
+    ``length``-long vectors ``v``; returned as an (n_models, length) array."""
     import numpy as np
 
-    v = np.zeros(length)
+    out = np.zeros((n_models, length))
     if partitions <= DIRECT_SUM_PARTITIONS:
         for r in partials.collect():
-            v[r["i"]] += r["v"]
+            out[r["m"]] += np.asarray(r["v"], dtype="float64")
     else:
-        for r in partials.groupBy("i").agg(F.sum("v").alias("v")).collect():
-            v[r["i"]] = r["v"]
-    return v
+        summed = (partials.select("m", F.posexplode("v").alias("i", "x"))
+                  .groupBy("m", "i").agg(F.sum("x").alias("x")).collect())
+        for r in summed:
+            out[r["m"], r["i"]] = r["x"]
+    return out
 
 
 def _vectors(rows: DataFrame, names: Sequence[str], label: str, weight: str | None) -> DataFrame:
@@ -104,7 +107,7 @@ def _newton_terms(names: Sequence[str], label: str, weight: str | None):
             g += x.T @ (w * (p - y))
             h += (x * (w * p * (1.0 - p))[:, None]).T @ x
             loss += float(np.sum(w * (np.logaddexp(0.0, m) - y * m)))
-        yield pd.DataFrame({"i": np.arange(k + k * k + 1), "v": np.concatenate([g, h.ravel(), [loss]])})
+        yield pd.DataFrame({"m": [0], "v": [np.concatenate([g, h.ravel(), [loss]])]})
 
     return run
 
@@ -126,7 +129,8 @@ def _newton_fit(rows: DataFrame, names: Sequence[str], C: float, label: str, wei
     parts = data.rdd.getNumPartitions()
 
     def terms(beta):
-        v = sum_partials(data.mapInPandas(lambda it: fn(it, beta), "i int, v double"), k + k * k + 1, parts)
+        v = sum_partials(data.mapInPandas(lambda it: fn(it, beta), "m int, v array<double>"), 1,
+                         k + k * k + 1, parts)[0]
         return v[:k], v[k:k + k * k].reshape(k, k), v[-1]
 
     # Every step rereads the rows, so they are cached for the fit, as MLlib does for its input.
@@ -245,8 +249,8 @@ def _grid_terms(names: Sequence[str], label: str, weight: str, fold: str):
             val = ~train
             correct += (((margin > 0) == (y[:, None] > 0.5)) & val).sum(axis=0)
             held += val.sum(axis=0)
-        values = np.concatenate([g.ravel(), h.ravel(), loss, correct, held])
-        yield pd.DataFrame({"i": np.arange(len(values)), "v": values})
+        rows = [np.concatenate([g[j], h[j].ravel(), [loss[j], correct[j], held[j]]]) for j in range(m_count)]
+        yield pd.DataFrame({"m": np.arange(m_count), "v": rows})
 
     return run
 
@@ -313,13 +317,11 @@ def _fit_grid(data: DataFrame, names: Sequence[str], Cs, l1s, excluded, label: s
     parts = data.rdd.getNumPartitions()
 
     def terms(betas):
-        v = sum_partials(data.mapInPandas(lambda it: fn(it, betas, excluded), "i int, v double"),
-                         m_count * (k + k * k + 3), parts)
-        o = 0
-        g = v[o:o + m_count * k].reshape(m_count, k); o += m_count * k
-        h = v[o:o + m_count * k * k].reshape(m_count, k, k); o += m_count * k * k
-        loss = v[o:o + m_count]; o += m_count
-        return g, h, loss, v[o:o + m_count], v[o + m_count:o + 2 * m_count]
+        v = sum_partials(data.mapInPandas(lambda it: fn(it, betas, excluded), "m int, v array<double>"),
+                         m_count, k + k * k + 3, parts)
+        g = v[:, :k]
+        h = v[:, k:k + k * k].reshape(m_count, k, k)
+        return g, h, v[:, -3], v[:, -2], v[:, -1]
 
     def objective(b, loss):
         w = b[:, :-1]

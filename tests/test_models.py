@@ -143,3 +143,11 @@ def test_elastic_net_fit_meets_optimality_conditions(data):
             assert abs(g[j]) <= rho + 1e-6
         else:
             assert abs(g[j] + (1 - rho) * b[j] + rho * np.sign(b[j])) < 1e-6
+
+
+def test_fit_sums_added_by_spark_match(data, monkeypatch):
+    """With many partitions the per-partition sums are added by key in Spark; same optimum."""
+    df, names, x, y = data
+    monkeypatch.setattr(models, "DIRECT_SUM_PARTITIONS", 0)
+    m = models.fit_logistic(df, names)
+    assert close(np.array(m.coefficients + (m.intercept,)), newton(x, y))
