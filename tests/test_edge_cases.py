@@ -173,3 +173,19 @@ def test_daytime_flag_brackets_melbourne_sunrise_and_sunset(spark):
     assert [out[ts(t)] for t in times] == [False, True, True, False]
     lost = sites_df(spark, [(1, "k", "Australia/Melbourne", None, None, "VIC", "3000", 5.0, 5, None, None, "{}")])
     assert all(r.day_flag is None for r in rd.flag_daytime(df, lost).collect())
+
+
+def test_horizon_ends_are_inclusive(spark):
+    leads = [-5, 9, 10, 12, 965, 966, 1445, 1450]
+    f = forecasts_df(spark, [forecast(1, "2022-06-01 06:45:00", lead) for lead in leads])
+    assert sorted(r.forecasttimeoffset for r in fc.filter_horizon(f, 16).collect()) == [10, 12, 965]
+    hol = spark.createDataFrame([], HOLIDAYS_SCHEMA)
+    fetched = fc.fetch_forecasts(f, sites_df(spark), hol, hours=24).collect()
+    assert sorted(r.time for r in fetched)[-1] == ts("2022-06-02 06:50:00")  # lead 1445 kept
+    assert len(fetched) == 5 and {r.anchor for r in fetched} == {dt.date(2022, 6, 1)}
+
+
+def test_wrapping_hours_keep_fifteen_of_twenty_four(spark):
+    f = forecasts_df(spark, [forecast(1, "2022-06-01 00:00:00", 60 * h + 30) for h in range(24)])
+    hours = sorted(r.valid_time.hour for r in fc.filter_wrapping_hours(f).collect())
+    assert hours == [0, 1] + list(range(11, 24))
