@@ -10,6 +10,8 @@ from solarspark.llm.shared import stored
 
 #: Shorter lines ("Yes.", a list mark, a speaker's name) repeat by chance and are left alone.
 MIN_WORDS = 5
+#: Lines have small sets, so the frequent shingles stay few down to this share of all lines.
+FREQUENT = 0.00005
 
 
 def repeated_lines(docs: DataFrame, k: int = 5, at_least: int = 80, over: int = 100, min_words: int = MIN_WORDS,
@@ -21,7 +23,7 @@ def repeated_lines(docs: DataFrame, k: int = 5, at_least: int = 80, over: int =
     smallest (document id, line number). Returns doc, text_hash, lines (numbers from 0): one row
     per document that loses lines; rows equal in id and text are one document.
     """
-    units, groups = similar_sets(docs, Rule(k, at_least, over, True, min_words), doc_id, text)
+    units, groups = similar_sets(docs, Rule(k, at_least, over, True, min_words, FREQUENT), doc_id, text)
     place = F.struct("doc", "line", "text_hash")
     sets = units.groupBy("set").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     sets = sets.join(groups, "set", "left").where("root IS NOT NULL OR first <> last")

@@ -3,7 +3,7 @@
 The method is a prefix join. The shingles of a set are put into one order for the whole corpus,
 frequent ones last; two sets can only reach the similarity if the first few shingles of each
 (the prefix) share one. So only prefixes are shuffled, by shingle, and only sets that meet there
-and pass the length and position filters are compared in full.
+and share enough for their sizes there are compared in full.
 
 Large groups never turn into all their pairs. Sets that are equal count as one (their
 fingerprints match). Where more than ``PAIRED`` different sets meet in one shingle, each is first
@@ -27,16 +27,14 @@ from pyspark.sql import functions as F
 from solarspark.llm.components import connected
 from solarspark.llm.shared import shuffle_partitions, stored
 from solarspark.llm.text import buffer_of, hash_spans, mix, shingles, slices, word_spans
+from solarspark.operators.dimensions import bounded_broadcast
 
-#: Share of all units above which a shingle counts as frequent. At most (mean set size / share)
-#: shingles can reach it, which bounds the table that is broadcast.
-FREQUENT = 0.0005
 #: Up to so many different sets in one shingle are compared pair by pair.
-PAIRED = 128
+PAIRED = 32
 _FLUSH = 1 << 20
 _TOKEN = np.uint64(2**53 - 1)
 
-POSTING = np.dtype([("token", "<u8"), ("set", "<i8"), ("n", "<u4"), ("at", "<u4")])
+POSTING = np.dtype([("token", "<u8"), ("set", "<i8"), ("n", "<u4")])
 UNIT = np.dtype([("doc", "<i8"), ("text_hash", "<i8"), ("line", "<i8"), ("set", "<i8"), ("n", "<i8")])
 
 
@@ -50,6 +48,9 @@ class Rule:
     by_line: bool = False
     #: Units with fewer words take no part.
     min_words: int = 1
+    #: Share of all units from which a shingle counts as frequent. At most (mean set size / share)
+    #: shingles can reach it, which bounds the table that is broadcast.
+    frequent: float = 0.0005
 
 
 @dataclass
@@ -114,7 +115,7 @@ def _count_frequent(rule: Rule):
         tokens = np.sort(np.concatenate(parts))
         edge = np.flatnonzero(np.concatenate([[True], tokens[1:] != tokens[:-1], [True]]))
         n = np.diff(edge)
-        keep = n >= max(3, FREQUENT * units)
+        keep = n >= max(3, rule.frequent * units)
         token, n = np.append(tokens[edge[:-1]][keep].view(np.int64), -1), np.append(n[keep], units)
         return pa.record_batch([pa.array(token), pa.array(n)], ["token", "n"])
 
@@ -134,7 +135,7 @@ def _count_frequent(rule: Rule):
 
 
 def frequent_shingles(docs: DataFrame, rule: Rule, text: str = "text") -> tuple[np.ndarray, np.ndarray]:
-    """Shingles in a share of at least ``FREQUENT`` of all units, with a rank from 1 to 7 by count.
+    """Shingles in a share of at least ``rule.frequent`` of all units, with a rank from 1 to 7 by count.
 
     Each is frequent in some task's part, so counting those alone finds all that matter; an order
     that misses one is still the same for all sets, and the join stays exact.
@@ -142,7 +143,7 @@ def frequent_shingles(docs: DataFrame, rule: Rule, text: str = "text") -> tuple[
     counted = docs.select(text).mapInArrow(_count_frequent(rule), "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
     counted = stored(counted, "frequent")
     units = (counted.where("token = -1").first() or [0, 0])[1]  # each task also tells how many units it had
-    got = counted.where((F.col("token") >= 0) & (F.col("n") >= units * FREQUENT)).toArrow()
+    got = counted.where((F.col("token") >= 0) & (F.col("n") >= units * rule.frequent)).toArrow()
     token, n = got["token"].to_numpy().view(np.uint64), got["n"].to_numpy()
     rank = np.clip(7 + np.floor(np.log2(n / max(units, 1)) / 2), 1, 7).astype(np.uint64)
     order = np.argsort(token)
@@ -154,8 +155,9 @@ def _emit_postings(rule: Rule, frequent, buckets: int):
 
     def flush(postings: list[np.ndarray], units: list[np.ndarray]) -> pa.RecordBatch:
         unit, post = np.concatenate(units), np.concatenate(postings)
-        _, first, which = np.unique(post["set"], return_index=True, return_inverse=True)
-        post = post[first[which] + post["at"] == np.arange(len(post))]  # equal sets tell the same: keep one
+        _, start, which = np.unique(post["set"], return_index=True, return_inverse=True)
+        size = post["n"] - (-(-post["n"].astype(np.int64) * rule.at_least // rule.over)) + 1
+        post = post[np.arange(len(post)) < start[which] + size]  # equal sets tell the same: keep the first
         where = (post["token"] % np.uint64(buckets)).astype(np.int32)
         order = np.argsort(where, kind="stable")
         post, cuts = post[order], np.searchsorted(where[order], np.arange(buckets + 1))
@@ -181,7 +183,7 @@ def _emit_postings(rule: Rule, frequent, buckets: int):
                 at = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
                 post = np.zeros(len(at), POSTING)
                 post["token"] = s.tokens[np.repeat(s.first[able], size) + at] & _TOKEN
-                post["set"], post["n"], post["at"] = np.repeat(s.set[able], size), np.repeat(n, size), at
+                post["set"], post["n"] = np.repeat(s.set[able], size), np.repeat(n, size)
                 postings.append(post)
                 held += len(post) + len(unit)
                 if held > _FLUSH:
@@ -193,10 +195,27 @@ def _emit_postings(rule: Rule, frequent, buckets: int):
     return run
 
 
-def could_link(na, nb, at_a, at_b, rule: Rule):
-    """Length and position filters for sets whose first common shingle is at the given places."""
-    need = -(-(na + nb) * rule.at_least // (rule.at_least + rule.over))
-    return (np.minimum(na, nb) * rule.over >= np.maximum(na, nb) * rule.at_least) & (np.minimum(na - at_a, nb - at_b) >= need)
+def near_in_size(na: np.ndarray, nb: np.ndarray, rule: Rule) -> np.ndarray:
+    return np.minimum(na, nb) * rule.over >= np.maximum(na, nb) * rule.at_least
+
+
+def need_in_prefix(na: np.ndarray, nb: np.ndarray, rule: Rule) -> np.ndarray:
+    """How many shingles the prefixes of two linked sets share at least.
+
+    The set whose prefix ends first has all it shares with the other up to there in both
+    prefixes, and after it at most ceil(similarity * n) - 1 shingles.
+    """
+    common = -(-(na + nb) * rule.at_least // (rule.at_least + rule.over))
+    return common + 1 + (-rule.at_least * np.maximum(na, nb) // rule.over)
+
+
+def _counted(pairs: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    """One row per pair of sets: how many shingles they share here, how many they need in all."""
+    a, b, need = (np.concatenate(x) for x in zip(*pairs))
+    order = np.lexsort((b, a))
+    a, b, need = a[order], b[order], need[order]
+    edge = np.flatnonzero(np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1]), [True]]))
+    return _rows(1, a[edge[:-1]], b[edge[:-1]], np.diff(edge), need[edge[:-1]])
 
 
 OUT = "kind int, a long, b long, c long, d long, e long"
@@ -209,7 +228,8 @@ def _rows(kind: int, *columns: np.ndarray) -> pa.RecordBatch:
 
 
 def _meet(rule: Rule):
-    """Units as rows of kind 0, sets that could link as kind 1, crowded shingles' sets as kind 2."""
+    """Rows by kind. 0: units. 1: pairs of near sizes, with the shingles they share here and need in
+    all. In crowded shingles, 2: the sets, 3: pairs with the shingle's leader."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = []
@@ -231,22 +251,28 @@ def _meet(rule: Rule):
             return
         edge = np.flatnonzero(np.concatenate([[True], post["token"][1:] != post["token"][:-1], [True]]))
         size = np.repeat(np.diff(edge), np.diff(edge))
-        n, at = post["n"].astype(np.int64), post["at"].astype(np.int64)
+        n = post["n"].astype(np.int64)
         left = np.repeat(edge[1:], np.diff(edge)) - np.arange(len(post)) - 1
         few = np.flatnonzero((size > 1) & (size <= PAIRED))
+        pairs, held = [], 0
         for step in range(1, PAIRED):
             few = few[left[few] >= step]
             if not len(few):
                 break
-            pair = few[could_link(n[few], n[few + step], at[few], at[few + step], rule)]
-            if len(pair):
-                yield _rows(1, post["set"][pair], post["set"][pair + step])
+            pair = few[near_in_size(n[few], n[few + step], rule)]
+            pairs.append((post["set"][pair], post["set"][pair + step], need_in_prefix(n[pair], n[pair + step], rule)))
+            held += len(pair)
+            if held > _FLUSH:
+                yield _counted(pairs)
+                pairs, held = [], 0
+        if held:
+            yield _counted(pairs)
         many = np.flatnonzero(size > PAIRED)
         if len(many):
             leader = np.repeat(edge[:-1], np.diff(edge))[many]
-            star = (leader != many) & could_link(n[many], n[leader], at[many], at[leader], rule)
-            yield _rows(1, post["set"][leader[star]], post["set"][many[star]])
-            yield _rows(2, post["token"][many], post["set"][many], n[many], at[many])
+            star = (leader != many) & near_in_size(n[many], n[leader], rule)
+            yield _rows(3, post["set"][leader[star]], post["set"][many[star]])
+            yield _rows(2, post["token"][many], post["set"][many], n[many])
 
     return run
 
@@ -291,7 +317,7 @@ def _verified(pairs: DataFrame, units: DataFrame, docs: DataFrame, rule: Rule) -
     places = (units.join(sets, "set", "left_semi").groupBy("set")
               .agg(F.min(F.struct("doc", "text_hash", "line")).alias("at"))
               .groupBy("at.doc", "at.text_hash").agg(F.collect_list("at.line").alias("lines")))
-    texts = docs.join(places, ["doc", "text_hash"]).select("text", "lines")
+    texts = docs.join(bounded_broadcast(stored(places, "places"), 16 << 20), ["doc", "text_hash"]).select("text", "lines")
     found = stored(texts.mapInArrow(_needed_sets(rule), "set long, tokens binary").dropDuplicates(["set"]), "sets")
     both = (pairs.join(found.select(F.col("set").alias("a"), F.col("tokens").alias("x")), "a")
             .join(found.select(F.col("set").alias("b"), F.col("tokens").alias("y")), "b"))
@@ -313,20 +339,22 @@ def similar_sets(docs: DataFrame, rule: Rule, doc_id: str = "doc_id", text: str
            .repartition(buckets, "bucket").mapInArrow(_meet(rule), OUT))
     met = stored(met, "met")
     units = met.where("kind = 0").select(*(F.col(x).alias(y) for x, y in zip("abcde", UNIT.names)))
-    pairs = met.where("kind = 1").select("a", "b").distinct()
+    shared = met.where("kind = 1").groupBy("a", "b").agg(F.sum("c").alias("c"), F.max("d").alias("d"))
+    # A pair that also meets in crowded shingles may be counted short here; the step across groups has it.
+    leaders = met.where("kind = 3").groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    pairs = stored(shared.where("c >= d").select("a", "b").union(leaders).distinct(), "pairs")
     links = stored(_verified(pairs, units, docs, rule), "links")
     groups = connected(links)
-    crowded = met.where("kind = 2").select(F.col("a").alias("token"), F.col("b").alias("set"), F.col("c").alias("n"), F.col("d").alias("at"))
+    crowded = met.where("kind = 2").select(F.col("a").alias("token"), F.col("b").alias("set"), F.col("c").alias("n"))
     if not crowded.isEmpty():
-        more = _across_groups(crowded, groups, rule)
-        more = stored(more.join(pairs, ["a", "b"], "left_anti"), "across")
+        more = stored(_across_groups(crowded, groups, shared, rule).join(pairs, ["a", "b"], "left_anti"), "across")
         if not more.isEmpty():
             groups = connected(links.union(_verified(more, units, docs, rule)))
     return units, groups
 
 
-def _across_groups(crowded: DataFrame, groups: DataFrame, rule: Rule) -> DataFrame:
-    """Pairs from different groups that meet in a crowded shingle and pass the filters.
+def _across_groups(crowded: DataFrame, groups: DataFrame, shared: DataFrame, rule: Rule) -> DataFrame:
+    """Pairs from different groups that meet in crowded shingles and share enough in all.
 
     One side of each pair lies outside the shingle's largest group, so a large group of near
     copies costs as many pairs as there are outsiders, never its own square.
@@ -335,10 +363,11 @@ def _across_groups(crowded: DataFrame, groups: DataFrame, rule: Rule) -> DataFra
     sizes = placed.groupBy("token", "root").count()
     main = sizes.groupBy("token").agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("k")).where("k > 1").drop("k")
     placed = placed.join(main, "token")
-    x = placed.where("root <> main").select("token", *(F.col(c).alias(f"x_{c}") for c in ("set", "n", "at", "root")))
-    need = F.ceil((F.col("x_n") + F.col("n")) * rule.at_least / (rule.at_least + rule.over) - 1e-9)
-    return (x.join(placed, "token")
-            .where((F.col("x_root") != F.col("root"))
-                   & (F.least("x_n", "n") * rule.over >= F.greatest("x_n", "n") * rule.at_least)
-                   & (F.least(F.col("x_n") - F.col("x_at"), F.col("n") - F.col("at")) >= need))
-            .select(F.least("x_set", "set").alias("a"), F.greatest("x_set", "set").alias("b")).distinct())
+    x = placed.where("root <> main").select("token", *(F.col(c).alias(f"x_{c}") for c in ("set", "n", "root")))
+    common = F.ceil((F.col("x_n") + F.col("n")) * rule.at_least / F.lit(rule.at_least + rule.over) - 1e-9)
+    met = (x.join(placed, "token")
+           .where((F.col("x_root") != F.col("root")) & ((F.col("root") == F.col("main")) | (F.col("x_set") < F.col("set")))
+                  & (F.least("x_n", "n") * rule.over >= F.greatest("x_n", "n") * rule.at_least))
+           .groupBy(F.least("x_set", "set").alias("a"), F.greatest("x_set", "set").alias("b"))
+           .agg(F.count("*").alias("here"), F.max(common + 1 - F.ceil(F.greatest("x_n", "n") * rule.at_least / F.lit(rule.over) - 1e-9)).alias("need")))
+    return met.join(shared, ["a", "b"], "left").where(F.col("here") + F.coalesce("c", F.lit(0)) >= F.col("need")).select("a", "b")
