@@ -112,10 +112,13 @@ def _matches(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.
     return left, np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(lo, n)
 
 
-def edit_distance(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
-    """Fewest edits from ``item`` to any prefix of ``words``, and the length of that prefix."""
-    row = np.arange(len(words) + 1)
+def edit_distance(item: np.ndarray, words: np.ndarray, anywhere: bool = False) -> tuple[int, int]:
+    """Fewest word edits from ``item`` to a stretch of ``words``, and where the stretch ends.
+
+    The stretch starts at the first word, or ``anywhere``.
+    """
     places = np.arange(len(words) + 1)
+    row = np.zeros_like(places) if anywhere else places
     for i, w in enumerate(item, 1):
         new = np.empty_like(row)
         new[0] = i
@@ -125,6 +128,17 @@ def edit_distance(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
     return int(row[best]), best
 
 
+def nearest_passage(item: np.ndarray, words: np.ndarray, most: int) -> tuple[int, int, int] | None:
+    """(edits, start, length) of the passage of ``words`` nearest to ``item``, if within ``most`` edits."""
+    if int((~np.isin(item, words)).sum()) > most:  # each missing word costs an edit
+        return None
+    edits, end = edit_distance(item, words, anywhere=True)
+    if edits > most or not end:
+        return None
+    _, length = edit_distance(item[::-1], words[:end][::-1])
+    return edits, end - length, length
+
+
 def _find(index: Index):
     seen = np.zeros(1 << 22, bool)
     seen[index.runs & np.uint64((1 << 22) - 1)] = True
@@ -159,13 +173,11 @@ def _find(index: Index):
                     item_words, most = index.words[index.start[item] : index.start[item + 1]], int(index.edits[item])
                     place = int(windows[window, 0])
                     begin = int(np.searchsorted(doc, doc[place]))
-                    for s in range(max(begin, place - most), min(place + most, last[window] - 1) + 1) if most else [place]:
-                        if s != place and words[s] != item_words[0]:
-                            continue
-                        edits, n = edit_distance(item_words, words[s : min(last[window], s + len(item_words) + most)])
-                        if edits <= most and n:
-                            key = (int(doc[place]), item)
-                            found[key] = min(found.get(key, (most + 1, 0, 0)), (edits, s - begin, n))
+                    low = max(begin, place - most)
+                    near = nearest_passage(item_words, words[low : min(last[window], place + len(item_words) + 2 * most)], most)
+                    if near:
+                        key, (edits, at_word, n) = (int(doc[place]), item), near
+                        found[key] = min(found.get(key, (most + 1, 0, 0)), (edits, low - begin + at_word, n))
                 rows += [(ids[a + d], int(index.item[i]), e, s, n) for (d, i), (e, s, n) in found.items()]
             if rows:
                 yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*rows)], ["doc_id", "item_id", "edits", "first_word", "n_words"])

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solarspark.llm import (decontaminate, html_text, line_dedup, nearest, ngram_join, packing, quality, secrets, sharding,
+from solarspark.llm import (credentials, decontaminate, html_text, line_dedup, nearest, ngram_join, packing, quality, sharding,
                             token_store)
 from solarspark.llm.shared import new_path
 from solarspark.sources.tables import load
@@ -54,7 +54,7 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
 def leaked_secrets(spark: SparkSession, tables: str) -> DataFrame:
     """Credentials in every document; a source is an owner, and its texts of one language a repository."""
     docs = load(spark, tables, "documents")
-    return secrets.find_secrets(docs, F.concat_ws("/", "source", "lang"), F.col("source"))
+    return credentials.find_secrets(docs, F.concat_ws("/", "source", "lang"), F.col("source"))
 
 
 def stored_tokens(spark: SparkSession, tables: str) -> DataFrame:
