@@ -57,7 +57,7 @@ def find_secrets(docs: DataFrame, repository: Column, owner: Column, doc_id: str
     n_copied (values that one owner has, or several), one row per input row. An unlabelled string
     counts only if it has one owner. A null text is empty; a null owner is an owner of its own.
     """
-    rows = stored(docs.select(F.col(doc_id).cast("long"), F.col(text), repository.cast("string"), owner.cast("string")).mapInArrow(
+    rows = stored(docs.select(F.col(doc_id).cast("long"), F.col(text), repository.cast("string").alias("repository"), owner.cast("string").alias("owner")).mapInArrow(
         _scan, "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, found array<string>, kinds array<int>, hashes array<string>, "
                "repository string, owner string"), "candidates")
     each = rows.select(F.explode("hashes").alias("hash"), F.coalesce("owner", F.lit("")).alias("owner"), F.coalesce("repository", F.lit("")).alias("repository"))

@@ -26,9 +26,9 @@ from solarspark.llm.text import buffer_of, hash_spans, mix, slices, word_spans
 
 #: Shorter items are phrases that any text may hold; they take no part.
 MIN_WORDS = 8
-SAMPLED = 4
+SAMPLED = 2
 #: Share of embedded positions that still agree at the largest edit distance, on the low side.
-AGREE = 0.5
+AGREE = 0.25
 #: Items are broadcast in parts of so many, and the documents are read once for each part.
 ITEMS = 50_000
 

@@ -11,7 +11,7 @@ from solarspark.llm.shared import stored
 #: Shorter lines ("Yes.", a list mark, a speaker's name) repeat by chance and are left alone.
 MIN_WORDS = 5
 #: Lines have small sets, so the frequent shingles stay few down to this share of all lines.
-FREQUENT = 0.00005
+FREQUENT = 0.00002
 
 
 def repeated_lines(docs: DataFrame, k: int = 5, at_least: int = 80, over: int = 100, min_words: int = MIN_WORDS,

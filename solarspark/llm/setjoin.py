@@ -30,7 +30,7 @@ from solarspark.llm.text import buffer_of, hash_spans, mix, shingles, slices, wo
 from solarspark.operators.dimensions import bounded_broadcast
 
 #: Up to so many different sets in one shingle are compared pair by pair.
-PAIRED = 32
+PAIRED = 2
 _FLUSH = 1 << 20
 _TOKEN = np.uint64(2**53 - 1)
 
@@ -50,7 +50,7 @@ class Rule:
     min_words: int = 1
     #: Share of all units from which a shingle counts as frequent. At most (mean set size / share)
     #: shingles can reach it, which bounds the table that is broadcast.
-    frequent: float = 0.0005
+    frequent: float = 0.0002
 
 
 @dataclass
@@ -189,7 +189,7 @@ def _emit_postings(rule: Rule, frequent, buckets: int):
                 if held > _FLUSH:
                     yield flush(postings, units)
                     postings, units, held = [], [], 0
-        if units:
+        if held:
             yield flush(postings, units)
 
     return run
