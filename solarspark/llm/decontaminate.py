@@ -27,6 +27,7 @@ from solarspark.llm.text import buffer_of, hash_spans, mix, slices, word_spans
 #: Shorter items are phrases that any text may hold; they take no part.
 MIN_WORDS = 8
 SAMPLED = 2
+WALKS = 12
 #: Share of embedded positions that still agree at the largest edit distance, on the low side.
 AGREE = 0.25
 #: Items are broadcast in parts of so many, and the documents are read once for each part.
@@ -50,7 +51,7 @@ class Index:
     key_item: np.ndarray
 
 
-def embed(words: np.ndarray, start: np.ndarray, size: np.ndarray, steps: int, seed: int = 7) -> np.ndarray:
+def embed(words: np.ndarray, start: np.ndarray, size: np.ndarray, steps: int, seed: int) -> np.ndarray:
     """Random-walk embedding of windows of ``words``: one row of ``steps`` words for each.
 
     Past its end a window gives 0.
@@ -64,11 +65,19 @@ def embed(words: np.ndarray, start: np.ndarray, size: np.ndarray, steps: int, se
     return out
 
 
-def _keys(embedded: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    """A key for each window and repetition, from the words at that repetition's positions."""
+def _keys(words: np.ndarray, start: np.ndarray, size: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """A key for each window and repetition, from the words at that repetition's positions.
+
+    Each of ``WALKS`` walks serves an equal share of the repetitions: after an edit two sequences
+    fall in step again soon in some walks and late in others.
+    """
     factors = mix(np.arange(1, positions.shape[1] + 1, dtype=np.uint64)) | np.uint64(1)
-    salt = np.arange(len(positions), dtype=np.uint64)
-    return np.stack([mix((embedded[:, p] * factors).sum(1) + r) for p, r in zip(positions, salt)], 1)
+    steps, keys = int(positions.max()) + 1, np.empty((len(start), len(positions)), np.uint64)
+    for walk in range(WALKS):
+        embedded = embed(words, start, size, steps, walk)
+        for r in range(walk, len(positions), WALKS):
+            keys[:, r] = mix((embedded[:, positions[r]] * factors).sum(1) + np.uint64(r))
+    return keys
 
 
 def runs_of(words: np.ndarray, k: int) -> np.ndarray:
@@ -98,7 +107,7 @@ def build_index(items: list[tuple[int, str]], similarity: float, recall: float,
     # Half of the steps move on, so twice the shortest item's words are steps that all windows have.
     rng, steps = np.random.default_rng(11), 2 * int(size.min())
     positions = np.stack([rng.choice(steps, SAMPLED, replace=False) for _ in range(times)])
-    keys = _keys(embed(words, start, size, steps), positions).ravel()
+    keys = _keys(words, start, size, positions).ravel()
     key_order = np.argsort(keys, kind="stable")
     return Index(item, words, np.append(start, len(words)), edits, run, runs[inside][order], whose[inside][order], at[inside][order],
                  positions, keys[key_order], np.repeat(np.arange(len(item)), times)[key_order])
@@ -164,8 +173,7 @@ def _find(index: Index):
                 if not len(windows):
                     continue
                 last = np.searchsorted(doc, doc[windows[:, 0]], "right")
-                steps = int(index.positions.max()) + 1
-                keys = _keys(embed(words, windows[:, 0], np.minimum(windows[:, 1], last - windows[:, 0]), steps), index.positions)
+                keys = _keys(words, windows[:, 0], np.minimum(windows[:, 1], last - windows[:, 0]), index.positions)
                 left, right = _matches(index.keys, keys.ravel())
                 pairs = np.unique(np.stack([left // keys.shape[1], index.key_item[right]], 1), axis=0)
                 found: dict[tuple[int, int], tuple[int, int, int]] = {}
