@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from solarspark.functions import timefns as tf
 from solarspark.functions.labels import threshold_label
 from solarspark.functions.solar import daytime
-from solarspark.operators.dimensions import site_dimension
+from solarspark.operators.dimensions import bounded_broadcast, site_dimension
 
 KEYS = ("site_id", "time")
 VALUE_COLUMNS = ("pv_1", "pv_2", "pv_3_nc", "load_kw")
@@ -167,11 +167,10 @@ def resample_readings(current: DataFrame, minutes: int = 5) -> DataFrame:
 def threshold_label_readings(prepared: DataFrame, fraction: float = 0.3) -> DataFrame:
     """Label each reading against ``fraction`` of its site's largest total.
 
-    The site peak is an aggregate joined back on the site key, not a window, so a hot site is
-    never gathered into one task.
+    The site peaks are broadcast if they fit the bound, so readings aren't shuffled by site.
     """
     peaks = prepared.groupBy("site_id").agg((F.max("pv_all") * F.lit(fraction)).alias("threshold"))
-    return (prepared.join(peaks, "site_id")
+    return (prepared.join(bounded_broadcast(peaks), "site_id")
             .select("site_id", "time", "pv_all", threshold_label("pv_all", "threshold").alias("label")))
 
 

@@ -16,7 +16,7 @@ def site_daily_energy(current: DataFrame, sites: DataFrame, minutes: int = BUCKE
     """Energy per site and local day from complete readings.
 
     Each reading's total output (kW) is averaged per ``minutes``-long UTC bucket; a bucket's mean
-    times its length in hours is its energy, and a day's energy is the sum over its buckets.
+    times the hours it stands for is its energy, and a day's energy is the sum over its buckets.
     ``coverage`` is the share of the day's buckets that hold a reading, and ``capacity_factor``
     the energy over what the installed capacity gives in 24 hours.  Two aggregates, each with a
     map-side combine, on keys that always include the day, so a hot site spreads by day and
@@ -25,12 +25,13 @@ def site_daily_energy(current: DataFrame, sites: DataFrame, minutes: int = BUCKE
     t = complete_totals(current)
     buckets = (t.groupBy("site_id", "date", bucket_start("time", minutes).alias("bucket"))
                .agg(F.avg("pv_all").alias("kw")))
-    days = buckets.groupBy("site_id", "date").agg(
-        (F.sum("kw") * F.lit(minutes / 60.0)).alias("energy_kwh"), F.count(F.lit(1)).alias("n_buckets"))
-    cap = site_dimension(sites, ("capacity_kw",))
-    return (days.join(cap, "site_id", "left")
+    days = buckets.groupBy("site_id", "date").agg(F.sum("kw").alias("kw"), F.count(F.lit(1)).alias("n_buckets"))
+    cap = site_dimension(sites, ("capacity_kw", "interval_min"))
+    # A reading of a slower site stands for its whole interval, not for one bucket.
+    step = F.greatest(F.lit(minutes), F.coalesce("interval_min", F.lit(minutes)))
+    return (days.join(cap, "site_id", "left").withColumn("energy_kwh", F.col("kw") * step / 60.0)
             .select("site_id", "date", "energy_kwh", "n_buckets",
-                    (F.col("n_buckets") / F.lit(24 * 60 // minutes)).alias("coverage"),
+                    (F.col("n_buckets") * step / F.lit(24 * 60)).alias("coverage"),
                     F.when(F.col("capacity_kw") > 0, F.col("energy_kwh") / (F.col("capacity_kw") * 24.0))
                     .alias("capacity_factor")))
 
@@ -61,9 +62,10 @@ def _sqls():
     from solarspark.operators.training import TRAINING_SQL
     from solarspark.operators.weather import DAILY_WEATHER_FEATURES_SQL
     energy = f"""
-SELECT d.site_id, d.date, d.energy_kwh, d.n_buckets, d.n_buckets / 288.0 AS coverage,
-  CASE WHEN s.capacity_kw > 0 THEN d.energy_kwh / (s.capacity_kw * 24.0) END AS capacity_factor
-FROM (SELECT site_id, date, sum(kw) * (5 / 60.0) AS energy_kwh, count(*) AS n_buckets
+SELECT d.site_id, d.date, d.kw * greatest(5, coalesce(s.interval_min, 5)) / 60.0 AS energy_kwh, d.n_buckets,
+  d.n_buckets * greatest(5, coalesce(s.interval_min, 5)) / 1440.0 AS coverage,
+  CASE WHEN s.capacity_kw > 0 THEN d.kw * greatest(5, coalesce(s.interval_min, 5)) / 60.0 / (s.capacity_kw * 24.0) END AS capacity_factor
+FROM (SELECT site_id, date, sum(kw) AS kw, count(*) AS n_buckets
       FROM (SELECT site_id, date, time_bucket(INTERVAL 5 MINUTE, time) AS bucket, avg(pv_all) AS kw
             FROM ({PREPARED_SQL}) p GROUP BY 1, 2, 3) b GROUP BY 1, 2) d
 LEFT JOIN sites s ON d.site_id = s.site_id

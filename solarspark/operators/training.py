@@ -141,7 +141,7 @@ def balanced_class_weights(rows: DataFrame, label: str = "labeled_target") -> Da
     """weight = n/(2·n_c) for a row of class c; two counts come back, weights are literals."""
     counts = class_counts(rows, label)
     n = sum(counts.values())
-    k = len(counts)
+    k = 2  # also where only one class is present
     w = None
     for c, nc in counts.items():
         cond = F.col(label) == F.lit(c)

@@ -42,7 +42,8 @@ def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType, index_c
 
 def read_readings_csv(spark: SparkSession, path: str, index_column: bool = True) -> DataFrame:
     """Readings saved as headed CSV: eight typed columns, NA and empty as NULL, NaN kept."""
-    return read_typed_csv(spark, path, READINGS_SCHEMA, index_column=index_column)
+    # Readings hold no line breaks, so large files can be split among tasks.
+    return read_typed_csv(spark, path, READINGS_SCHEMA, index_column=index_column, multiline=False)
 
 
 def object_uri(bucket: str, key: str, scheme: str | None = "s3a") -> str:
@@ -58,9 +59,10 @@ def read_csv_object(spark: SparkSession, bucket: str, key: str, schema: T.Struct
                     scheme: str | None = "s3a") -> DataFrame:
     """A UTF-8 headed CSV object addressed by bucket and key through the store's file system.
 
-    A missing object fails the read; it is never an empty result.
+    Only an empty field is NULL; text such as ``NA`` stays. A missing object fails the read; it is
+    never an empty result.
     """
-    return read_typed_csv(spark, object_uri(bucket, key, scheme), schema, index_column=False)
+    return read_typed_csv(spark, object_uri(bucket, key, scheme), schema, index_column=False, missing=("",))
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -21,7 +21,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from solarspark.functions import timefns as tf
 from solarspark.functions.labels import threshold_label
@@ -44,10 +43,10 @@ def stream_source(spark: SparkSession, path: str, max_files_per_trigger: int | N
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    """The table at ``path``, or None before its first write; a table that can't be read is an error."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    exists = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return spark.read.parquet(path) if exists else None
 
 
 def _remove_own(spark: SparkSession, path: str) -> None:
