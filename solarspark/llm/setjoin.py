@@ -7,9 +7,11 @@ and share enough for their sizes there are compared in full.
 
 Large groups never turn into all their pairs. Sets that are equal count as one (their
 fingerprints match). Where more than ``PAIRED`` different sets meet in one shingle, each is first
-compared with one leader; after linked sets have been merged, only sets that are still in another
-group than most of them are compared with all the rest. Every pair that could join two groups is
-compared, so the groups are exactly those of all links.
+compared with one leader, the set with the fewest shingles of its own: among edited copies that is
+the one nearest to the original. After linked sets have been merged, only sets that are still in
+another group than most of them are compared with all the rest, and only where enough of both
+prefixes meets anything. Every pair that could join two groups is compared, so the groups are
+exactly those of all links.
 
 Shingles are 53-bit hashes and sets 64-bit fingerprints.
 """
@@ -21,7 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from solarspark.llm.components import connected
@@ -229,7 +231,7 @@ def _rows(kind: int, *columns: np.ndarray) -> pa.RecordBatch:
 
 def _meet(rule: Rule):
     """Rows by kind. 0: units. 1: pairs of near sizes, with the shingles they share here and need in
-    all. In crowded shingles, 2: the sets, 3: pairs with the shingle's leader."""
+    all. 2: the sets in crowded shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = []
@@ -269,9 +271,6 @@ def _meet(rule: Rule):
             yield _counted(pairs)
         many = np.flatnonzero(size > PAIRED)
         if len(many):
-            leader = np.repeat(edge[:-1], np.diff(edge))[many]
-            star = (leader != many) & near_in_size(n[many], n[leader], rule)
-            yield _rows(3, post["set"][leader[star]], post["set"][many[star]])
             yield _rows(2, post["token"][many], post["set"][many], n[many])
 
     return run
@@ -341,18 +340,52 @@ def similar_sets(docs: DataFrame, rule: Rule, doc_id: str = "doc_id", text: str
     units = met.where("kind = 0").select(*(F.col(x).alias(y) for x, y in zip("abcde", UNIT.names)))
     shared = met.where("kind = 1").groupBy("a", "b").agg(F.sum("c").alias("c"), F.max("d").alias("d"))
     # A pair that also meets in crowded shingles may be counted short here; the step across groups has it.
-    leaders = met.where("kind = 3").groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    pairs = stored(shared.where("c >= d").select("a", "b").union(leaders).distinct(), "pairs")
+    pairs = shared.where("c >= d").select("a", "b")
+    crowded = met.where("kind = 2").select(F.col("a").alias("token"), F.col("b").alias("set"), F.col("c").alias("n"))
+    any_crowded = not crowded.isEmpty()
+    if any_crowded:
+        crowded = stored(_with_met(crowded, shared), "crowded")
+        pairs = pairs.union(_with_leaders(crowded, rule)).distinct()
+    pairs = stored(pairs, "pairs")
     links = stored(_verified(pairs, units, docs, rule), "links")
     groups = connected(links)
-    crowded = met.where("kind = 2").select(F.col("a").alias("token"), F.col("b").alias("set"), F.col("c").alias("n"))
-    if not crowded.isEmpty():
+    if any_crowded:
         more = stored(_across_groups(crowded, groups, shared, rule).join(pairs, ["a", "b"], "left_anti"), "across")
         if not more.isEmpty():
             groups = connected(links.union(_verified(more, units, docs, rule)))
     return units, groups
 
 
+def _with_met(crowded: DataFrame, shared: DataFrame) -> DataFrame:
+    """Add ``met``: how many shingles of the set's prefix any other set has in its own."""
+    each = crowded.select("set", F.lit(1).cast("long").alias("k")).union(shared.select(F.explode(F.array("a", "b")), "c"))
+    return crowded.join(each.groupBy("set").agg(F.sum("k").alias("met")), "set")
+
+
+def _needed(x: str, y: str, rule: Rule) -> Column:
+    """``need_in_prefix`` of the sizes in two columns."""
+    common = F.ceil((F.col(x) + F.col(y)) * rule.at_least / F.lit(rule.at_least + rule.over) - 1e-9)
+    return common + 1 - F.ceil(F.greatest(x, y) * rule.at_least / F.lit(rule.over) - 1e-9)
+
+
+def _may_link(x: str, y: str, rule: Rule) -> Column:
+    """Whether two sets are near in size and meet enough others to share what they need.
+
+    It depends on the two sets alone, so it keeps or drops all shingles of a pair together.
+    """
+    n, m, met = f"{x}n", f"{y}n", F.least(f"{x}met", f"{y}met")
+    return (F.least(n, m) * rule.over >= F.greatest(n, m) * rule.at_least) & (met >= _needed(n, m, rule))
+
+
+def _with_leaders(crowded: DataFrame, rule: Rule) -> DataFrame:
+    """One pair for each set in crowded shingles: with the best leader among those shingles."""
+    own = (F.col("n") - F.ceil(F.col("n") * rule.at_least / F.lit(rule.over) - 1e-9) + 1 - F.col("met")).alias("own")
+    lead = crowded.groupBy("token").agg(F.min(F.struct(own, F.col("set").alias("leader"), F.col("n").alias("l_n"), F.col("met").alias("l_met"))).alias("lead"))
+    led = crowded.join(lead.select("token", "lead.*"), "token").where((F.col("set") != F.col("leader")) & _may_link("", "l_", rule))
+    best = led.groupBy("set").agg(F.min(F.struct("own", "leader")).alias("lead"))
+    return best.select(F.least("set", "lead.leader").alias("a"), F.greatest("set", "lead.leader").alias("b"))
+
+
 def _across_groups(crowded: DataFrame, groups: DataFrame, shared: DataFrame, rule: Rule) -> DataFrame:
     """Pairs from different groups that meet in crowded shingles and share enough in all.
 
@@ -363,11 +396,10 @@ def _across_groups(crowded: DataFrame, groups: DataFrame, shared: DataFrame, rul
     sizes = placed.groupBy("token", "root").count()
     main = sizes.groupBy("token").agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("k")).where("k > 1").drop("k")
     placed = placed.join(main, "token")
-    x = placed.where("root <> main").select("token", *(F.col(c).alias(f"x_{c}") for c in ("set", "n", "root")))
-    common = F.ceil((F.col("x_n") + F.col("n")) * rule.at_least / F.lit(rule.at_least + rule.over) - 1e-9)
+    x = placed.where("root <> main").select("token", *(F.col(c).alias(f"x_{c}") for c in ("set", "n", "met", "root")))
     met = (x.join(placed, "token")
            .where((F.col("x_root") != F.col("root")) & ((F.col("root") == F.col("main")) | (F.col("x_set") < F.col("set")))
-                  & (F.least("x_n", "n") * rule.over >= F.greatest("x_n", "n") * rule.at_least))
+                  & _may_link("x_", "", rule))
            .groupBy(F.least("x_set", "set").alias("a"), F.greatest("x_set", "set").alias("b"))
-           .agg(F.count("*").alias("here"), F.max(common + 1 - F.ceil(F.greatest("x_n", "n") * rule.at_least / F.lit(rule.over) - 1e-9)).alias("need")))
+           .agg(F.count("*").alias("here"), F.max(_needed("x_n", "n", rule)).alias("need")))
     return met.join(shared, ["a", "b"], "left").where(F.col("here") + F.coalesce("c", F.lit(0)) >= F.col("need")).select("a", "b")
