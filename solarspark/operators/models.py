@@ -4,14 +4,15 @@ The objective is C·Σ log(1 + exp(−y·(w·x + b))) + ½‖w‖² with the int
 minimises (1/n)·Σ loss + (λ/2)·‖w‖², so λ = 1/(C·n) gives the same optimum (with row weights,
 n is the weight sum).  Standardisation inside MLlib is switched off: features arrive scaled.
 The default solver is Newton's method over distributed sums of the gradient and Hessian, which
-reaches the same optimum to machine precision in a few passes; MLlib's L-BFGS remains available,
-and the cross-validated elastic net uses MLlib throughout.
+reaches the same optimum to machine precision in a few passes; MLlib's L-BFGS remains available.
+The cross-validated elastic net takes Newton steps too.  Fits that don't converge are errors.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -42,14 +43,23 @@ class LinearModel:
 ROWS_PER_FIT_PARTITION = 200_000
 
 
-def fit_partitions(df: DataFrame, n_rows: int) -> DataFrame:
-    """Fewer, fuller partitions for the fit passes; a large table keeps its parallelism."""
-    want = max(1, -(-n_rows // ROWS_PER_FIT_PARTITION))
-    return df.coalesce(want) if want < df.rdd.getNumPartitions() else df
+@contextmanager
+def fit_input(rows: DataFrame, columns: Sequence[str], label: str) -> Iterator[tuple[DataFrame, int, int]]:
+    """Cached ``columns`` of the rows in fuller partitions, with the numbers of rows and partitions.
+
+    Every step of a fit rereads the rows; counting on the cached rows runs their lineage once.
+    """
+    held = rows.select(*columns).persist()
+    try:
+        n, _ = require_two_classes(held, label)
+        have, want = held.rdd.getNumPartitions(), max(1, -(-n // ROWS_PER_FIT_PARTITION))
+        yield (held.coalesce(want) if want < have else held), n, min(want, have)
+    finally:
+        held.unpersist()
 
 
 # Up to this many partitions, a fit pass brings each partition's sums straight back and adds
-# them on the driver (a bounded number of k×k blocks); beyond it, Spark adds them by key first.
+# them on the driver (a bounded number of k×k blocks); beyond it, tasks add them in groups first.
 DIRECT_SUM_PARTITIONS = 16
 
 
@@ -57,16 +67,21 @@ def sum_partials(partials: DataFrame, n_models: int, length: int, partitions: in
     """Sum of per-partition ``(m, v)`` rows: for each model m, the element-wise sum of its
     ``length``-long vectors ``v``; returned as an (n_models, length) array."""
     import numpy as np
+    import pandas as pd
+
+    def add_up(batches):
+        sums = {}
+        for pdf in batches:
+            for m, v in zip(pdf["m"], pdf["v"]):
+                sums[m] = sums[m] + v if m in sums else v
+        if sums:
+            yield pd.DataFrame({"m": list(sums), "v": list(sums.values())})
 
+    if partitions > DIRECT_SUM_PARTITIONS:
+        partials = partials.repartition(math.isqrt(partitions)).mapInPandas(add_up, "m int, v array<double>")
     out = np.zeros((n_models, length))
-    if partitions <= DIRECT_SUM_PARTITIONS:
-        for r in partials.collect():
-            out[r["m"]] += np.asarray(r["v"], dtype="float64")
-    else:
-        summed = (partials.select("m", F.posexplode("v").alias("i", "x"))
-                  .groupBy("m", "i").agg(F.sum("x").alias("x")).collect())
-        for r in summed:
-            out[r["m"], r["i"]] = r["x"]
+    for r in partials.collect():
+        out[r["m"]] += np.asarray(r["v"], dtype="float64")
     return out
 
 
@@ -113,29 +128,23 @@ def _newton_terms(names: Sequence[str], label: str, weight: str | None):
 
 
 def _newton_fit(rows: DataFrame, names: Sequence[str], C: float, label: str, weight: str | None,
-                max_iter: int, tol: float, n_rows: int) -> tuple[list[float], float]:
+                max_iter: int, tol: float) -> tuple[list[float], float]:
     """Newton's method on C·Σ loss + ½‖w‖²: each step is one distributed pass over the rows that
     sums k + k² + 1 numbers (k = features + 1); the k×k solve happens on the driver."""
     import numpy as np
 
     k = len(names) + 1
-    cols = [*names, label] + ([weight] if weight else [])
-    data = rows.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    data = fit_partitions(data, n_rows)
+    cols = [F.col(c).cast("double").alias(c) for c in [*names, label] + ([weight] if weight else [])]
     fn = _newton_terms(names, label, weight)
     reg = np.eye(k)
     reg[-1, -1] = 0.0
 
-    parts = data.rdd.getNumPartitions()
-
-    def terms(beta):
-        v = sum_partials(data.mapInPandas(lambda it: fn(it, beta), "m int, v array<double>"), 1,
-                         k + k * k + 1, parts)[0]
-        return v[:k], v[k:k + k * k].reshape(k, k), v[-1]
+    with fit_input(rows, cols, label) as (data, _, parts):
+        def terms(beta):
+            v = sum_partials(data.mapInPandas(lambda it: fn(it, beta), "m int, v array<double>"), 1,
+                             k + k * k + 1, parts)[0]
+            return v[:k], v[k:k + k * k].reshape(k, k), v[-1]
 
-    # Every step rereads the rows, so they are cached for the fit, as MLlib does for its input.
-    data.persist()
-    try:
         beta = np.zeros(k)
         g, h, loss = terms(beta)
         obj = C * loss + 0.5 * beta @ reg @ beta
@@ -151,10 +160,8 @@ def _newton_fit(rows: DataFrame, names: Sequence[str], C: float, label: str, wei
                 t *= 0.5
             beta, g, h, obj = cand, g2, h2, obj2
             if np.max(np.abs(t * step)) <= tol * max(1.0, np.max(np.abs(beta))):
-                break
-    finally:
-        data.unpersist()
-    return [float(x) for x in beta[:-1]], float(beta[-1])
+                return [float(x) for x in beta[:-1]], float(beta[-1])
+    raise RuntimeError(f"the logistic fit did not converge in {max_iter} steps")
 
 
 def fit_logistic(rows: DataFrame, names: Sequence[str], C: float = 1.0, label: str = "labeled_target",
@@ -165,10 +172,10 @@ def fit_logistic(rows: DataFrame, names: Sequence[str], C: float = 1.0, label: s
     ``solver='newton'`` reaches the unique optimum in a handful of distributed passes;
     ``solver='lbfgs'`` runs MLlib's ``LogisticRegression`` with λ = 1/(C·n).
     """
-    n, _ = require_two_classes(rows, label)
     if solver == "newton":
-        coef, intercept = _newton_fit(rows, names, C, label, weight, max_iter, tol, n)
+        coef, intercept = _newton_fit(rows, names, C, label, weight, max_iter, tol)
         return LinearModel(tuple(names), tuple(coef), intercept)
+    n, _ = require_two_classes(rows, label)
     total = n if weight is None else rows.agg(F.sum(weight)).first()[0]
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=1.0 / (C * total),
                             elasticNetParam=0.0, standardization=False, fitIntercept=True,
@@ -255,174 +262,135 @@ def _grid_terms(names: Sequence[str], label: str, weight: str, fold: str):
     return run
 
 
-def _cd_step(g, h, beta, l1, l2, sweeps: int = 100, tol: float = 1e-10):
-    """Coordinate descent on the penalised quadratic model of each model at once.
+def l1_quadratic(a, q, l1: float, start):
+    """The b that minimises ½·bᵀAb − qᵀb + l1·Σ|b_j|, with the last entry of b free of the penalty.
 
-    Minimises gᵀd + ½dᵀHd + ½·l2·‖b‖² + l1·‖b‖₁ over b = beta + d, intercept (last) unpenalised;
-    arrays carry a leading model axis.
+    Signs are settled one after another: the minimum for the present signs is exact, the way to it
+    stops where a coefficient reaches zero if that is lower, and a zero coefficient enters while
+    its slope exceeds the penalty.  Each sign pattern occurs once, so this ends at the optimum.
     """
     import numpy as np
 
-    m_count, k = beta.shape
-    b = beta.copy()
-    hd = np.zeros((m_count, k))
-    pen1 = np.tile(l1[:, None], (1, k))
-    pen2 = np.tile(l2[:, None], (1, k))
-    pen1[:, -1] = 0.0
-    pen2[:, -1] = 0.0
-    diag = np.einsum("mjj->mj", h)
-    for _ in range(sweeps):
-        biggest = 0.0
-        for j in range(k):
-            r = g[:, j] + hd[:, j] - diag[:, j] * (b[:, j] - beta[:, j])
-            z = diag[:, j] * beta[:, j] - r
-            new = np.sign(z) * np.maximum(np.abs(z) - pen1[:, j], 0.0) / np.maximum(diag[:, j] + pen2[:, j], 1e-300)
-            change = new - b[:, j]
-            if np.any(change != 0.0):
-                hd += h[:, :, j] * change[:, None]
-                b[:, j] = new
-                biggest = max(biggest, float(np.max(np.abs(change))))
-        if biggest <= tol:
-            break
-    # Sweeps converge slowly on ill-conditioned Hessians.  Where the sweeps settled a sign
-    # pattern, the exact minimiser on that support solves one linear system; it is kept when
-    # it keeps the signs.
-    for m in range(m_count):
-        active = np.flatnonzero((b[m] != 0.0) | (pen1[m] == 0.0))
-        signs = np.sign(b[m, active])
-        lhs = h[m][np.ix_(active, active)] + np.diag(pen2[m, active])
-        rhs = h[m][active] @ beta[m] - g[m, active] - pen1[m, active] * signs
-        try:
-            exact = np.linalg.solve(lhs, rhs)
-        except np.linalg.LinAlgError:
-            continue
-        penalised = pen1[m, active] > 0
-        if np.all(np.sign(exact[penalised]) == signs[penalised]):
-            b[m] = 0.0
-            b[m, active] = exact
-    return b - beta
-
-
-def _fit_grid(data: DataFrame, names: Sequence[str], Cs, l1s, excluded, label: str, weight: str, fold: str,
-              max_iter: int = 50, tol: float = 1e-6, trace: list | None = None):
-    """Proximal Newton for many elastic-net logistic models at once, one distributed pass per
-    step: C·Σ w·loss + ½(1 − ρ)‖β‖² + ρ‖β‖₁ per model (C, ρ, held-out fold)."""
+    k = len(q)
+    pen = np.full(k, float(l1))
+    pen[-1] = 0.0
+    b = start.copy()
+    signs = np.sign(b)
+    settled = False
+    eps = 1e-12 * max(1.0, float(np.max(np.abs(q))))
+    for _ in range(100 * k):
+        slope = a @ b - q
+        active = (signs != 0) | (pen == 0)
+        if np.max(np.abs(slope + pen * signs)[active]) <= eps or settled:
+            excess = np.where(active, 0.0, np.abs(slope) - pen)
+            j = int(np.argmax(excess))
+            if excess[j] <= eps:
+                return b
+            signs[j] = -np.sign(slope[j])
+            active[j] = True
+        at = np.flatnonzero(active)
+        goal = np.zeros(k)
+        goal[at] = np.linalg.solve(a[np.ix_(at, at)], q[at] - pen[at] * signs[at])
+        turns = np.flatnonzero((b * goal < 0) & (pen > 0))
+        points = [goal]
+        for j in turns:
+            point = b + b[j] / (b[j] - goal[j]) * (goal - b)
+            point[j] = 0.0
+            points.append(point)
+        cost = [0.5 * x @ a @ x - q @ x + pen @ np.abs(x) for x in points]
+        best = int(np.argmin(cost))
+        b, signs = points[best], np.sign(points[best])
+        settled = best == 0 and not len(turns)  # exact for its signs
+    raise RuntimeError("the signs of the penalised coefficients did not settle")
+
+
+def optimality_gap(C, l1, g, beta):
+    """Largest violation of the optimality conditions of each model; ``g`` is the gradient of the loss."""
     import numpy as np
 
-    k = len(names) + 1
-    m_count = len(Cs)
-    Cs, l1s, excluded = np.asarray(Cs, float), np.asarray(l1s, float), np.asarray(excluded, int)
-    fn = _grid_terms(names, label, weight, fold)
+    slope = C[:, None] * g
+    smooth = slope[:, :-1] + (1 - l1)[:, None] * beta[:, :-1]
+    at_zero = np.maximum(np.abs(smooth) - l1[:, None], 0.0)
+    gap = np.where(beta[:, :-1] == 0, at_zero, np.abs(smooth + l1[:, None] * np.sign(beta[:, :-1])))
+    return np.maximum(gap.max(axis=1), np.abs(slope[:, -1]))
 
-    parts = data.rdd.getNumPartitions()
+
+def _fit_path(data: DataFrame, names: Sequence[str], Cs: Sequence[float], l1s, excluded, label: str, weight: str,
+              fold: str, n_rows: int, partitions: int, max_iter: int, tol: float):
+    """Elastic-net models (ρ, held-out fold) for each C in turn, from the strongest penalty on.
+
+    The models of one C are fitted together by proximal Newton steps, one distributed pass each,
+    from the solutions for the C before.  Yields coefficients, correct and all held-out rows.
+    """
+    import numpy as np
+
+    k, m_count = len(names) + 1, len(l1s)
+    l1s, excluded = np.asarray(l1s, float), np.asarray(excluded, int)
+    fn = _grid_terms(names, label, weight, fold)
 
     def terms(betas):
         v = sum_partials(data.mapInPandas(lambda it: fn(it, betas, excluded), "m int, v array<double>"),
-                         m_count, k + k * k + 3, parts)
-        g = v[:, :k]
-        h = v[:, k:k + k * k].reshape(m_count, k, k)
-        return g, h, v[:, -3], v[:, -2], v[:, -1]
+                         m_count, k + k * k + 3, partitions)
+        return v[:, :k], v[:, k:k + k * k].reshape(m_count, k, k), v[:, -3], v[:, -2], v[:, -1]
 
-    def objective(b, loss):
+    def objective(C, b, loss):
         w = b[:, :-1]
-        return Cs * loss + 0.5 * (1 - l1s) * np.sum(w * w, axis=1) + l1s * np.sum(np.abs(w), axis=1)
+        return C * loss + 0.5 * (1 - l1s) * np.sum(w * w, axis=1) + l1s * np.sum(np.abs(w), axis=1)
 
+    ridge = np.eye(k)
+    ridge[-1, -1] = 0.0
     beta = np.zeros((m_count, k))
     g, h, loss, correct, held = terms(beta)
-    obj = objective(beta, loss)
-    done = np.zeros(m_count, bool)
-    for _ in range(max_iter):
-        step = np.zeros_like(beta)
-        live = ~done
-        step[live] = _cd_step(Cs[live, None] * g[live], Cs[live, None, None] * h[live], beta[live],
-                              l1s[live], 1 - l1s[live])
-        t = np.ones(m_count)
-        for _ in range(30):
-            cand = beta + t[:, None] * step
-            g2, h2, loss2, correct2, held2 = terms(cand)
-            obj2 = objective(cand, loss2)
-            ok = obj2 <= obj + 1e-12 * np.abs(obj)
-            if ok.all():
+    for C in Cs:
+        for _ in range(max_iter):
+            open_ = optimality_gap(np.full(m_count, C), l1s, g, beta) > tol * max(1.0, C * n_rows)
+            if not open_.any():
                 break
-            t = np.where(ok, t, t * 0.5)
-        moved = np.max(np.abs(t[:, None] * step), axis=1)
-        beta, g, h, obj, correct, held = cand, g2, h2, obj2, correct2, held2
-        done |= moved <= tol * np.maximum(1.0, np.max(np.abs(beta), axis=1))
-        if trace is not None:
-            trace.append((int(done.sum()), float(t.min()), float(np.max(moved)), obj.tolist()))
-        if done.all():
-            break
-    return beta, correct, held
+            step = np.zeros_like(beta)
+            for m in np.flatnonzero(open_):
+                q = C * (h[m] @ beta[m] - g[m])
+                step[m] = l1_quadratic(C * h[m] + (1 - l1s[m]) * ridge, q, l1s[m], beta[m]) - beta[m]
+            obj, t = objective(C, beta, loss), np.ones(m_count)
+            while True:
+                cand = beta + t[:, None] * step
+                found = terms(cand)
+                worse = objective(C, cand, found[2]) > obj + 1e-12 * np.abs(obj)
+                if not worse.any() or t.min() < 1e-9:
+                    break
+                t = np.where(worse, t * 0.5, t)
+            beta, (g, h, loss, correct, held) = cand, found
+        else:
+            raise RuntimeError(f"the elastic-net fit for C = {C:g} did not converge in {max_iter} steps")
+        yield beta, correct, held
 
 
 def fit_elastic_net_cv(rows: DataFrame, names: Sequence[str], l1_ratios=(0.1, 0.5, 0.9),
                        Cs: Sequence[float] = tuple(log_spaced(1e-4, 1e4, 10)), k: int = 4,
                        label: str = "labeled_target", weight: str = "weight", seed: int = 42,
-                       max_iter: int = 30, solver: str = "newton", parallelism: int = 8):
+                       max_iter: int = 100, tol: float = 1e-9):
     """Elastic-net logistic model chosen by k-fold stratified cross-validation on accuracy.
 
     The objective is C·Σ weight·log-loss + ½(1 − ρ)‖w‖² + ρ‖w‖₁ for l1 ratio ρ.  Folds are
-    stratified per site and class.  With ``solver='newton'`` every (C, ρ, fold) model is fitted
-    at once by proximal Newton steps, each one distributed pass summing per-model gradients and
-    Hessians; the best mean held-out accuracy picks (C, ρ), refitted on all rows.
-    ``solver='mllib'`` runs MLlib's ``CrossValidator`` instead, with λ = 1/(C·w) and α = ρ,
-    which scales MLlib's penalty as the objective above only for ρ = 0.
-    Returns the refitted ``LinearModel`` and a DataFrame of the grid's mean accuracies.
+    stratified per site and class.  For each C, the models of all ratios are fitted together, one
+    without each fold and one on all rows; the best mean held-out accuracy picks the latter.
+    Every model meets its optimality conditions to ``tol`` of the size of its sums, or the fit fails.
+    Returns the chosen ``LinearModel`` and a DataFrame of the grid's mean accuracies.
     """
     import numpy as np
 
-    n_rows, _ = require_two_classes(rows, label)
+    Cs = sorted(Cs)
     folded = stratified_folds(rows, k, seed, label)
-    spark = rows.sparkSession
-    if solver == "mllib":
-        return _fit_elastic_net_cv_mllib(folded, names, l1_ratios, Cs, k, label, weight, seed, max_iter, parallelism)
-    data = folded.select(*[F.col(c).cast("double").alias(c) for c in [*names, label, weight]], "fold")
-    data = fit_partitions(data, n_rows)
-    grid = [(c, r) for r in l1_ratios for c in Cs]
-    models_c, models_r, models_f = zip(*[(c, r, f) for c, r in grid for f in range(k)])
-    # Selection needs accuracies, not exact optima: grid fits stop at a relative step of 1e-4 or
-    # after two thirds of the step budget, whichever comes first.
-    data.persist()
-    try:
-        _, correct, held = _fit_grid(data, names, models_c, models_r, models_f, label, weight, "fold",
-                                     max(1, 2 * max_iter // 3), 1e-4)
-        acc = (correct / np.maximum(held, 1)).reshape(len(grid), k).mean(axis=1)
-        best = int(np.argmax(acc))
-        c_best, r_best = grid[best]
-        beta, _, _ = _fit_grid(data, names, [c_best], [r_best], [-1], label, weight, "fold", max_iter, 1e-8)
-    finally:
-        data.unpersist()
-    model = LinearModel(tuple(names), tuple(float(x) for x in beta[0, :-1]), float(beta[0, -1]))
-    scores = spark.createDataFrame([(float(r), float(c), float(a)) for (c, r), a in zip(grid, acc)],
-                                   "l1_ratio double, C double, accuracy double")
-    return model, scores
-
-
-def _fit_elastic_net_cv_mllib(folded, names, l1_ratios, Cs, k, label, weight, seed, max_iter, parallelism):
-    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-
-    data = folded.select(
-        array_to_vector(F.array(*[F.col(n).cast("double") for n in names])).alias("features"),
-        F.col(label).cast("double").alias("label"), F.col(weight).cast("double").alias("weight"), "fold")
-    total = data.agg(F.sum("weight")).first()[0]
-    fold_weight = total * (k - 1) / k
-    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", standardization=False,
-                            fitIntercept=True, maxIter=max_iter, family="binomial")
-    grid = (ParamGridBuilder().addGrid(lr.elasticNetParam, list(l1_ratios))
-            .addGrid(lr.regParam, [1.0 / (c * fold_weight) for c in Cs]).build())
-    evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="accuracy")
-    cv = CrossValidator(estimator=lr, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold", numFolds=k,
-                        parallelism=parallelism, seed=seed)
-    cv_model = cv.fit(data)
-    best = max(range(len(grid)), key=lambda i: cv_model.avgMetrics[i])
-    l1 = grid[best][lr.elasticNetParam]
-    c_best = 1.0 / (grid[best][lr.regParam] * fold_weight)
-    final = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
-                               standardization=False, fitIntercept=True, maxIter=max_iter, family="binomial",
-                               elasticNetParam=l1, regParam=1.0 / (c_best * total)).fit(data)
-    model = LinearModel(tuple(names), tuple(float(x) for x in final.coefficients.toArray()), float(final.intercept))
-    scores = folded.sparkSession.createDataFrame(
-        [(float(p[lr.elasticNetParam]), float(1.0 / (p[lr.regParam] * fold_weight)), float(m))
-         for p, m in zip(grid, cv_model.avgMetrics)], "l1_ratio double, C double, accuracy double")
+    columns = [*[F.col(c).cast("double").alias(c) for c in [*names, label, weight]], "fold"]
+    ratios, folds = zip(*[(r, f) for r in l1_ratios for f in [*range(k), -1]])
+    acc, full = np.zeros((len(l1_ratios), len(Cs))), {}
+    with fit_input(folded, columns, label) as (data, n_rows, partitions):
+        path = _fit_path(data, names, Cs, ratios, folds, label, weight, "fold", n_rows, partitions, max_iter, tol)
+        for c, (beta, correct, held) in enumerate(path):
+            acc[:, c] = (correct / np.maximum(held, 1)).reshape(-1, k + 1)[:, :k].mean(axis=1)
+            full.update({(r, c): beta[r * (k + 1) + k] for r in range(len(l1_ratios))})
+    best = full[divmod(int(np.argmax(acc)), len(Cs))]
+    model = LinearModel(tuple(names), tuple(float(x) for x in best[:-1]), float(best[-1]))
+    scores = rows.sparkSession.createDataFrame(
+        [(float(r), float(C), float(acc[i, j])) for i, r in enumerate(l1_ratios) for j, C in enumerate(Cs)],
+        "l1_ratio double, C double, accuracy double")
     return model, scores

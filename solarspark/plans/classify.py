@@ -68,7 +68,7 @@ def fit_and_report(p: Prepared, model_kind: str = "logistic", C: float = 1.0) ->
         p.model = models.fit_logistic(train, p.names, C=C)
     elif model_kind == "cv":
         weighted = training.balanced_class_weights(train)
-        p.model, _ = models.fit_elastic_net_cv(weighted, p.names, Cs=(1e-2, 1.0, 1e2))
+        p.model, _ = models.fit_elastic_net_cv(weighted, p.names)
     else:
         raise ValueError(f"unknown model {model_kind!r}")
     test = p.rows.where(F.col("split") == "test")

@@ -415,7 +415,7 @@ def compare_predictions(spark: SparkSession, base: str) -> DataFrame:
 def fit_elastic_net_cv(spark: SparkSession, base: str) -> DataFrame:
     """Cross-validated elastic-net model on balanced weights; coefficients of the refit."""
     rows, names = _scaled(spark, base, "fit_elastic_net_cv")
-    model, _ = models.fit_elastic_net_cv(training.balanced_class_weights(rows), names, Cs=(1e-2, 1.0, 1e2))
+    model, _ = models.fit_elastic_net_cv(training.balanced_class_weights(rows), names)
     return models.coefficients_frame(spark, model)
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from solarspark.operators import evaluation, models, training
+from solarspark.plans import jobs
 
 
 def newton(x, y, C=1.0, w=None):
@@ -124,25 +125,39 @@ def test_correlation_matrix_matches_pairwise_pandas(spark):
     assert [r.feature for r in top] == ["a", "d"] and top[0].corr == pytest.approx(1.0)
 
 
+def violation(x, y, b, C, rho):
+    """How far b is from the optimum of C·Σ w·loss + ½(1−ρ)‖β‖² + ρ‖β‖₁ with balanced weights: zero
+    coefficients have |∂| ≤ ρ and the others balance the gradient exactly."""
+    w = np.where(y == 1, len(y) / (2 * y.sum()), len(y) / (2 * (len(y) - y.sum())))
+    xb = np.hstack([x, np.ones((len(x), 1))])
+    g = C * xb.T @ (w * (0.5 + 0.5 * np.tanh(0.5 * (xb @ b)) - y))
+    v, g0 = b[:-1], g[:-1]
+    off = np.where(v == 0, np.maximum(np.abs(g0) - rho, 0), np.abs(g0 + (1 - rho) * v + rho * np.sign(v)))
+    return max(abs(g[-1]), off.max())
+
+
 def test_elastic_net_fit_meets_optimality_conditions(data):
-    """At the optimum of C·Σ w·loss + ½(1−ρ)‖β‖² + ρ‖β‖₁, zero coefficients have |∂| ≤ ρ and the
-    others balance the gradient exactly."""
     df, names, x, y = data
-    rows = training.balanced_class_weights(df).withColumn("fold", F.lit(0))
-    C, rho = 0.5, 0.5
-    beta, _, _ = models._fit_grid(rows, names, [C], [rho], [-1], "labeled_target", "weight", "fold", 60, 1e-12)
-    b = beta[0]
-    n1 = y.sum()
-    w = np.where(y == 1, len(y) / (2 * n1), len(y) / (2 * (len(y) - n1)))
-    xb = np.hstack([x, np.ones((len(x), 1))])
-    p = 1 / (1 + np.exp(-(xb @ b)))
-    g = C * xb.T @ (w * (p - y))
-    assert abs(g[-1]) < 1e-6
-    for j in range(len(names)):
-        if b[j] == 0.0:
-            assert abs(g[j]) <= rho + 1e-6
-        else:
-            assert abs(g[j] + (1 - rho) * b[j] + rho * np.sign(b[j])) < 1e-6
+    m, _ = models.fit_elastic_net_cv(training.balanced_class_weights(df), names, Cs=(0.5,), l1_ratios=(0.5,))
+    assert violation(x, y, np.array(m.coefficients + (m.intercept,)), 0.5, 0.5) < 1e-6
+
+
+def test_whole_penalty_grid_converges_on_the_training_table(spark, sf001):
+    rows, names = jobs._scaled(spark, sf001, "elastic_net_test")
+    m, scores = models.fit_elastic_net_cv(training.balanced_class_weights(rows), names)
+    grid = scores.collect()
+    assert len(grid) == 30
+    best = max(grid, key=lambda r: r.accuracy)  # the first of equals, as in the fit
+    pdf = rows.select(*names, "labeled_target").toPandas()
+    b = np.array(m.coefficients + (m.intercept,))
+    y = pdf["labeled_target"].to_numpy(float)
+    assert violation(pdf[names].to_numpy(float), y, b, best.C, best.l1_ratio) < 1e-7 * max(1, best.C * len(y))
+
+
+def test_unfinished_fit_is_an_error(data):
+    df, names, _, _ = data
+    with pytest.raises(RuntimeError, match="did not converge"):
+        models.fit_logistic(df, names, max_iter=1)
 
 
 def test_fit_sums_added_by_spark_match(data, monkeypatch):
