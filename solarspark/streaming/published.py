@@ -1,0 +1,89 @@
+"""Partitioned Parquet tables whose partitions are replaced all at once.
+
+A write puts new partition folders beside the old ones and then publishes a manifest: one small
+file that names the folder of every partition. Readers follow the newest manifest, so a stop at
+any moment leaves the table either as it was before the write or as it is after it. Folders that
+are no longer named stay for readers that still use them.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Iterable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+
+@dataclass(frozen=True)
+class PublishedTable:
+    """A table under ``path``; ``hash_parts`` is the number of hash parts its partitions rest on."""
+
+    path: str
+    partition_by: tuple[str, ...]
+    hash_parts: int | None = None
+
+    def _name(self, key: tuple) -> str:
+        values = ("__HIVE_DEFAULT_PARTITION__" if v is None else v for v in key)
+        return "/".join(f"{c}={v}" for c, v in zip(self.partition_by, values))
+
+    def _files(self, spark: SparkSession, path: str):
+        p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+    def _manifest(self, spark: SparkSession) -> dict | None:
+        """The newest manifest, or None before the first write; another number of parts is an error."""
+        fs, found = self._files(spark, f"{self.path}/manifests/*.json")
+        newest = max(fs.globStatus(found) or [], key=lambda s: s.getPath().getName(), default=None)
+        if newest is None:
+            return None
+        stream = fs.open(newest.getPath())
+        try:
+            manifest = json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+        if manifest["hash_parts"] != self.hash_parts:
+            raise ValueError(f"{self.path} was made with {manifest['hash_parts']} hash parts, not {self.hash_parts}")
+        return manifest
+
+    def read(self, spark: SparkSession, keys: Iterable[tuple] | None = None) -> DataFrame | None:
+        """All partitions, or those of ``keys`` only; None before the first write."""
+        manifest = self._manifest(spark)
+        if manifest is None:
+            return None
+        schema, folders = T.StructType.fromJson(manifest["schema"]), manifest["partitions"]
+        names = folders if keys is None else [n for n in map(self._name, keys) if n in folders]
+        paths = [f"{self.path}/data/write={folders[n]}/{n}" for n in names]
+        if not paths:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).option("basePath", f"{self.path}/data").parquet(*paths).select(schema.names)
+
+    def write(self, df: DataFrame, sort_by: list[str]) -> str:
+        """Write partitions that no reader sees yet; returns what ``publish`` needs."""
+        write = f"w{uuid.uuid4().hex}"
+        (df.repartition(*self.partition_by).sortWithinPartitions(*sort_by)
+         .write.partitionBy(*self.partition_by).parquet(f"{self.path}/data/write={write}"))
+        return write
+
+    def publish(self, spark: SparkSession, write: str, schema: T.StructType, keys: Iterable[tuple]) -> None:
+        """Let the partitions of ``write`` take the place of all those of ``keys``, empty ones included."""
+        old = self._manifest(spark) or {"version": 0, "partitions": {}}
+        fs, found = self._files(spark, f"{self.path}/data/write={write}" + "/*=*" * len(self.partition_by))
+        depth = len(self.partition_by)
+        new = ["/".join(s.getPath().toString().split("/")[-depth:]) for s in fs.globStatus(found) or []]
+        gone = set(map(self._name, keys))
+        manifest = {"version": old["version"] + 1, "hash_parts": self.hash_parts, "schema": schema.jsonValue(),
+                    "partitions": {n: w for n, w in old["partitions"].items() if n not in gone} | dict.fromkeys(new, write)}
+        _, draft = self._files(spark, f"{self.path}/manifests/{write}.draft")
+        _, final = self._files(spark, f"{self.path}/manifests/{manifest['version']:012d}.json")
+        out = fs.create(draft, False)
+        out.write(json.dumps(manifest).encode())
+        out.close()
+        if fs.exists(final) or not fs.rename(draft, final):
+            raise RuntimeError(f"another writer has changed {self.path}")
+
+    def replace(self, df: DataFrame, keys: Iterable[tuple], sort_by: list[str]) -> None:
+        """Replace the partitions of ``keys`` by the rows of ``df``, which may read them."""
+        self.publish(df.sparkSession, self.write(df, sort_by), df.schema, keys)

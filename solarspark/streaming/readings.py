@@ -9,14 +9,14 @@ merged into stored tables through ``foreachBatch``:
 * **daily PV statistics** per (site, local day) and the **day labels** derived from them; a
   batch recomputes only the touched days, then the labels of the touched sites' hash parts.
 
-Every step replaces whole partitions with values recomputed from stored state, so applying a
-batch twice leaves the same tables: after a stop, the stream resumes from its checkpoint and
-re-running an interrupted batch is harmless.
+Every step replaces whole partitions with values recomputed from stored state, all at once, so
+applying a batch twice or after half of it leaves the same tables: after a stop at any point, the
+stream resumes from its checkpoint and runs the interrupted batch again.
 """
 
 from __future__ import annotations
 
-import uuid
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,6 +27,7 @@ from solarspark.functions.labels import threshold_label
 from solarspark.operators import labels as lb
 from solarspark.operators.readings import current_readings, resample_readings
 from solarspark.schemas import READINGS_SCHEMA
+from solarspark.streaming.published import PublishedTable
 
 READING_COLUMNS = [f.name for f in READINGS_SCHEMA.fields]
 
@@ -42,49 +43,6 @@ def stream_source(spark: SparkSession, path: str, max_files_per_trigger: int | N
     return reader.parquet(path)
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None before its first write; a table that can't be read is an error."""
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    exists = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-    return spark.read.parquet(path) if exists else None
-
-
-def _remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this job wrote in the same batch."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-
-
-def _replace_partitions(df: DataFrame, path: str, partition_by: list[str], sort_by: list[str],
-                        reads_target: bool = True) -> None:
-    """Swap the partitions of ``df`` into the table at ``path`` with dynamic overwrite.
-
-    When the table's old partitions feed ``df``, ``df`` is staged next to the table first, so
-    nothing reads a partition while it is being replaced.
-    """
-    spark = df.sparkSession
-    stage = None
-    if reads_target:
-        stage = f"{path}/_staging/{uuid.uuid4().hex}"
-        df.write.mode("overwrite").parquet(stage)
-        df = spark.read.parquet(stage)
-    (df.repartition(*partition_by).sortWithinPartitions(*sort_by)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
-    if stage:
-        _remove_own(spark, stage)
-
-
-def _markers(spark: SparkSession, col: str, values: list, dtype: str) -> DataFrame:
-    """One row per value of a partition column, every other column NULL."""
-    return spark.createDataFrame([(v,) for v in values], f"{col} {dtype}").withColumn(
-        "site_id", F.lit(None).cast("long"))
-
-
-def _in_list(col: str, values: list) -> F.Column:
-    return F.col(col).isin(values) if values else F.lit(False)
-
-
 @dataclass
 class ReadingsStore:
     """The stored tables of a readings stream, all under ``root``."""
@@ -94,20 +52,20 @@ class ReadingsStore:
     buckets: int = 16
 
     @property
-    def current_path(self) -> str:
-        return f"{self.root}/current"
+    def current_table(self) -> PublishedTable:
+        return PublishedTable(f"{self.root}/current", ("day", "part"), self.parts)
 
     @property
-    def resampled_path(self) -> str:
-        return f"{self.root}/resampled"
+    def resampled_table(self) -> PublishedTable:
+        return PublishedTable(f"{self.root}/resampled", ("day", "part"), self.parts)
 
     @property
-    def daily_path(self) -> str:
-        return f"{self.root}/daily_pv"
+    def daily_table(self) -> PublishedTable:
+        return PublishedTable(f"{self.root}/daily_pv", ("date",))
 
     @property
-    def labels_path(self) -> str:
-        return f"{self.root}/labels"
+    def labels_table(self) -> PublishedTable:
+        return PublishedTable(f"{self.root}/labels", ("bucket",), self.buckets)
 
     def _part(self, site="site_id", ts="time") -> F.Column:
         return F.pmod(F.xxhash64(F.col(site), F.hour(F.col(ts))), F.lit(self.parts)).cast("int")
@@ -124,19 +82,18 @@ class ReadingsStore:
         touched = [tuple(r) for r in rows.select("day", "part").distinct().collect()]
         if not touched:
             return []
-        days = sorted({d for d, _ in touched})
-        old = _read(spark, self.current_path)
+        old = self.current_table.read(spark, touched)
         if old is not None:
-            keep = old.where(_in_list("day", days)).join(
-                spark.createDataFrame(touched, "day date, part int"), ["day", "part"], "left_semi")
-            rows = rows.unionByName(keep.select(*rows.columns))
+            rows = rows.unionByName(old.select(*rows.columns))
         merged = current_readings(rows.drop("day", "part")).withColumns(
             {"day": F.col("time").cast("date"), "part": self._part()})
-        _replace_partitions(merged, self.current_path, ["day", "part"], ["site_id", "time"], old is not None)
+        self.current_table.replace(merged, touched, ["site_id", "time"])
         return touched
 
     def current(self) -> DataFrame:
-        return self.spark().read.parquet(self.current_path).select(*READING_COLUMNS)
+        """Current readings; no rows before the first batch."""
+        stored = self.current_table.read(self.spark())
+        return self.spark().createDataFrame([], READINGS_SCHEMA) if stored is None else stored.select(*READING_COLUMNS)
 
     def spark(self) -> SparkSession:
         return SparkSession.getActiveSession()
@@ -147,17 +104,15 @@ class ReadingsStore:
         """Recompute the buckets of touched (day, part) pairs from stored current readings."""
         if not touched:
             return
-        spark = self.spark()
-        days = sorted({d for d, _ in touched})
-        cur = spark.read.parquet(self.current_path).where(_in_list("day", days)).join(
-            spark.createDataFrame(touched, "day date, part int"), ["day", "part"], "left_semi")
+        cur = self.current_table.read(self.spark(), touched)
         buckets = resample_readings(cur.select(*READING_COLUMNS)).withColumns(
             {"day": F.col("time").cast("date"), "part": self._part()})
-        _replace_partitions(buckets, self.resampled_path, ["day", "part"], ["site_id", "time"], False)
+        self.resampled_table.replace(buckets, touched, ["site_id", "time"])
 
     def resampled(self) -> DataFrame:
-        return (self.spark().read.parquet(self.resampled_path)
-                .select("site_id", "time", "pv_1", "pv_2", "pv_3_nc", "load_kw", "n_rows"))
+        stored = self.resampled_table.read(self.spark())
+        return (resample_readings(self.current()) if stored is None else stored).select(
+            "site_id", "time", "pv_1", "pv_2", "pv_3_nc", "load_kw", "n_rows")
 
     # Daily statistics and labels ---------------------------------------------------------------
 
@@ -173,37 +128,29 @@ class ReadingsStore:
         local_days = sorted({r[0] for r in keys.select("date").distinct().collect()})
         if not local_days:
             return
-        import datetime as dt
         utc_days = sorted({d + dt.timedelta(days=k) for d in local_days for k in (-1, 0, 1)})
-        cur = (spark.read.parquet(self.current_path).where(_in_list("day", utc_days))
+        cur = (self.current_table.read(spark, [(d, p) for d in utc_days for p in range(self.parts)])
                .select(*READING_COLUMNS).withColumn("date", tf.wall_clock("dates").cast("date"))
                .join(keys, ["site_id", "date"], "left_semi").drop("date"))
-        fresh = lb.daily_pv(cur)
-        old = _read(spark, self.daily_path)
-        touched_dates = sorted({d for d in local_days})
+        fresh, dates = lb.daily_pv(cur), [(d,) for d in local_days]
+        old = self.daily_table.read(spark, dates)
         if old is not None:
-            kept = (old.where(_in_list("date", touched_dates) & F.col("site_id").isNotNull())
-                    .join(keys, ["site_id", "date"], "left_anti"))
-            fresh = fresh.unionByName(kept.select(*fresh.columns))
-        # One marker row (site_id NULL) per touched day keeps its partition in the rewrite even
-        # when a revision leaves the day with no statistics; readers skip the markers.
-        fresh = fresh.unionByName(_markers(spark, "date", touched_dates, "date"), allowMissingColumns=True)
-        _replace_partitions(fresh, self.daily_path, ["date"], ["site_id"], old is not None)
-
-        buckets = sorted({r[0] for r in keys.select(self._bucket().alias("b")).distinct().collect()})
-        daily = (spark.read.parquet(self.daily_path).where(F.col("site_id").isNotNull())
-                 .withColumn("bucket", self._bucket()).where(_in_list("bucket", buckets)))
+            fresh = fresh.unionByName(old.join(keys, ["site_id", "date"], "left_anti").select(*fresh.columns))
+        self.daily_table.replace(fresh, dates, ["site_id"])
+
+        buckets = [tuple(r) for r in keys.select(self._bucket()).distinct().collect()]
+        daily = self.daily_table.read(spark).withColumn("bucket", self._bucket()).where(F.col("bucket").isin([b for b, in buckets]))
         site = Window.partitionBy("site_id")
         labels = (daily.withColumn("threshold", F.max("pv_all").over(site) * F.lit(lb.PEAK_FRACTION))
                   .where(F.col("n_midday") > 0)
                   .select("site_id", "date", "mean_mid_day",
                           threshold_label("mean_mid_day", "threshold").alias("pv_labeled"), "bucket"))
-        labels = labels.unionByName(_markers(spark, "bucket", buckets, "int"), allowMissingColumns=True)
-        _replace_partitions(labels, self.labels_path, ["bucket"], ["site_id", "date"], False)
+        self.labels_table.replace(labels, buckets, ["site_id", "date"])
 
     def labels(self) -> DataFrame:
-        return (self.spark().read.parquet(self.labels_path).where(F.col("site_id").isNotNull())
-                .select("site_id", "date", "mean_mid_day", "pv_labeled"))
+        stored = self.labels_table.read(self.spark())
+        return (lb.label_by_peak_fraction(self.current()) if stored is None else stored).select(
+            "site_id", "date", "mean_mid_day", "pv_labeled")
 
 
 # Files per micro-batch: a first run over a large landing folder becomes many bounded batches

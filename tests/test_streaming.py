@@ -1,5 +1,6 @@
 """Streaming upserts survive restarts and repeated batches and end at the batch results."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from solarspark.operators import labels, readings as rd
 from solarspark.sources import tables
 from solarspark.streaming import readings as st
+from solarspark.streaming.published import PublishedTable
 from support import spark_rows
 
 
@@ -85,3 +87,33 @@ def test_revision_that_empties_a_day_removes_its_label(spark):
     store.refresh_labels(batch2)
     got = [(r.date.isoformat(), r.pv_labeled) for r in store.labels().collect()]
     assert got == [("2022-06-01", "1")]
+
+
+def test_stop_between_write_and_publish_loses_nothing(spark, monkeypatch):
+    """The batch that was stopped runs again and ends at the same rows."""
+    from builders import reading, readings_df
+    store = st.ReadingsStore(tempfile.mkdtemp(prefix="store6-"), parts=2)
+    rows = [reading(f"2022-06-01 {h:02d}:00:00", 10, float(h), 2.0) for h in range(20)]
+    store.merge_readings(readings_df(spark, rows))
+    late = readings_df(spark, [r[:3] + (9.5,) + r[4:7] + (r[7] + dt.timedelta(days=1),) for r in rows[:3]])
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(PublishedTable, "publish", stop)
+        with pytest.raises(KeyboardInterrupt):
+            store.merge_readings(late)
+    assert spark_rows(store.current()) == spark_rows(rd.current_readings(readings_df(spark, rows)))
+    store.merge_readings(late)
+    assert spark_rows(store.current()) == spark_rows(rd.current_readings(readings_df(spark, rows).union(late)))
+
+
+def test_another_number_of_parts_is_refused(spark):
+    from builders import reading, readings_df
+    root = tempfile.mkdtemp(prefix="store7-")
+    batch = readings_df(spark, [reading("2022-06-01 12:00:00", 10, 2.0, 2.0)])
+    st.ReadingsStore(root, parts=4).merge_readings(batch)
+    with pytest.raises(ValueError, match="4 hash parts"):
+        st.ReadingsStore(root, parts=7).merge_readings(batch)
+    assert st.ReadingsStore(root, parts=4).current().count() == 1
