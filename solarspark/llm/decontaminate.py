@@ -30,6 +30,10 @@ SAMPLED = 2
 WALKS = 12
 #: Share of embedded positions that still agree at the largest edit distance, on the low side.
 AGREE = 0.25
+#: Stands for words before or after a text; no hash is as small.
+OUTSIDE = np.uint64(1)
+#: So many windows are embedded at once.
+EMBEDDED = 4096
 #: Items are broadcast in parts of so many, and the documents are read once for each part.
 ITEMS = 50_000
 
@@ -46,37 +50,43 @@ class Index:
     runs: np.ndarray
     run_item: np.ndarray
     run_at: np.ndarray
-    positions: np.ndarray
+    shares: np.ndarray
     keys: np.ndarray
     key_item: np.ndarray
 
 
-def embed(words: np.ndarray, start: np.ndarray, size: np.ndarray, steps: int, seed: int) -> np.ndarray:
-    """Random-walk embedding of windows of ``words``: one row of ``steps`` words for each.
+def embed(words: np.ndarray, start: np.ndarray, size: np.ndarray, first: np.ndarray, last: np.ndarray, seed: int) -> np.ndarray:
+    """Random-walk embedding of windows of ``words``: a column for each, with two steps per word of the longest.
 
-    Past its end a window gives 0.
+    Where a window reaches out of its text (``first`` to ``last``) it holds ``OUTSIDE``. Past its end it gives 0.
     """
-    at, out = np.zeros(len(start), np.int64), np.zeros((len(start), steps), np.uint64)
+    steps = 2 * int(size.max())
+    at, out = start.copy(), np.zeros((steps, len(start)), np.uint64)
     for step in range(steps):
-        inside = at < size
-        word = np.where(inside, words[np.minimum(start + at, len(words) - 1)], np.uint64(0))
-        out[:, step] = word
-        at += inside & ((mix(word + np.uint64((seed * 4096 + step) * 2 + 1)) >> np.uint64(63)) == 1)
+        word = np.where((at >= first) & (at < last), words[np.clip(at, 0, len(words) - 1)], OUTSIDE)
+        word[at >= start + size] = 0
+        out[step] = word
+        at += (mix(word + np.uint64(((seed << 32) + step) * 2 + 1)) >> np.uint64(63)).astype(np.int64)
     return out
 
 
-def _keys(words: np.ndarray, start: np.ndarray, size: np.ndarray, positions: np.ndarray) -> np.ndarray:
+def _keys(words: np.ndarray, start: np.ndarray, size: np.ndarray, first: np.ndarray, last: np.ndarray, shares: np.ndarray) -> np.ndarray:
     """A key for each window and repetition, from the words at that repetition's positions.
 
-    Each of ``WALKS`` walks serves an equal share of the repetitions: after an edit two sequences
-    fall in step again soon in some walks and late in others.
+    Positions are ``shares`` of the whole walk of each window, so edits weigh the same wherever they gather. A
+    key with a position past the window's end tells nothing and is 0. Each of ``WALKS`` walks serves an equal
+    share of the repetitions: after an edit two sequences fall in step again soon in some walks and late in others.
     """
-    factors = mix(np.arange(1, positions.shape[1] + 1, dtype=np.uint64)) | np.uint64(1)
-    steps, keys = int(positions.max()) + 1, np.empty((len(start), len(positions)), np.uint64)
-    for walk in range(WALKS):
-        embedded = embed(words, start, size, steps, walk)
-        for r in range(walk, len(positions), WALKS):
-            keys[:, r] = mix((embedded[:, positions[r]] * factors).sum(1) + np.uint64(r))
+    factors = mix(np.arange(1, shares.shape[1] + 1, dtype=np.uint64)) | np.uint64(1)
+    keys, by_size = np.empty((len(start), len(shares)), np.uint64), np.argsort(size, kind="stable")
+    for i in range(0, len(start), EMBEDDED):
+        some = by_size[i : i + EMBEDDED]
+        positions = (shares * (2 * size[some])[:, None, None]).astype(np.int64)
+        for walk in range(WALKS):
+            embedded = embed(words, start[some], size[some], first[some], last[some], walk)
+            for r in range(walk, len(shares), WALKS):
+                picked = embedded[positions[:, r], np.arange(len(some))[:, None]]
+                keys[some, r] = np.where(picked.all(1), mix((picked * factors).sum(1) + (size[some] * len(shares) + r).astype(np.uint64)), np.uint64(0))
     return keys
 
 
@@ -104,13 +114,15 @@ def build_index(items: list[tuple[int, str]], similarity: float, recall: float,
     inside = at + run <= size[whose]
     order = np.argsort(runs[inside], kind="stable")
     times = math.ceil(math.log(1 - recall) / math.log(1 - AGREE**SAMPLED))
-    # Half of the steps move on, so twice the shortest item's words are steps that all windows have.
-    rng, steps = np.random.default_rng(11), 2 * int(size.min())
-    positions = np.stack([rng.choice(steps, SAMPLED, replace=False) for _ in range(times)])
-    keys = _keys(words, start, size, positions).ravel()
+    rng = np.random.default_rng(11)
+    one = rng.random((times, 1))
+    shares = np.concatenate([one, (one + rng.uniform(1 / 16, 15 / 16, (times, SAMPLED - 1))) % 1], 1)
+    keys = _keys(words, start, size, start, start + size, shares).ravel()
+    key_item, told = np.repeat(np.arange(len(item)), times), keys != 0
+    keys, key_item = keys[told], key_item[told]
     key_order = np.argsort(keys, kind="stable")
     return Index(item, words, np.append(start, len(words)), edits, run, runs[inside][order], whose[inside][order], at[inside][order],
-                 positions, keys[key_order], np.repeat(np.arange(len(item)), times)[key_order])
+                 shares, keys[key_order], key_item[key_order])
 
 
 def _matches(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -166,25 +178,23 @@ def _find(index: Index):
                 at, near = maybe[left], index.run_item[right]
                 # The window stands where the shared run has its place in the item; edits before
                 # the run shift it, which the embedding bears and the last step allows for.
-                first = np.searchsorted(doc, doc[at])
-                start = np.maximum(at - index.run_at[right], first)
-                size = np.diff(index.start)[near]
-                windows = np.unique(np.stack([start, size], 1), axis=0)
+                # A passage may lack its first or last words where the document starts or ends.
+                windows = np.unique(np.stack([doc[at], at - index.run_at[right], np.diff(index.start)[near]], 1), axis=0)
                 if not len(windows):
                     continue
-                last = np.searchsorted(doc, doc[windows[:, 0]], "right")
-                keys = _keys(words, windows[:, 0], np.minimum(windows[:, 1], last - windows[:, 0]), index.positions)
+                of, start, size = windows.T
+                first, last = np.searchsorted(doc, of), np.searchsorted(doc, of, "right")
+                keys = _keys(words, start, size, first, last, index.shares)
                 left, right = _matches(index.keys, keys.ravel())
                 pairs = np.unique(np.stack([left // keys.shape[1], index.key_item[right]], 1), axis=0)
                 found: dict[tuple[int, int], tuple[int, int, int]] = {}
                 for window, item in pairs.tolist():
                     item_words, most = index.words[index.start[item] : index.start[item + 1]], int(index.edits[item])
-                    place = int(windows[window, 0])
-                    begin = int(np.searchsorted(doc, doc[place]))
+                    place, begin = int(start[window]), int(first[window])
                     low = max(begin, place - most)
                     near = nearest_passage(item_words, words[low : min(last[window], place + len(item_words) + 2 * most)], most)
                     if near:
-                        key, (edits, at_word, n) = (int(doc[place]), item), near
+                        key, (edits, at_word, n) = (int(of[window]), item), near
                         found[key] = min(found.get(key, (most + 1, 0, 0)), (edits, low - begin + at_word, n))
                 rows += [(ids[a + d], int(index.item[i]), e, s, n) for (d, i), (e, s, n) in found.items()]
             if rows:
