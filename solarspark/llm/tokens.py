@@ -36,7 +36,7 @@ class Encoder:
         if not self.space_leads:
             return text.replace("\n", " ").split(" ")
         # Runs of white space and rarer kinds of it are tokens of their own, which depend on what follows.
-        if len(text.split()) != text.count(" ") + text.count("\n") + 1:
+        if " ".join(text.split()) != text.replace("\n", " "):
             return None
         pieces = text.replace("\n", " \n").split(" ")
         pieces[0] = " " + pieces[0]  # marks a word without a space before it
