@@ -8,22 +8,21 @@ from pyspark.sql import functions as F
 from solarspark.llm.setjoin import Rule, similar_sets
 from solarspark.llm.shared import stored
 
-#: Shorter lines ("Yes.", a list mark, a speaker's name) repeat by chance and are left alone.
-MIN_WORDS = 5
 #: Lines have small sets, so the frequent shingles stay few down to this share of all lines.
 FREQUENT = 0.00002
 
 
-def repeated_lines(docs: DataFrame, k: int = 5, at_least: int = 80, over: int = 100, min_words: int = MIN_WORDS,
-                   doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def repeated_lines(docs: DataFrame, k: int = 5, at_least: int = 80, over: int = 100, doc_id: str = "doc_id",
+                   text: str = "text") -> DataFrame:
     """Lines to remove: all but the first of every group of similar lines, wherever they stand.
 
-    A line's set holds its distinct runs of ``k`` words, A-Z lower-cased. Lines link when
+    A line's set holds its distinct runs of ``k`` words, A-Z lower-cased; a shorter line counts as
+    one run, so it only links with lines of the same words. Lines without words stay. Lines link when
     over * intersection >= at_least * union, and groups join all that links connect. First is the
     smallest (document id, line number). Returns doc, text_hash, lines (numbers from 0): one row
     per document that loses lines; rows equal in id and text are one document.
     """
-    units, groups = similar_sets(docs, Rule(k, at_least, over, True, min_words, FREQUENT), doc_id, text)
+    units, groups = similar_sets(docs, Rule(k, at_least, over, True, FREQUENT), doc_id, text)
     place = F.struct("doc", "line", "text_hash")
     sets = units.groupBy("set").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     sets = sets.join(groups, "set", "left").where("root IS NOT NULL OR first <> last")
@@ -34,15 +33,15 @@ def repeated_lines(docs: DataFrame, k: int = 5, at_least: int = 80, over: int =
             .groupBy("doc", "text_hash").agg(F.collect_set("line").alias("lines")))
 
 
-def drop_repeated_lines(docs: DataFrame, k: int = 5, at_least: int = 80, over: int = 100, min_words: int = MIN_WORDS,
-                        doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, k: int = 5, at_least: int = 80, over: int = 100, doc_id: str = "doc_id",
+                        text: str = "text") -> DataFrame:
     """``docs`` with later repeats of lines removed from ``text``, and n_removed, their number.
 
     Lines end at \\n. Documents that repeat nothing keep their text as it is, and so do null and
     empty texts and rows without an id. A document that repeats others in full is left with an
-    empty text or its short lines.
+    empty text or its blank lines.
     """
-    gone = repeated_lines(docs, k, at_least, over, min_words, doc_id, text).select(
+    gone = repeated_lines(docs, k, at_least, over, doc_id, text).select(
         F.col("doc").alias("_doc"), F.col("text_hash").alias("_hash"), F.col("lines").alias("_gone"))
     both = docs.join(gone, (docs[doc_id].cast("long") == gone["_doc"]) & (F.xxhash64(docs[text]) == gone["_hash"]), "left")
     lines = F.split(F.col(text), "\n", -1)

@@ -48,8 +48,6 @@ class Rule:
     at_least: int = 80
     over: int = 100
     by_line: bool = False
-    #: Units with fewer words take no part.
-    min_words: int = 1
     #: Share of all units from which a shingle counts as frequent. At most (mean set size / share)
     #: shingles can reach it, which bounds the table that is broadcast.
     frequent: float = 0.0002
@@ -87,9 +85,6 @@ def unit_sets(column: pa.Array, rule: Rule, frequent: tuple[np.ndarray, np.ndarr
             starts, row, line = cuts, np.arange(b - a), np.zeros(b - a, np.int64)
         w0, w1 = word_spans(data, cuts)
         unit = np.searchsorted(starts, w0, "right") - 1
-        if rule.min_words > 1:
-            enough = np.bincount(unit, minlength=len(starts))[unit] >= rule.min_words
-            w0, w1, unit = w0[enough], w1[enough], unit[enough]
         hashes, unit = shingles(hash_spans(data, w0, w1), unit, len(starts), rule.k)
         tokens = hashes >> np.uint64(11)
         if seen is not None:
