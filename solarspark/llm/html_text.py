@@ -15,10 +15,15 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br".split())
 #: Elements whose content is never part of an article.
 FURNITURE = frozenset("nav footer aside form script style noscript template head title button select textarea svg iframe object dialog menu".split())
-#: The same by words of a class, id or role.
-FURNITURE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|newsletter|subscribe|sidebar|menu|nav|navbar|"
-    r"navigation|breadcrumbs?|comments?|replies|disqus|share|sharing|social|related|popup|modal|footer|masthead)(?:$|[\s_-])", re.I)
+#: The same by the names in a class, id or role. A name counts if all its parts are such words or say where or in what
+#: they stand: "site-footer" and "cookie-banner" do, "no-sidebar" and "has-banner" tell of the page and don't.
+FURNITURE_WORD = (r"(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|newsletter|subscribe|sidebar|menu|nav|navbar|"
+                  r"navigation|breadcrumbs?|comments?|replies|disqus|share|sharing|social|related|popup|modal|footer|masthead)")
+PLACE_WORD = (r"(?:site|page|post|article|blog|main|global|primary|secondary|top|bottom|left|right|sticky|mobile|desktop|area|section|container|wrapper|wrap|"
+              r"box|block|bar|list|item|items|links?|icons?|buttons?|posts|articles|stories|thread|form|widgets?|slot|unit|inner|outer|\d+)")
+FURNITURE_NAME = re.compile(rf"(?<!\S)(?:{PLACE_WORD}[_-]+)*{FURNITURE_WORD}(?:[_-]+(?:{FURNITURE_WORD}|{PLACE_WORD}))*(?!\S)", re.I)
+#: Names on these speak of the whole page or article.
+WHOLE = frozenset("html body main article".split())
 REGION = frozenset("article main".split())
 #: An open element of these ends where the next one starts.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
@@ -55,7 +60,7 @@ class Blocks(HTMLParser):
         self.count += 1
         inside = any(t[0] in REGION for t in self.open)
         skip = skip or tag in FURNITURE or (tag == "header" and not inside) or any(
-            v and (k == "hidden" or k in ("class", "id", "role") and FURNITURE_WORDS.search(v)) or k == "hidden" for k, v in attrs)
+            k == "hidden" or v and k in ("class", "id", "role") and tag not in WHOLE and FURNITURE_NAME.search(v) for k, v in attrs)
         if not inside and tag not in INLINE and tag not in SELF_CLOSING and not re.fullmatch(r"h[1-6]|blockquote|pre|ul|ol|dl|table|tbody|header", tag):
             region = self.count
         self.open.append((tag, self.count, region, skip))
