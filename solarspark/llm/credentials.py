@@ -19,8 +19,9 @@ from solarspark.llm.shared import stored
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-#: Long strings of mixed letters and digits that no label marks; kept only if one owner has them.
-LOOSE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[a-z0-9+/_=-]*[A-Z])(?=[A-Z0-9+/_=-]*[a-z])[A-Za-z+/_=-]{0,24}[0-9][A-Za-z0-9+/_=-]{19,}")
+#: Long strings that no label marks; kept only if they hold all of ``MIXED`` and one owner has them.
+LOOSE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+MIXED = [re.compile(x) for x in ("[0-9]", "[A-Z]", "[a-z]")]
 KINDS = ("assign", "access", "hex", "owned")
 
 
@@ -30,7 +31,8 @@ def candidates(text: str) -> list[tuple[int, int, int, str]]:
     found += [(m.start(), 1, m.end(), m[0]) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [(m.start(), 2, m.end(), m[0]) for m in HEX.finditer(text)]
     taken = [(a, b) for a, _, b, _ in found]
-    found += [(m.start(), 3, m.end(), m[0]) for m in LOOSE.finditer(text) if not any(a < m.end() and m.start() < b for a, b in taken)]
+    found += [(m.start(), 3, m.end(), m[0]) for m in LOOSE.finditer(text)
+              if all(x.search(m[0]) for x in MIXED) and not any(a < m.end() and m.start() < b for a, b in taken)]
     return sorted(found)
 
 
