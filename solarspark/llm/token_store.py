@@ -21,10 +21,10 @@ from solarspark.llm.tokens import encoder
 
 #: Ids in a block, up to one document more.
 BLOCK = 1 << 20
-ROUNDS = 3
+#: Rules made at once, for the most frequent pairs of the moment.
 RULES = 4096
-#: A pair must occur this often in a block to earn a rule.
-FREQUENT = 24
+#: A rule takes the room of four symbols, and each pair it replaces saves one.
+FREQUENT = 5
 
 BLOCKS = ("shard int, block int, n_ids long, n_terminals int, docs binary, ends binary, rules binary, sizes binary, "
           "low binary, high binary")
@@ -34,10 +34,10 @@ def compress(ids: np.ndarray, n_terminals: int) -> tuple[np.ndarray, np.ndarray]
     """Symbols and rules (pairs of symbols) of ``ids``; rule i makes symbol n_terminals + i.
 
     Each round replaces the most frequent pairs of the moment together, from the left where
-    they overlap.
+    they overlap, until no pair is frequent enough to save room.
     """
     symbols, rules, top = ids.astype(np.uint32), np.zeros((0, 2), np.uint32), n_terminals
-    for _ in range(ROUNDS):
+    while True:
         pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
         ordered = np.sort(pairs)
         edge = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1], [True]])) if len(pairs) else np.zeros(1, int)
