@@ -10,9 +10,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from solarspark.llm import (credentials, decontaminate, html_text, line_dedup, nearest, ngram_join, packing, quality, sharding,
-                            token_store)
-from solarspark.llm.shared import new_path
+from solarspark.llm import (chat_format, credentials, decontaminate, html_text, line_dedup, nearest, ngram_join, packing, quality,
+                            sharding, token_alignment, token_store, vector_clusters)
+from solarspark.llm.shared import new_path, stored
 from solarspark.sources.tables import load
 
 #: Documents scored below this are poor.
@@ -83,3 +83,30 @@ def deduplicated_lines(spark: SparkSession, tables: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:
     """The main text of every page."""
     return html_text.extract_text(load(spark, tables, "pages")).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def aligned_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of two vocabularies align in every document, and how common their links are."""
+    aligned = token_alignment.align(load(spark, tables, "documents"), vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    counts = ["doc_id", "n_a", "n_b", "n_groups", "n_links"]
+    # Row numbers are stored with the rows, so that both readers below see the same ones.
+    rows = stored(aligned.select(F.monotonically_increasing_id().alias("row"), *counts, digest, "pairs", "times"), "aligned")
+    scores = token_alignment.link_scores(rows, "row")
+    zero = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_best", "count_sum")]
+    return rows.drop("pairs", "times").join(scores, "row", "left").select(*counts, *zero, "groups_sha256")
+
+
+def clustered_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The cluster of every vector, for 16 centroids and 3 rounds."""
+    found = vector_clusters.cluster(load(spark, tables, "embeddings"))
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Formats conversations, reads them back, and sums up what was read."""
+    read = chat_format.read_conversations(chat_format.format_conversations(turns))
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+                       F.length("loss_text").cast("long").alias("loss_chars"), F.sha2("loss_text", 256).alias("loss_sha256"),
+                       F.col("n_chars").alias("formatted_chars"))
