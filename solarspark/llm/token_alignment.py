@@ -9,6 +9,7 @@ tasks align and a tree of small groups puts together.
 
 from __future__ import annotations
 
+import json
 import os
 import pickle
 import re
@@ -30,93 +31,115 @@ from solarspark.operators.dimensions import bounded_broadcast
 RANGE_BYTES = 1 << 16
 #: Neighbouring fragments that one task composes at a time.
 FAN = 16
-#: Words that a worker remembers, and the longest of them in characters.
-REMEMBERED, REMEMBERED_CHARS = 200_000, 100
+#: Runs of this many characters with or without white space are encoded by the library that takes longer for short ones.
+LONG_RUN = 500
 #: Bits of a token id inside the number of an id pair.
 ID_BITS = 20
 
 #: No token of either tokenizer spans a single space between two visible characters from left to right.
 GAP = re.compile(r"(?<=\S) (?=\S)")
+#: Spaces that may share a token with white space before them.
+SPACES = re.compile(r"^ | $|  |\s \s")
+RUN = re.compile(r"\s+|\S+")
 
 COLUMNS = "n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<long>"
 
-Token = tuple[int, int, int]  # id, first byte, byte after the last
+NONE = np.zeros((0, 2), np.int64)  # tokens: id and the byte after the last
+SEPARATORS = ",|;"
 
 
-def links_of(a: list[Token], b: list[Token]) -> list[int]:
-    """The numbers of all id pairs whose tokens overlap, one for each pair of occurrences."""
-    out, j = [], 0
-    for i, start, end in a:
-        while j < len(b) and b[j][2] <= start:
-            j += 1
-        k = j
-        while k < len(b) and b[k][1] < end:
-            out.append(i << ID_BITS | b[k][0])
-            k += 1
-    return out
+def match(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Align tokens that start and end together: last token of ``a`` in each group, signs of the groups' text, links.
+
+    A sign is an id times 3 plus the separator after it. A link is the row of its token in ``a`` and
+    the number of its id pair.
+    """
+    reach = np.searchsorted(b[:, 1], a[:, 1])  # the token of b that holds the last byte of each one of a
+    closes = b[reach, 1] == a[:, 1]
+    last_a, last_b = np.flatnonzero(closes), reach[closes]
+    # In the text, the tokens of a group follow those of both sides in all groups before it.
+    n_a, n_b = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)
+    signs = np.empty(len(a) + len(b), np.int64)
+    # After an id comes a comma, but after the last one of a group a bar (a) or a semicolon (b).
+    signs[np.arange(len(a)) + np.repeat(last_b + 1 - n_b, n_a)] = 3 * a[:, 0] + closes
+    ends = np.zeros(len(b), np.int64)
+    ends[last_b] = 2
+    signs[np.arange(len(b)) + np.repeat(last_a + 1, n_b)] = 3 * b[:, 0] + ends
+    first = np.concatenate([[0], (reach + closes)[:-1]])
+    n = reach + 1 - first
+    of = np.repeat(np.arange(len(a)), n)
+    other = np.repeat(first - (np.cumsum(n) - n), n) + np.arange(len(of))
+    return last_a, signs, of, a[of, 0] << ID_BITS | b[other, 0]
+
+
+@lru_cache(maxsize=None)  # one table for each size, a power of two
+def written(n_ids: int) -> list[str]:
+    """The text of every sign below ``3 * n_ids``."""
+    return [f"{i}{s}" for i in range(n_ids) for s in SEPARATORS]
+
+
+def text_of(signs: np.ndarray) -> str:
+    table = written(1 << (int(signs.max(initial=0)) // 3).bit_length())
+    return "".join(map(table.__getitem__, signs.tolist()))[:-1]
 
 
 @dataclass
 class Fragment:
     """The aligned tokens that end within one byte range.
 
-    ``head`` holds the tokens up to the first shared end; it is empty if the range begins at one. Without
-    a shared end (``closed`` is false) it holds all tokens. ``tail`` holds those after the last one.
+    ``head`` holds the tokens of both sides up to the first shared end; it is empty if the range begins
+    at one. Without a shared end (``closed`` is false) it holds all tokens. ``tail`` holds those after the last one.
     """
 
-    head: tuple[list[Token], list[Token]] = field(default_factory=lambda: ([], []))
+    head: tuple[np.ndarray, np.ndarray] = (NONE, NONE)
     closed: bool = False
     groups: list[str] = field(default_factory=list)
     n_groups: int = 0
     links: list[np.ndarray] = field(default_factory=list)
-    tail: tuple[list[Token], list[Token]] = field(default_factory=lambda: ([], []))
+    tail: tuple[np.ndarray, np.ndarray] = (NONE, NONE)
     n_a: int = 0
     n_b: int = 0
     whole: bool = True  # both tokenizers give the text's own bytes
 
-    def close(self, a: list[Token], b: list[Token]) -> None:
-        """Add the tokens of one group, if any."""
-        if a or b:
-            self.groups.append(",".join(str(t[0]) for t in a) + "|" + ",".join(str(t[0]) for t in b))
-            self.links.append(np.array(links_of(a, b), np.int64))
-            self.n_groups += 1
+    def close(self, a: np.ndarray, b: np.ndarray) -> None:
+        """Add the groups of tokens that start and end together, if any."""
+        if len(a) or len(b):
+            lasts, signs, _, links = match(a, b)
+            self.groups.append(text_of(signs))
+            self.links.append(links)
+            self.n_groups += len(lasts)
 
 
-def fragment(a: list[Token], b: list[Token]) -> Fragment:
+def fragment(a: np.ndarray, b: np.ndarray) -> Fragment:
     """The fragment of the tokens that end within a range; ``a`` and ``b`` are in order."""
     out = Fragment(n_a=len(a), n_b=len(b))
-    i = j = 0
-    for end in sorted({t[2] for t in a} & {t[2] for t in b}):
-        first = i, j
-        while i < len(a) and a[i][2] <= end:
-            i += 1
-        while j < len(b) and b[j][2] <= end:
-            j += 1
-        group = a[first[0] : i], b[first[1] : j]
-        if out.closed:
-            out.close(*group)
-        else:
-            out.head, out.closed = group, True
-    rest = a[i:], b[j:]
-    if out.closed:
-        out.tail = rest
-    else:
-        out.head = rest
+    ends = np.intersect1d(a[:, 1], b[:, 1], assume_unique=True)
+    if not len(ends):
+        out.head = a, b
+        return out
+    cut = [np.searchsorted(t[:, 1], ends[[0, -1]], "right") for t in (a, b)]
+    out.closed = True
+    out.head, middle, out.tail = ((a[slice(*i)], b[slice(*j)]) for i, j in
+                                  zip(*([(0, c[0]), (c[0], c[1]), (c[1], None)] for c in cut)))
+    out.close(*middle)
     return out
 
 
+def joined(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    return np.concatenate([left[0], right[0]]), np.concatenate([left[1], right[1]])
+
+
 def compose(parts: Iterable[Fragment]) -> Fragment:
     """The fragment of neighbouring ranges, given in order; composing is associative."""
     out = Fragment()
     for p in parts:
-        last = out.tail if out.closed else out.head
-        joined = last[0] + p.head[0], last[1] + p.head[1]
+        between = joined(out.tail if out.closed else out.head, p.head)
         if p.closed and out.closed:
-            out.close(*joined)
+            out.close(*between)
         elif out.closed:
-            out.tail = joined
+            out.tail = between
         else:
-            out.head = joined
+            out.head = between
         if p.closed:
             out.closed, out.tail = True, p.tail
             out.groups += p.groups
@@ -128,15 +151,7 @@ def compose(parts: Iterable[Fragment]) -> Fragment:
 
 def finish(f: Fragment) -> Fragment:
     """The fragment of a whole text, whose start is a shared end too."""
-    out = Fragment(closed=True, n_a=f.n_a, n_b=f.n_b, whole=f.whole and not any(f.tail))
-    if f.closed:
-        out.close(*f.head)
-        out.groups += f.groups
-        out.links += f.links
-        out.n_groups += f.n_groups
-    else:  # no shared end at all: the texts' bytes differ, unless there are none
-        out.whole = out.whole and not any(f.head)
-    return out
+    return compose([Fragment(closed=True), f])
 
 
 def byte_characters() -> dict[str, int]:
@@ -150,75 +165,74 @@ def byte_characters() -> dict[str, int]:
 
 
 class Aligner:
-    """Aligns words by two vocabulary files and remembers short ones.
+    """Encodes texts by two vocabulary files.
 
-    A word is what lies between two gaps, with the space before it, so white space of other kinds
-    may be part of it.
+    The byte-level vocabulary numbers its tokens in the order of its merges, so that ids also rank them.
     """
 
+    #: How byte-level vocabularies part a text before merging.
+    PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
     def __init__(self, byte_level_file: str, piece_file: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one worker per core
         import sentencepiece
+        import tiktoken
         from tokenizers import Tokenizer
 
-        self.a = Tokenizer.from_file(byte_level_file)
-        self.a.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.b = sentencepiece.SentencePieceProcessor(model_file=piece_file)
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one worker per core
+        self.steady = Tokenizer.from_file(byte_level_file)
+        self.steady.encode_special_tokens = True  # their strings in a text are ordinary text
+        with open(byte_level_file, encoding="utf-8") as f:
+            model = json.load(f)["model"]
+        ids = model["vocab"]
+        merged = [ids["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+        if merged != sorted(merged):
+            raise ValueError(f"{byte_level_file} doesn't number its tokens in the order of its merges")
         byte_of = byte_characters()
-        self.a_bytes = {i: bytes(byte_of[c] for c in t) for t, i in self.a.get_vocab().items() if all(c in byte_of for c in t)}
-        self.b_bytes = [self._piece_bytes(i) for i in range(self.b.get_piece_size())]
-        if max(self.a.get_vocab_size(), len(self.b_bytes)) > 1 << ID_BITS:
+        own = {*merged, *(ids[c] for c in byte_of)}  # without special tokens
+        ranks = {bytes(byte_of[c] for c in t): i for t, i in ids.items() if i in own}
+        self.a = tiktoken.Encoding("byte-level", pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.b = sentencepiece.SentencePieceProcessor(model_file=piece_file)
+        first = [b""] * (max(ids.values()) + 1)
+        for token, i in ranks.items():
+            first[i] = token
+        self.bytes = first, [self._piece_bytes(i) for i in range(self.b.get_piece_size())]
+        if max(map(len, self.bytes)) > 1 << ID_BITS:
             raise ValueError(f"token ids need more than {ID_BITS} bits")
-        self.forget()
+        self.sizes = [np.array([len(t) for t in side]) for side in self.bytes]
 
     def _piece_bytes(self, i: int) -> bytes:
         piece = self.b.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.counts = np.zeros((0, 5), np.int64)  # tokens a, tokens b, groups, links, whole
-        self.first = np.zeros(0, np.int64)
-        self.links = np.zeros(0, np.int64)
-        self.groups: list[str] = []
-
-    def tokens(self, words: list[str]) -> Iterator[tuple[list[Token], list[Token], bool]]:
-        """The tokens of each word after a space, from byte 0 on, and whether they give its bytes."""
-        spaced = self.a.encode_batch([" " + w for w in words], add_special_tokens=False)
-        for word, a, b in zip(words, spaced, self.b.encode(words, num_threads=1)):
-            sides, texts = [], []
-            for ids, table in ((a.ids, self.a_bytes), (b, self.b_bytes)):
-                parts = [table[i] for i in ids]
-                ends = np.cumsum([len(p) for p in parts]).tolist()
-                sides.append(list(zip(ids, [0, *ends], ends)))
-                texts.append(b"".join(parts))
-            yield *sides, texts[0] == texts[1] == b" " + word.encode()
-
-    def look_up(self, words: list[str]) -> np.ndarray:
-        """The row of every word in ``counts``, ``first`` and ``groups``."""
-        if len(self.groups) > REMEMBERED or len(self.links) > 16 * REMEMBERED:
-            self.forget()
-        new = list(set(words) - self.known.keys())
-        done = [finish(fragment(a, b)) if whole else Fragment(whole=False) for a, b, whole in self.tokens(new)]
-        if new:
-            links = [np.concatenate(f.links) if f.links else np.zeros(0, np.int64) for f in done]
-            sizes = np.array([len(x) for x in links])
-            self.first = np.concatenate([self.first, len(self.links) + np.cumsum(sizes) - sizes])
-            self.links = np.concatenate([self.links, *links])
-            rows = [(f.n_a, f.n_b, f.n_groups, n, f.whole) for f, n in zip(done, sizes)]
-            self.counts = np.concatenate([self.counts, np.array(rows, np.int64)])
-            self.known.update(zip(new, range(len(self.groups), len(self.groups) + len(new))))
-            self.groups += [";".join(f.groups) for f in done]
-        out = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-        for w in new:
-            if len(w) > REMEMBERED_CHARS:  # its row stays until all are forgotten
-                del self.known[w]
-        return out
-
-    def links_at(self, rows: np.ndarray) -> np.ndarray:
-        """The links of the given rows, one after another."""
-        n = self.counts[rows, 3]
-        return self.links[np.repeat(self.first[rows] - (np.cumsum(n) - n), n) + np.arange(n.sum())]
+    def _byte_level(self, word: str) -> list[int]:
+        """Ids of a space and the word, by the quick encoder or, for a long run, by the steady one."""
+        if len(word) < LONG_RUN or max(map(len, RUN.findall(word))) < LONG_RUN:
+            return self.a.encode_ordinary(" " + word)
+        return self.steady.encode(" " + word, add_special_tokens=False).ids
+
+    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Tokens of both sides, text after text, and their numbers per text.
+
+        Each text follows a space. An empty text has no tokens, nor has one whose bytes a tokenizer changes.
+        """
+        parts = [[t] if SPACES.search(t) else t.split(" ") if t else [] for t in texts]
+        owner = np.repeat(np.arange(len(texts)), [len(p) for p in parts])
+        words = pa.array(chain.from_iterable(parts), pa.string()).dictionary_encode()  # each word is encoded once
+        rows, words = words.indices.to_numpy(), words.dictionary.to_pylist()
+        found = [self._byte_level(w) for w in words], self.b.encode(words, num_threads=1)
+        # The quick encoder and the steady one keep all bytes; pieces may stand for others.
+        same = np.array([b"".join(map(self.bytes[1].__getitem__, ids)) == b" " + w.encode() for w, ids in zip(words, found[1])], bool)
+        changed = np.bincount(owner[~same[rows]], minlength=len(texts)) > 0
+        rows, owner = rows[~changed[owner]], owner[~changed[owner]]
+        tokens, counts = [], []
+        for ids, sizes in zip(found, self.sizes):
+            length = np.array([len(i) for i in ids], np.int64)
+            first, n = np.cumsum(length) - length, length[rows]
+            at = np.repeat(first[rows] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+            ids = np.fromiter(chain.from_iterable(ids), np.int64, length.sum())[at]
+            tokens.append(np.stack([ids, np.cumsum(sizes[ids])], axis=1))
+            counts.append(np.bincount(owner, n, minlength=len(texts)).astype(np.int64))
+        return tokens, counts
 
 
 @lru_cache(maxsize=1)
@@ -231,35 +245,30 @@ def lists(values: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), pa.array(values.astype(np.int64)))
 
 
-def frame(key: pa.Array, counts: np.ndarray, groups: list[str], owner: np.ndarray, links: np.ndarray) -> pa.RecordBatch:
+def frame(key: pa.Array, counts: list[np.ndarray], groups: list[str], owner: np.ndarray, links: np.ndarray) -> pa.RecordBatch:
     """Rows of ``COLUMNS`` after the key; ``owner`` is the row of each link."""
     found, times = np.unique(owner << 2 * ID_BITS | links, return_counts=True)
     ends = np.searchsorted(found, np.arange(1, len(key) + 1) << 2 * ID_BITS)
     sides = [lists(found & (1 << 2 * ID_BITS) - 1, ends), lists(times, ends)]
-    return pa.RecordBatch.from_arrays([key, *(pa.array(counts[:, c]) for c in range(4)), pa.array(groups, pa.string()), *sides],
+    return pa.RecordBatch.from_arrays([key, *map(pa.array, counts), pa.array(groups, pa.string()), *sides],
                                       ["key", "n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "times"])
 
 
 def align_short(files: tuple[str, str]):
-    """Aligns whole texts, each the row of its words."""
+    """Aligns whole texts, many at a time."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = aligner(*files)
         for batch in batches:
             for first, last in slices(buffer_of(batch.column("text"))[1]):
                 part = batch.slice(first, last - first)
-                words = [GAP.split(t) if t else [] for t in part.column("text").to_pylist()]
-                rows = known.look_up([*chain.from_iterable(words)])
-                ends = np.cumsum([len(w) for w in words])
-                owner = np.repeat(np.arange(len(words)), [len(w) for w in words])
-                bad = np.zeros(len(words), bool)
-                bad[owner[known.counts[rows, 4] == 0]] = True
-                kept = ~bad[owner]
-                counts = np.zeros((len(words), 4), np.int64)
-                np.add.at(counts, owner[kept], known.counts[rows[kept], :4])
-                texts = [known.groups[r] for r in rows]
-                groups = ["" if bad[i] else ";".join(texts[e - len(w) : e]) for i, (w, e) in enumerate(zip(words, ends))]
-                yield frame(part.column("key"), counts, groups, np.repeat(owner[kept], known.counts[rows[kept], 3]), known.links_at(rows[kept]))
+                (a, b), counts = known.encode([t or "" for t in part.column("text").to_pylist()])
+                lasts, signs, of, links = match(a, b)
+                owner = np.repeat(np.arange(len(part)), counts[0])
+                counts += [np.bincount(owner[x], minlength=len(part)) for x in (lasts, of)]
+                at = np.cumsum(counts[0] + counts[1])
+                groups = [text_of(signs[i:j]) for i, j in zip([0, *at], at)]
+                yield frame(part.column("key"), counts, groups, owner[of], links)
 
     return run
 
@@ -292,21 +301,11 @@ def cut(range_bytes: int):
 
 def range_fragment(known: Aligner, text: str, lo: int, hi: int, start: int) -> Fragment:
     """The fragment of the tokens that end after byte ``lo`` and up to ``hi``; ``text`` follows a space at ``start``."""
-    words, parts = GAP.split(text), []
-    starts = np.cumsum([start] + [1 + len(w.encode()) for w in words]).tolist()
-    inner = [i for i in range(len(words)) if lo <= starts[i] and starts[i + 1] <= hi]
-    rows = known.look_up([words[i] for i in inner])
-    if len(inner):
-        n_a, n_b, n_groups, _, _ = known.counts[rows].sum(axis=0).tolist()
-        parts.append(Fragment(closed=True, groups=[known.groups[r] for r in rows], n_groups=n_groups, links=[known.links_at(rows)],
-                              n_a=n_a, n_b=n_b, whole=bool(known.counts[rows, 4].all())))
-    crossing = [i for i in range(len(words)) if i not in range(inner[0], inner[-1] + 1)] if inner else range(len(words))
-    for i, (a, b, whole) in zip(crossing, known.tokens([words[i] for i in crossing])):
-        sides = [[(t, s + starts[i], e + starts[i]) for t, s, e in side if lo < e + starts[i] <= hi] for side in (a, b)]
-        f = fragment(*sides)
-        f.whole = whole
-        parts.insert(0 if inner and i < inner[0] else len(parts), f)
-    return compose(parts)
+    tokens, _ = known.encode([text])
+    moved = [t + [0, start] for t in tokens]
+    out = fragment(*(t[(t[:, 1] > lo) & (t[:, 1] <= hi)] for t in moved))
+    out.whole = len(moved[0]) > 0
+    return out
 
 
 def fragments(files: tuple[str, str]):
@@ -332,7 +331,7 @@ def finished(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i, f in enumerate(batch.column("fragment").to_pylist()):
             f = finish(pickle.loads(f))
             links = np.concatenate(f.links) if f.whole and f.links else np.zeros(0, np.int64)
-            counts = np.array([[f.n_a, f.n_b, f.n_groups, len(links)]]) * f.whole
+            counts = [np.array([n * f.whole]) for n in (f.n_a, f.n_b, f.n_groups, len(links))]
             yield frame(batch.column("key").slice(i, 1), counts, [";".join(f.groups) if f.whole else ""], np.zeros(len(links), np.int64), links)
 
 

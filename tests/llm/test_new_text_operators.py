@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from solarspark.llm import chat_format, token_alignment, vector_clusters
 from solarspark.llm.chat_template import TemplateError, compile_template
@@ -17,20 +18,20 @@ WORDS = "the solar panels, don't Étion größe 日本語 x1=42; ''s ... \t a\nb
 def texts():
     rng = random.Random(5)
     rows = [" ".join(rng.choice(WORDS) for _ in range(n)) for n in (1, 5, 40, 300, 300)]
-    rows += ["", None, "  two  spaces ", " lead", "tail ", "\n\n a \r\n\tb", "é", "bad ▁ piece", "nul \0 x", "a b   c", "x" * 900, "é" * 700 + " b"]
+    rows += ["", None, "  two  spaces ", " lead", "tail ", "\n\n a \r\n\tb", "é", "bad ▁ piece", "nul \0 x", "a b   c", "x" * 900, "é" * 700 + " b", "a" + " " * 3000 + "b"]
     return rows + rows[3:4]
 
 
-def plain_alignment(known, text):
+def plain_alignment(known, tokenizer, text):
     """Tokens of the whole text at once, and all overlaps by comparing every token with every other."""
     if not text:
         return (0, 0, 0, 0, ""), Counter()
-    a = known.a.encode(" " + text, add_special_tokens=False).ids
+    a = tokenizer.encode(" " + text, add_special_tokens=False).ids
     b = known.b.encode(text)
-    data = [b"".join(t[i] for i in ids) for t, ids in ((known.a_bytes, a), (known.b_bytes, b))]
+    data = [b"".join(t[i] for i in ids) for t, ids in zip(known.bytes, (a, b))]
     if not data[0] == data[1] == (" " + text).encode():
         return (0, 0, 0, 0, ""), Counter()
-    ends = [np.cumsum([len(t[i]) for i in ids]).tolist() for t, ids in ((known.a_bytes, a), (known.b_bytes, b))]
+    ends = [np.cumsum([len(t[i]) for i in ids]).tolist() for t, ids in zip(known.bytes, (a, b))]
     links = Counter((i, j) for i, s, e in zip(a, [0, *ends[0]], ends[0]) for j, p, q in zip(b, [0, *ends[1]], ends[1]) if s < q and p < e)
     groups, last = [], 0
     for end in sorted(set(ends[0]) & set(ends[1])):
@@ -48,7 +49,9 @@ def test_alignment_equals_plain_computation(spark, vocabulary, monkeypatch, rang
     docs = spark.createDataFrame([(None if i == 4 else i, t, 1, "x") for i, t in enumerate(rows)], "doc_id long, text string, row int, key string")
     got = token_alignment.align(docs, *files, range_bytes=range_bytes)
     known = token_alignment.Aligner(*files)
-    want = {i: plain_alignment(known, t) for i, t in enumerate(rows)}
+    tokenizer = Tokenizer.from_file(files[0])
+    tokenizer.encode_special_tokens = True
+    want = {i: plain_alignment(known, tokenizer, t) for i, t in enumerate(rows)}
     found = {4 if r.doc_id is None else r.doc_id: r for r in got.collect()}
     assert len(found) == len(rows)
     totals = sum((links for _, links in want.values()), Counter())
@@ -69,15 +72,15 @@ def test_composing_fragments_is_associative():
     rng = random.Random(1)
     for _ in range(50):
         ends = [sorted(rng.sample(range(1, 40), 12)) + [40] for _ in range(2)]
-        a, b = ([(i, s, e) for i, (s, e) in enumerate(zip([0, *at], at))] for at in ends)
+        a, b = (np.array([*enumerate(at)]) for at in ends)
         cuts = [0, *sorted(rng.sample(range(1, 40), 5)), 40]
 
         def parts():
-            return [token_alignment.fragment([t for t in a if lo < t[2] <= hi], [t for t in b if lo < t[2] <= hi]) for lo, hi in zip(cuts, cuts[1:])]
+            return [token_alignment.fragment(*(t[(t[:, 1] > lo) & (t[:, 1] <= hi)] for t in (a, b))) for lo, hi in zip(cuts, cuts[1:])]
 
         def told(f):
             f = token_alignment.finish(f)
-            return f.n_a, f.n_b, f.n_groups, f.groups, [x.tolist() for x in f.links]
+            return f.n_a, f.n_b, f.n_groups, ";".join(f.groups), np.concatenate(f.links).tolist()
 
         whole = told(token_alignment.fragment(a, b))
         compose = token_alignment.compose
