@@ -15,11 +15,12 @@ import pickle
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,8 +32,10 @@ from solarspark.operators.dimensions import bounded_broadcast
 RANGE_BYTES = 1 << 16
 #: Neighbouring fragments that one task composes at a time.
 FAN = 16
-#: Runs of this many characters with or without white space are encoded by the library that takes longer for short ones.
+#: Runs of this many characters with or without white space are encoded by a library that takes longer for short ones.
 LONG_RUN = 500
+#: Different words that are encoded in one line, and bytes of texts that are aligned together.
+WORDS_AT_ONCE, BYTES_AT_ONCE = 2000, 2 << 20
 #: Bits of a token id inside the number of an id pair.
 ID_BITS = 20
 
@@ -176,11 +179,8 @@ class Aligner:
     def __init__(self, byte_level_file: str, piece_file: str):
         import sentencepiece
         import tiktoken
-        from tokenizers import Tokenizer
 
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one worker per core
-        self.steady = Tokenizer.from_file(byte_level_file)
-        self.steady.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.byte_level_file = byte_level_file
         with open(byte_level_file, encoding="utf-8") as f:
             model = json.load(f)["model"]
         ids = model["vocab"]
@@ -204,11 +204,36 @@ class Aligner:
         piece = self.b.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def _byte_level(self, word: str) -> list[int]:
-        """Ids of a space and the word, by the quick encoder or, for a long run, by the steady one."""
-        if len(word) < LONG_RUN or max(map(len, RUN.findall(word))) < LONG_RUN:
-            return self.a.encode_ordinary(" " + word)
-        return self.steady.encode(" " + word, add_special_tokens=False).ids
+    @cached_property
+    def steady(self):
+        """An encoder for long runs, for which the quick one takes time by the square of their length."""
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one worker per core
+        from tokenizers import Tokenizer
+
+        out = Tokenizer.from_file(self.byte_level_file)
+        out.encode_special_tokens = True  # their strings in a text are ordinary text
+        return out
+
+    def _one_by_one(self, words: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        first = [self.a.encode_ordinary(" " + w) if max(map(len, RUN.findall(w)), default=0) < LONG_RUN
+                 else self.steady.encode(" " + w, add_special_tokens=False).ids for w in words]
+        second = self.b.encode(words, num_threads=1)
+        for i, w in enumerate(words):
+            if b"".join(map(self.bytes[1].__getitem__, second[i])) != b" " + w.encode():
+                first[i] = second[i] = []
+        return [np.array([*chain.from_iterable(x)], np.int64) for x in (first, second)], [np.array([len(i) for i in x], np.int64) for x in (first, second)]
+
+    def _words(self, words: pa.Array) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Ids of both sides after a space, word after word, and their numbers; none for a word whose bytes change."""
+        texts, sizes = words.to_pylist(), pc.binary_length(words).to_numpy() + 1
+        line = " ".join(texts)
+        if sizes.max() < LONG_RUN and not SPACES.search(line):  # as one line, its words give the same tokens
+            found = [self.a.encode_ordinary(" " + line), self.b.encode(line)]
+            if b"".join(map(self.bytes[1].__getitem__, found[1])) == b" " + line.encode():
+                ids = [np.array(x, np.int64) for x in found]
+                last = [np.searchsorted(np.cumsum(s[i]), np.cumsum(sizes), "right") for i, s in zip(ids, self.sizes)]
+                return ids, [np.diff(x, prepend=0) for x in last]
+        return self._one_by_one(texts)
 
     def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Tokens of both sides, text after text, and their numbers per text.
@@ -217,20 +242,18 @@ class Aligner:
         """
         parts = [[t] if SPACES.search(t) else t.split(" ") if t else [] for t in texts]
         owner = np.repeat(np.arange(len(texts)), [len(p) for p in parts])
-        words = pa.array(chain.from_iterable(parts), pa.string()).dictionary_encode()  # each word is encoded once
-        rows, words = words.indices.to_numpy(), words.dictionary.to_pylist()
-        found = [self._byte_level(w) for w in words], self.b.encode(words, num_threads=1)
-        # The quick encoder and the steady one keep all bytes; pieces may stand for others.
-        same = np.array([b"".join(map(self.bytes[1].__getitem__, ids)) == b" " + w.encode() for w, ids in zip(words, found[1])], bool)
-        changed = np.bincount(owner[~same[rows]], minlength=len(texts)) > 0
+        coded = pa.array(chain.from_iterable(parts), pa.string()).dictionary_encode()  # each word is encoded once
+        del parts
+        rows, words = coded.indices.to_numpy(), coded.dictionary
+        found = [self._words(words.slice(i, WORDS_AT_ONCE)) for i in range(0, len(words), WORDS_AT_ONCE)]
+        ids, length = ([np.concatenate([NONE[:, 0], *(f[k][side] for f in found)]) for side in (0, 1)] for k in (0, 1))
+        changed = np.bincount(owner[length[1][rows] == 0], minlength=len(texts)) > 0
         rows, owner = rows[~changed[owner]], owner[~changed[owner]]
         tokens, counts = [], []
-        for ids, sizes in zip(found, self.sizes):
-            length = np.array([len(i) for i in ids], np.int64)
+        for flat, length, sizes in zip(ids, length, self.sizes):
             first, n = np.cumsum(length) - length, length[rows]
-            at = np.repeat(first[rows] - (np.cumsum(n) - n), n) + np.arange(n.sum())
-            ids = np.fromiter(chain.from_iterable(ids), np.int64, length.sum())[at]
-            tokens.append(np.stack([ids, np.cumsum(sizes[ids])], axis=1))
+            mine = flat[np.repeat(first[rows] - (np.cumsum(n) - n), n) + np.arange(n.sum())]
+            tokens.append(np.stack([mine, np.cumsum(sizes[mine])], axis=1))
             counts.append(np.bincount(owner, n, minlength=len(texts)).astype(np.int64))
         return tokens, counts
 
@@ -260,7 +283,7 @@ def align_short(files: tuple[str, str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = aligner(*files)
         for batch in batches:
-            for first, last in slices(buffer_of(batch.column("text"))[1]):
+            for first, last in slices(buffer_of(batch.column("text"))[1], BYTES_AT_ONCE):
                 part = batch.slice(first, last - first)
                 (a, b), counts = known.encode([t or "" for t in part.column("text").to_pylist()])
                 lasts, signs, of, links = match(a, b)
