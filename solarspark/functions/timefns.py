@@ -65,6 +65,11 @@ def seconds_of_day(ts) -> Column:
     return (F.hour(t) * 3600 + F.minute(t) * 60).cast("double") + F.extract(F.lit("SECOND"), t).cast("double")
 
 
+def seconds_between(start, end) -> Column:
+    """Seconds from one ``timestamp_ntz`` to another, fractions kept, whatever the session time zone."""
+    return F.datediff(_col(end), _col(start)) * 86400 + seconds_of_day(end) - seconds_of_day(start)
+
+
 def weekday_monday0(ts) -> Column:
     """Weekday with Monday 0 through Sunday 6."""
     return F.weekday(_col(ts)).cast("int")

@@ -75,8 +75,9 @@ def _pair_moments(columns: Sequence[str]):
             acc[2] += (v * v).T @ m
             acc[3] += v.T @ v
         idx = np.arange(k * k)
-        yield pd.DataFrame({"a": idx // k, "b": idx % k, "n": acc[0].ravel(), "sa": acc[1].ravel(),
-                            "saa": acc[2].ravel(), "sab": acc[3].ravel()})
+        # For the pair (a, b), sa holds Σa over the rows where b is present, and sb holds Σb where a is.
+        yield pd.DataFrame({"a": idx // k, "b": idx % k, "n": acc[0].ravel(), "sa": acc[1].ravel(), "sb": acc[1].T.ravel(),
+                            "saa": acc[2].ravel(), "sbb": acc[2].T.ravel(), "sab": acc[3].ravel()})
 
     return run
 
@@ -84,25 +85,21 @@ def _pair_moments(columns: Sequence[str]):
 def correlation_matrix(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered column pair over the rows where both are present.
 
-    Each partition reduces its rows to k×k sums with NumPy; Spark then adds the per-partition
-    sums per pair.  Values are shifted by each column's minimum first, so a constant column has
-    exactly zero spread and its correlations are NULL, as are pairs with fewer than two rows.
+    One pass: each partition reduces its rows to k×k sums with NumPy, and Spark adds them per pair.
+    Values are shifted by those of any one row first, so a constant column has no spread
+    and its correlations are NULL, as are pairs with fewer than two rows.
     """
     import numpy as np
 
     cols = list(columns)
     data = table.select(*[F.col(c).cast("double").alias(c) for c in cols])
     data = data.select(*[F.nanvl(F.col(c), F.lit(None).cast("double")).alias(c) for c in cols])
-    mins = data.agg(*[F.min(c).alias(c) for c in cols]).first()
-    shift = np.array([0.0 if mins[c] is None else mins[c] for c in cols])
+    one = data.first()
+    shift = np.array([0.0 if one is None or one[c] is None else one[c] for c in cols])
     fn = _pair_moments(cols)
-    schema = "a int, b int, n double, sa double, saa double, sab double"
-    partial = data.mapInPandas(lambda it: fn(it, shift), schema)
-    sums = partial.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ("n", "sa", "saa", "sab")])
-    # For the pair (a, b), sa holds Σa and saa Σa² over the rows where b is present; the same
-    # sums with a and b swapped come from the transposed cell.
-    t = sums.select(F.col("b").alias("a"), F.col("a").alias("b"), F.col("sa").alias("sb"), F.col("saa").alias("sbb"))
-    j = sums.join(t, ["a", "b"])
+    sums = ("n", "sa", "sb", "saa", "sbb", "sab")
+    partial = data.mapInPandas(lambda it: fn(it, shift), "a int, b int, " + ", ".join(f"{c} double" for c in sums))
+    j = partial.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in sums])
     n = F.col("n")
     cov = n * F.col("sab") - F.col("sa") * F.col("sb")
     va = n * F.col("saa") - F.col("sa") * F.col("sa")

@@ -1,9 +1,9 @@
 """Solar forecast rows: valid times, horizons, issue windows, calendar and holiday features.
 
 A forecast row is one issue time and one lead time.  Selecting a day's forecast run is a
-half-open window on the issue time; because the window is shorter than a day, each row maps to
-at most one anchor day by arithmetic, so backfilling many days is one equi-join on
-(site_id, anchor day) rather than a range join or a loop over days.
+half-open window on the issue time.  Backfilling many days joins their windows with the issue times
+by site and day, and fetching every day's run needs no join at all: the window is shorter than a
+day, so each row maps to at most one anchor day by arithmetic.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from solarspark.functions import timefns as tf
 from solarspark.operators.dimensions import holiday_dimension, normalized_region, site_dimension
+from solarspark.operators.intervals import join_windows
+from solarspark.operators.labels import issue_window
 from solarspark.schemas import MEASURE_RENAMES, RAW_MEASURES
 
 ID_COLUMNS = ("postcode", "provider_site_id", "periodtype")
@@ -145,20 +147,33 @@ def backfill_forecasts(days: DataFrame, forecasts: DataFrame, sites: DataFrame,
                        hours: int = 16) -> DataFrame:
     """For each (site_id, date) in ``days``, that site's run issued in the day's window, formatted.
 
-    The forecast rows are tagged with their anchor day by arithmetic and then meet the days in
-    one equi-join on (site_id, anchor day); ``date`` in the result is the anchor day.
+    ``date`` in the result is the anchor day of the window.
     """
-    run = in_issue_window(forecasts, hours)
-    wanted = days.select("site_id", F.col("date").alias("anchor")).distinct()
-    kept = run.join(wanted, ["site_id", "anchor"], "left_semi")
-    return (format_forecasts(kept, sites, holidays, keep_ids=False, day_of_week=False, extra=("anchor",))
+    return forecasts_in_windows(issue_window(days.select("site_id", "date").distinct()), forecasts, sites, holidays, hours)
+
+
+def forecasts_in_windows(windows: DataFrame, forecasts: DataFrame, sites: DataFrame, holidays: DataFrame,
+                         hours: int = 16) -> DataFrame:
+    """For each (site_id, date) of ``windows``, the forecasts issued from ``window_start`` to before ``window_end``.
+
+    The windows may differ from day to day, as those of ``issue_window`` for other hours do; a row issued
+    in several windows belongs to each of their days.
+    """
+    wanted = windows.select("site_id", F.col("date").alias("anchor"), "window_start", "window_end")
+    run = join_windows(wanted, filter_horizon(forecasts, hours), "window_start", "window_end", "time")
+    return (format_forecasts(run, sites, holidays, keep_ids=False, day_of_week=False, extra=("anchor",))
             .withColumnRenamed("anchor", "date"))
 
 
 def scan_forecasts(forecasts: DataFrame, start: str, end: str) -> DataFrame:
-    """Rows issued in [start, end); the bounds reach the Parquet scan as pushed filters."""
+    """Rows issued in [start, end); the bounds reach the Parquet scan as pushed filters.
+
+    In an archive partitioned by ``issue_date``, only the days of the window are read.
+    """
     lo = F.lit(start).cast("timestamp_ntz")
     hi = F.lit(end).cast("timestamp_ntz")
+    if "issue_date" in forecasts.columns:
+        forecasts = forecasts.where(F.col("issue_date").between(lo.cast("date"), hi.cast("date")))
     return forecasts.where((F.col("time") >= lo) & (F.col("time") < hi))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from solarspark.functions import timefns as tf
 from solarspark.functions.labels import threshold_label
-from solarspark.operators.readings import DATE_RANGE, MIDDAY_HOURS, complete_totals, filter_date_range
+from solarspark.operators.readings import DATE_RANGE, MIDDAY_HOURS, VALUE_COLUMNS, complete_totals, filter_date_range
 
 PEAK_FRACTION = 0.3
 FIRST_DAYS = 92
@@ -167,6 +167,79 @@ def label_by_temperature(current: DataFrame, monthly_temps: DataFrame, n: int =
         threshold_label("winter_weather", F.avg("winter_weather").over(site)).alias("pv_labeled"))
 
 
+def season_number(date: str) -> F.Column:
+    """Numbers the seasons that begin in March, June, September and December; a summer spans the new year."""
+    return F.floor((F.year(date) * 12 + F.month(date)) / 3)
+
+
+def dated_temperatures(monthly_temps: DataFrame) -> DataFrame:
+    """One row per site and date with an observed temperature: element n of a month's list belongs to its n-th day."""
+    first = F.make_date("year", "month_no", F.lit(1))
+    days = monthly_temps.select("site_id", "month_no", first.alias("first"), F.posexplode("temps").alias("pos", "temperature"))
+    dated = days.select("site_id", "month_no", F.date_add("first", F.col("pos")).alias("date"), tf.nan_to_null("temperature").alias("temperature"))
+    # A list longer than its month has no days for the rest.
+    return dated.where((F.month("date") == F.col("month_no")) & F.col("temperature").isNotNull()).drop("month_no")
+
+
+def label_by_dated_temperature(current: DataFrame, monthly_temps: DataFrame, date_range: tuple[str, str] = DATE_RANGE) -> DataFrame:
+    """'1' when the temperature observed on a day reaches the site's mean for the season, else '0'.
+
+    All days with complete readings are labelled. A day without a temperature gets '0' and takes no part in
+    its season's mean; it shifts no other day's temperature.
+    """
+    temps = dated_temperatures(monthly_temps).dropDuplicates(["site_id", "date"])
+    days = daily_pv(current, date_range).select("site_id", "date", "pv_all").join(temps, ["site_id", "date"], "left")
+    season = Window.partitionBy("site_id", season_number("date"))
+    return (days.withColumn("season_mean", F.avg("temperature").over(season))
+            .withColumn("pv_labeled", threshold_label("temperature", "season_mean")))
+
+
+def label_revisions(readings: DataFrame, date_range: tuple[str, str] = DATE_RANGE, fraction: float = PEAK_FRACTION,
+                    run_hour: int = 7) -> DataFrame:
+    """Each day's label from the rows received before the nightly run on the next day, and from all rows.
+
+    The first run knows only the revisions and the site peak of its time. A revision counts from the run after it came in
+    to the last one before it was replaced, so each run's peak is the running maximum of standing revisions or that of
+    the few replaced later; no run is computed on its own.
+    """
+    def run_after(ts: str) -> F.Column:
+        """The first run that knows what was received at ``ts``, as the day that it labels."""
+        shifted = F.timestamp_add("HOUR", F.lit(-run_hour), F.col(ts))
+        return shifted.cast("date")  # received before run_hour on day d + 1: known to the run for day d
+
+    order = [F.col("received_at").desc(), *[tf.nan_to_null(c).desc_nulls_last() for c in VALUE_COLUMNS]]
+    newer = F.lag("received_at").over(Window.partitionBy("site_id", "time").orderBy(*order))
+    rows = complete_totals(filter_date_range(readings.withColumn("newer", newer), *date_range)).select(
+        "site_id", "date", "hour", "pv_all", run_after("received_at").alias("known"), run_after("newer").alias("replaced"))
+    rows = rows.where("replaced IS NULL OR known < replaced")  # else no run saw it
+
+    midday = tf.hour_in_range(F.col("hour"), *MIDDAY_HOURS)
+
+    def means(then: F.Column, name: str) -> DataFrame:
+        return rows.where(then & midday).groupBy("site_id", "date").agg(F.avg("pv_all").alias(name))
+
+    standing = F.col("replaced").isNull()
+    seen = (F.col("known") <= F.col("date")) & (standing | (F.col("replaced") > F.col("date")))
+    days = means(seen, "first_mean").join(means(standing, "final_mean"), ["site_id", "date"], "full")
+
+    # Peaks by run: those that stand are known from one run on, replaced ones for a few runs.
+    lasting = rows.where(standing).groupBy("site_id", F.col("known").alias("date")).agg(F.max("pv_all").alias("lasting"))
+    runs = F.explode(F.sequence("known", F.date_sub("replaced", 1)))
+    passing = rows.where(~standing).select("site_id", runs.alias("date"), "pv_all").groupBy("site_id", "date").agg(F.max("pv_all").alias("passing"))
+    site = Window.partitionBy("site_id")
+    peaks = (days.join(lasting, ["site_id", "date"], "full").join(passing, ["site_id", "date"], "left")
+             .withColumn("peak", F.max("lasting").over(site))
+             .withColumn("first_peak", F.greatest(F.max("lasting").over(site.orderBy("date")), "passing")))
+    labelled = peaks.where("first_mean IS NOT NULL OR final_mean IS NOT NULL")
+
+    def label(mean: str, peak: str) -> F.Column:
+        return F.when(F.col(mean).isNotNull(), threshold_label(mean, F.col(peak) * F.lit(fraction)))
+
+    return (labelled.select("site_id", "date", "first_mean", label("first_mean", "first_peak").alias("first_label"), "final_mean",
+                            label("final_mean", "peak").alias("final_label"))
+            .withColumn("changed", ~F.coalesce(F.col("first_label") == F.col("final_label"), F.lit(False))))
+
+
 # DuckDB statements of the same results, for tests.
 def _daily_pv_sql(prepared_sql: str, in_range: bool) -> str:
     where = "WHERE date >= DATE '2022-06-01' AND date < DATE '2023-08-30'" if in_range else ""

@@ -394,3 +394,80 @@ def fit_elastic_net_cv(rows: DataFrame, names: Sequence[str], l1_ratios=(0.1, 0.
         [(float(r), float(C), float(acc[i, j])) for i, r in enumerate(l1_ratios) for j, C in enumerate(Cs)],
         "l1_ratio double, C double, accuracy double")
     return model, scores
+
+
+SITE_MODEL_SCHEMA = "site_id long, feature string, mean double, sd double, coefficient double"
+
+
+def fit_sites(rows: DataFrame, names: Sequence[str], C: float = 1.0, label: str = "labeled_target",
+              max_iter: int = 100, tol: float = 1e-12) -> DataFrame:
+    """One logistic model per site with its own scaling, as rows of (feature, mean, sd, coefficient).
+
+    ``rows`` are complete and not scaled. Sites are fitted side by side, each in one task, as a site has at most one row
+    per day; none affects another. A constant feature has coefficient 0. Where only one class occurs, coefficients are NULL.
+    """
+    def fit(pdf):
+        import numpy as np
+        import pandas as pd
+
+        x, y = pdf[list(names)].to_numpy(dtype="float64"), pdf["_label"].to_numpy(dtype="float64")
+        mean = np.array([math.fsum(c) / len(c) for c in x.T])
+        sd = np.where(x.min(axis=0) == x.max(axis=0), 0.0, np.sqrt(((x - mean) ** 2).mean(axis=0)))
+        beta = np.full(len(names) + 1, np.nan)
+        if len(np.unique(y)) == 2:
+            z = np.hstack([np.where(sd > 0, (x - mean) / np.where(sd > 0, sd, 1.0), 0.0), np.ones((len(y), 1))])
+            beta = newton(z, y, C, max_iter, tol)
+        return pd.DataFrame({"site_id": pdf["site_id"].iloc[0], "feature": [*names, INTERCEPT], "mean": [*mean, None], "sd": [*sd, None],
+                             "coefficient": [None if math.isnan(b) else float(b) for b in beta]})
+
+    columns = [F.col(c).cast("double").alias(c) for c in names]
+    return rows.select("site_id", F.col(label).cast("double").alias("_label"), *columns).groupBy("site_id").applyInPandas(fit, SITE_MODEL_SCHEMA)
+
+
+def newton(z, y, C: float, max_iter: int, tol: float):
+    """The optimum of C·Σ loss + ½‖w‖² for rows ``z``, whose last column is the intercept's."""
+    import numpy as np
+
+    reg = np.eye(z.shape[1])
+    reg[-1, -1] = 0.0
+
+    def cost(beta):
+        m = z @ beta
+        return C * float(np.sum(np.logaddexp(0.0, m) - y * m)) + 0.5 * beta @ reg @ beta
+
+    beta = np.zeros(z.shape[1])
+    for _ in range(max_iter):
+        p = 0.5 * (1.0 + np.tanh(0.5 * (z @ beta)))
+        h = C * (z * (p * (1 - p))[:, None]).T @ z + reg
+        step, t, now = np.linalg.solve(h, C * z.T @ (p - y) + reg @ beta), 1.0, cost(beta)
+        while cost(beta - t * step) > now + 1e-12 * abs(now) and t > 1e-6:
+            t *= 0.5
+        beta = beta - t * step
+        if np.max(np.abs(t * step)) <= tol * max(1.0, np.max(np.abs(beta))):
+            return beta
+    raise RuntimeError(f"the logistic fit did not converge in {max_iter} steps")
+
+
+def model_frame(spark: SparkSession, model: LinearModel, moments: dict[str, tuple[float, float]]) -> DataFrame:
+    """A pooled model with its scaling: feature, mean, sd, coefficient; the intercept has no scaling."""
+    rows = [(n, *moments[n], w) for n, w in zip(model.features, model.coefficients)] + [(INTERCEPT, None, None, model.intercept)]
+    return spark.createDataFrame(rows, "feature string, mean double, sd double, coefficient double")
+
+
+def score(stored: DataFrame, rows: DataFrame, keys: Sequence[str] = ("site_id", "date")) -> DataFrame:
+    """Apply a stored model to rows that are not scaled; a row that lacks a feature keeps NULLs.
+
+    The model, one row per feature, becomes a single expression, so no row moves.
+    """
+    margin, complete = F.lit(0.0), F.lit(True)
+    for r in stored.collect():
+        if r.feature == INTERCEPT:
+            margin = margin + F.lit(r.coefficient)
+        else:
+            x = F.col(r.feature)
+            complete = complete & x.isNotNull() & ~F.isnan(x)
+            if r.sd:  # a feature that was constant in training tells nothing
+                margin = margin + F.lit(r.coefficient) * (x - F.lit(r.mean)) / F.lit(r.sd)
+    return (rows.select(*keys, F.when(complete, margin).alias("_margin"))
+            .select(*keys, (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_margin")))).alias("probability"),
+                    F.when(F.col("_margin") > 0, 1.0).when(F.col("_margin") <= 0, 0.0).alias("prediction")))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from solarspark.operators import evaluation, forecasts as fc, labels, models, readings as rd, reports, training, weather
 from solarspark.plans import classify
-from solarspark.plans.storage import write_keyed, write_partitioned, write_small
+from solarspark.plans.storage import replace_partitions, write_keyed, write_small
 from solarspark.session import job_dir
 from solarspark.sources import csv as csvio
 from solarspark.sources import scans, tables
@@ -139,17 +139,19 @@ def write_csv(spark: SparkSession, base: str) -> DataFrame:
     return csvio.read_readings_csv(spark, path, index_column=False)
 
 
+def extract(current: DataFrame, sites: DataFrame, start: str) -> DataFrame:
+    """Readings from ``start`` on at 5-minute buckets, with local time, site zone and position."""
+    buckets = rd.resample_readings(current.where(F.col("time") >= F.lit(start).cast("timestamp_ntz")))
+    return (buckets.join(rd.site_dimension(sites, ("tz", "lat", "lon")), "site_id", "left")
+            .select("site_id", "time", rd.tf.to_local("time", "tz").alias("local_time"), "tz", "lat", "lon",
+                    *rd.VALUE_COLUMNS, "n_rows"))
+
+
 def extract_site_readings(spark: SparkSession, base: str) -> DataFrame:
     """Every site's current readings in the range at 5-minute buckets with site zone and position,
     saved as a headed CSV folder and returned as read back from it."""
     lo, hi = (scans.utc_text(x) for x in EXTRACT_RANGE)
-    cur = _current(spark, base).where((F.col("time") >= F.lit(lo).cast("timestamp_ntz"))
-                                      & (F.col("time") < F.lit(hi).cast("timestamp_ntz")))
-    buckets = rd.resample_readings(cur)
-    dim = rd.site_dimension(tables.sites(spark, base), ("tz", "lat", "lon"))
-    out = (buckets.join(dim, "site_id", "left")
-           .select("site_id", "time", rd.tf.to_local("time", "tz").alias("local_time"), "tz", "lat", "lon",
-                   *rd.VALUE_COLUMNS, "n_rows"))
+    out = extract(_current(spark, base).where(F.col("time") < F.lit(hi).cast("timestamp_ntz")), tables.sites(spark, base), lo)
     path = f"{job_dir(spark, 'extract_site_readings', base)}/extract_csv"
     csvio.write_csv(out, path)
     from pyspark.sql import types as T
@@ -273,9 +275,8 @@ def backfill_forecasts(spark: SparkSession, base: str) -> DataFrame:
     path = f"{job_dir(spark, 'backfill_forecasts', base)}/table"
     days = _labelled_days(spark, base, "backfill_forecasts")
     rows = _backfill(spark, base, days)
-    write_partitioned(rows, path, "date", ("site_id", "time"))
-    stored = spark.read.parquet(path).join(days, ["site_id", "date"], "left_semi")
-    return stored.select(*rows.columns)
+    stored = replace_partitions(rows, path, "date", ("site_id", "time"), days)
+    return stored.join(days, ["site_id", "date"], "left_semi").select(*rows.columns)
 
 
 def daily_forecast_features(spark: SparkSession, base: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def write_keyed(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
@@ -35,3 +36,20 @@ def write_partitioned(df: DataFrame, path: str, partition_by: str, sort_by: Sequ
     out = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_by).parquet(path))
+
+
+def replace_partitions(df: DataFrame, path: str, partition_by: str, sort_by: Sequence[str], covered: DataFrame) -> DataFrame:
+    """Replace the partitions of all ``covered`` values, those without a row in ``df`` too; return the whole table.
+
+    A partition that ends up empty is overwritten by a row that has no ``sort_by`` value, which reading leaves out.
+    """
+    markers = covered.select(partition_by).distinct()
+    write_partitioned(df.unionByName(markers, allowMissingColumns=True), path, partition_by, sort_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).where(F.col(sort_by[0]).isNotNull()).select(*df.columns)
+
+
+def write_days(df: DataFrame, path: str, day: str, sort_by: Sequence[str]) -> DataFrame:
+    """Replace the whole table by ``df`` partitioned by ``day``, so days of earlier runs go; return the stored rows."""
+    (df.repartitionByRange(day, *sort_by).sortWithinPartitions(day, *sort_by)
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(day).parquet(path))
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 
 from solarspark.schemas import READINGS_SCHEMA, SITES_SCHEMA
 
-WALL_CLOCK_FORMAT = "yyyy-MM-dd HH:mm:ss"
 MISSING_MARKERS = ("", "NA")
 # Text that never occurs in the files, so the reader itself turns no field into NULL and the
 # missing markers above decide instead.
@@ -68,9 +67,10 @@ def read_csv_object(spark: SparkSession, bucket: str, key: str, schema: T.Struct
 def write_csv(df: DataFrame, path: str) -> None:
     """Headed CSV folder, no index column: wall-clock timestamps, NULL empty, NaN as NaN.
 
-    Writing again to the same folder replaces its content.
+    Timestamps without zone are written with the fraction of a second they have, if any. Writing again to the same
+    folder replaces its content.
     """
-    (df.write.mode("overwrite").option("header", True).option("nullValue", "").option("emptyValue", '""')
+    clocks = {f.name: F.col(f.name).cast("string") for f in df.schema.fields if isinstance(f.dataType, T.TimestampNTZType)}
+    (df.withColumns(clocks).write.mode("overwrite").option("header", True).option("nullValue", "").option("emptyValue", '""')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("timestampNTZFormat", WALL_CLOCK_FORMAT).option("timestampFormat", WALL_CLOCK_FORMAT)
      .option("escape", '"').csv(path))
