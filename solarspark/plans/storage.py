@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def write_keyed(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
@@ -28,14 +30,25 @@ def write_small(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: str, sort_by: Sequence[str] = ()) -> None:
+def write_partitioned(df: DataFrame, path: str, partition_by: str | Sequence[str], sort_by: Sequence[str] = ()) -> None:
     """Replace only the partitions present in ``df``; other partitions stay as they are."""
-    keys = [partition_by, *sort_by]
+    partition_by = [partition_by] if isinstance(partition_by, str) else [*partition_by]
+    keys = [*partition_by, *sort_by]
     # Range partitioning on the partition column and then the sort keys lets one large
     # partition value spread over several tasks while each task writes few files.
     out = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_by).parquet(path))
+     .partitionBy(*partition_by).parquet(path))
+
+
+def existing(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame | None:
+    """The stored table, or None before its first write."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: str, sort_by: Sequence[str], covered: DataFrame) -> DataFrame:

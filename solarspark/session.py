@@ -22,7 +22,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 # Bumped whenever the layout of stored tables changes, so old folders are never read as new.
-LAYOUT_VERSION = 2
+LAYOUT_VERSION = 3
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:

@@ -6,12 +6,11 @@ merged into stored tables through ``foreachBatch``:
 * **current readings**, partitioned by UTC day and a hash part of (site_id, hour), so a hot site
   spreads over many partitions; a batch rewrites only the partitions its rows touch;
 * **5-minute buckets**, partitioned the same way and recomputed only for touched partitions;
-* **daily PV statistics** per (site, local day) and the **day labels** derived from them; a
-  batch recomputes only the touched days, then the labels of the touched sites' hash parts.
+* **daily PV statistics** of the touched local days, and the **day labels** of the touched sites.
 
-Every step replaces whole partitions with values recomputed from stored state, all at once, so
-applying a batch twice or after half of it leaves the same tables: after a stop at any point, the
-stream resumes from its checkpoint and runs the interrupted batch again.
+All are plain Parquet tables, whose partitions Spark overwrites.  A stop may leave an overwrite half done, so
+a merged batch is first stored in a folder of its own.  The stream resumes from its checkpoint and runs the
+stopped batch again, which then overwrites from that folder.  The other tables are worked out from current readings alone.
 """
 
 from __future__ import annotations
@@ -21,13 +20,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from solarspark.functions import timefns as tf
 from solarspark.functions.labels import threshold_label
 from solarspark.operators import labels as lb
 from solarspark.operators.readings import current_readings, resample_readings
+from solarspark.plans.storage import existing, replace_partitions, write_partitioned
 from solarspark.schemas import READINGS_SCHEMA
-from solarspark.streaming.published import PublishedTable
 
 READING_COLUMNS = [f.name for f in READINGS_SCHEMA.fields]
 
@@ -51,106 +51,101 @@ class ReadingsStore:
     parts: int = 4
     buckets: int = 16
 
-    @property
-    def current_table(self) -> PublishedTable:
-        return PublishedTable(f"{self.root}/current", ("day", "part"), self.parts)
+    def __post_init__(self) -> None:
+        self.spark = SparkSession.getActiveSession()
 
-    @property
-    def resampled_table(self) -> PublishedTable:
-        return PublishedTable(f"{self.root}/resampled", ("day", "part"), self.parts)
+    def _part(self) -> F.Column:
+        return F.pmod(F.xxhash64(F.col("site_id"), F.hour("time")), F.lit(self.parts)).cast("int")
 
-    @property
-    def daily_table(self) -> PublishedTable:
-        return PublishedTable(f"{self.root}/daily_pv", ("date",))
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(F.col("site_id")), F.lit(self.buckets)).cast("int")
 
-    @property
-    def labels_table(self) -> PublishedTable:
-        return PublishedTable(f"{self.root}/labels", ("bucket",), self.buckets)
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({"day": F.col("time").cast("date"), "part": self._part()})
 
-    def _part(self, site="site_id", ts="time") -> F.Column:
-        return F.pmod(F.xxhash64(F.col(site), F.hour(F.col(ts))), F.lit(self.parts)).cast("int")
-
-    def _bucket(self, site="site_id") -> F.Column:
-        return F.pmod(F.xxhash64(F.col(site)), F.lit(self.buckets)).cast("int")
+    def _check_layout(self) -> None:
+        """Rows are found again only under the numbers that placed them, so the first write settles these."""
+        path, now = f"{self.root}/layout", (self.parts, self.buckets)
+        stored = existing(self.spark, path, "parts int, buckets int")
+        first = stored.first() if stored is not None else None
+        if first is None:
+            self.spark.createDataFrame([now], "parts int, buckets int").coalesce(1).write.mode("overwrite").parquet(path)
+        elif tuple(first) != now:
+            raise ValueError(f"the tables under {self.root} have {first.parts} hash parts and {first.buckets} site buckets")
 
     # Current readings ------------------------------------------------------------------------
 
-    def merge_readings(self, batch: DataFrame) -> list:
-        """Merge a batch into current readings; returns the touched (day, part) pairs."""
-        spark = batch.sparkSession
-        rows = batch.select(*READING_COLUMNS).withColumns({"day": F.col("time").cast("date"), "part": self._part()})
-        touched = [tuple(r) for r in rows.select("day", "part").distinct().collect()]
-        if not touched:
-            return []
-        old = self.current_table.read(spark, touched)
-        if old is not None:
-            rows = rows.unionByName(old.select(*rows.columns))
-        merged = current_readings(rows.drop("day", "part")).withColumns(
-            {"day": F.col("time").cast("date"), "part": self._part()})
-        self.current_table.replace(merged, touched, ["site_id", "time"])
-        return touched
+    def _current(self) -> DataFrame:
+        """Stored readings with their partition; no rows before the first batch."""
+        schema = T.StructType([*READINGS_SCHEMA.fields, T.StructField("day", T.DateType()), T.StructField("part", T.IntegerType())])
+        stored = existing(self.spark, f"{self.root}/current", schema)
+        return self.spark.createDataFrame([], schema) if stored is None else stored
 
     def current(self) -> DataFrame:
-        """Current readings; no rows before the first batch."""
-        stored = self.current_table.read(self.spark())
-        return self.spark().createDataFrame([], READINGS_SCHEMA) if stored is None else stored.select(*READING_COLUMNS)
+        return self._current().select(*READING_COLUMNS)
+
+    def merge_readings(self, batch: DataFrame, batch_id: int | str) -> DataFrame:
+        """Merge a batch into current readings; returns the touched (day, part) pairs.
 
-    def spark(self) -> SparkSession:
-        return SparkSession.getActiveSession()
+        ``batch_id`` names the batch: running one again, whole or after a stop, leaves the same table.
+        """
+        self._check_layout()
+        rows = self._placed(batch.select(*READING_COLUMNS))
+        touched = rows.select("day", "part").distinct()
+        folder = f"{self.root}/batches/{batch_id}"
+        if existing(self.spark, f"{folder}/complete", "batch string") is None:
+            old = self._in_partitions(self._current(), touched)
+            merged = self._placed(current_readings(rows.unionByName(old).drop("day", "part")))
+            merged.write.mode("overwrite").parquet(f"{folder}/rows")
+            self.spark.createDataFrame([(str(batch_id),)], "batch string").coalesce(1).write.mode("overwrite").parquet(f"{folder}/complete")
+        write_partitioned(self.spark.read.schema(rows.schema).parquet(f"{folder}/rows"), f"{self.root}/current", ("day", "part"), ("site_id", "time"))
+        return touched
+
+    def _in_partitions(self, stored: DataFrame, touched: DataFrame) -> DataFrame:
+        """Stored rows of the touched partitions; other days aren't read."""
+        days = [r.day for r in touched.select("day").distinct().collect()]
+        return stored.where(F.col("day").isin(days)).join(F.broadcast(touched), ["day", "part"], "left_semi").select(*stored.columns)
 
     # 5-minute buckets ------------------------------------------------------------------------
 
-    def refresh_resampled(self, touched: list) -> None:
+    def refresh_resampled(self, touched: DataFrame) -> None:
         """Recompute the buckets of touched (day, part) pairs from stored current readings."""
-        if not touched:
-            return
-        cur = self.current_table.read(self.spark(), touched)
-        buckets = resample_readings(cur.select(*READING_COLUMNS)).withColumns(
-            {"day": F.col("time").cast("date"), "part": self._part()})
-        self.resampled_table.replace(buckets, touched, ["site_id", "time"])
+        buckets = self._placed(resample_readings(self._in_partitions(self._current(), touched)))
+        write_partitioned(buckets, f"{self.root}/resampled", ("day", "part"), ("site_id", "time"))
 
     def resampled(self) -> DataFrame:
-        stored = self.resampled_table.read(self.spark())
-        return (resample_readings(self.current()) if stored is None else stored).select(
-            "site_id", "time", "pv_1", "pv_2", "pv_3_nc", "load_kw", "n_rows")
+        empty = resample_readings(self.current().limit(0))
+        stored = existing(self.spark, f"{self.root}/resampled", empty.schema)
+        return empty if stored is None else stored.select(*empty.columns)
 
     # Daily statistics and labels ---------------------------------------------------------------
 
     def refresh_labels(self, batch: DataFrame) -> None:
-        """Recompute the touched (site, local day) statistics, then the touched sites' labels.
+        """Recompute the statistics of the touched local days, then the labels of the touched sites' buckets.
 
         A local day lies within one UTC day of its own date, so its readings sit in the stored
         partitions of the day before, the day itself and the day after.
         """
-        spark = self.spark()
-        keys = (batch.select("site_id", tf.wall_clock("dates").cast("date").alias("date"))
-                .where(F.col("date").isNotNull()).distinct())
-        local_days = sorted({r[0] for r in keys.select("date").distinct().collect()})
-        if not local_days:
+        local_day = tf.wall_clock("dates").cast("date")
+        dates = batch.select(local_day.alias("date")).where("date IS NOT NULL").distinct()
+        days = [r.date for r in dates.collect()]
+        if not days:
             return
-        utc_days = sorted({d + dt.timedelta(days=k) for d in local_days for k in (-1, 0, 1)})
-        cur = (self.current_table.read(spark, [(d, p) for d in utc_days for p in range(self.parts)])
-               .select(*READING_COLUMNS).withColumn("date", tf.wall_clock("dates").cast("date"))
-               .join(keys, ["site_id", "date"], "left_semi").drop("date"))
-        fresh, dates = lb.daily_pv(cur), [(d,) for d in local_days]
-        old = self.daily_table.read(spark, dates)
-        if old is not None:
-            fresh = fresh.unionByName(old.join(keys, ["site_id", "date"], "left_anti").select(*fresh.columns))
-        self.daily_table.replace(fresh, dates, ["site_id"])
-
-        buckets = [tuple(r) for r in keys.select(self._bucket()).distinct().collect()]
-        daily = self.daily_table.read(spark).withColumn("bucket", self._bucket()).where(F.col("bucket").isin([b for b, in buckets]))
+        utc_days = sorted({d + dt.timedelta(days=k) for d in days for k in (-1, 0, 1)})
+        cur = self._current().where(F.col("day").isin(utc_days) & local_day.isin(days)).select(*READING_COLUMNS)
+        daily = replace_partitions(lb.daily_pv(cur), f"{self.root}/daily_pv", "date", ("site_id",), dates)
+
+        buckets = batch.select(self._bucket().alias("bucket")).distinct()
         site = Window.partitionBy("site_id")
-        labels = (daily.withColumn("threshold", F.max("pv_all").over(site) * F.lit(lb.PEAK_FRACTION))
-                  .where(F.col("n_midday") > 0)
-                  .select("site_id", "date", "mean_mid_day",
-                          threshold_label("mean_mid_day", "threshold").alias("pv_labeled"), "bucket"))
-        self.labels_table.replace(labels, buckets, ["site_id", "date"])
+        labels = (daily.withColumn("bucket", self._bucket()).join(F.broadcast(buckets), "bucket", "left_semi")
+                  .withColumn("threshold", F.max("pv_all").over(site) * F.lit(lb.PEAK_FRACTION)).where(F.col("n_midday") > 0)
+                  .select("site_id", "date", "mean_mid_day", threshold_label("mean_mid_day", "threshold").alias("pv_labeled"), "bucket"))
+        replace_partitions(labels, f"{self.root}/labels", "bucket", ("site_id", "date"), buckets)
 
     def labels(self) -> DataFrame:
-        stored = self.labels_table.read(self.spark())
-        return (lb.label_by_peak_fraction(self.current()) if stored is None else stored).select(
-            "site_id", "date", "mean_mid_day", "pv_labeled")
+        empty = lb.label_by_peak_fraction(self.current().limit(0))
+        stored = existing(self.spark, f"{self.root}/labels", empty.schema)
+        return empty if stored is None else stored.where("site_id IS NOT NULL").select(*empty.columns)
 
 
 # Files per micro-batch: a first run over a large landing folder becomes many bounded batches
@@ -163,10 +158,12 @@ def run_stream(spark: SparkSession, source: str, store: ReadingsStore, checkpoin
     """Apply every available file of ``source`` to ``store`` and stop; progress is kept in
     ``checkpoint``, so a later run resumes after the last committed batch."""
 
+    name = checkpoint.rstrip("/").rsplit("/", 1)[-1]  # batches are numbered by checkpoint
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            touched = store.merge_readings(batch)
+            touched = store.merge_readings(batch, f"{name}-{batch_id}")
             if "resampled" in derive:
                 store.refresh_resampled(touched)
             if "labels" in derive:

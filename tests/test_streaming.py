@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from solarspark.operators import labels, readings as rd
 from solarspark.sources import tables
 from solarspark.streaming import readings as st
-from solarspark.streaming.published import PublishedTable
 from support import spark_rows
 
 
@@ -56,8 +55,8 @@ def test_applying_a_batch_twice_changes_nothing(spark, split_source):
     store = st.ReadingsStore(tempfile.mkdtemp(prefix="store2-"), parts=2)
     batch = raw.where("site_id % 2 = 0")
     rest = raw.where("site_id % 2 = 1")
-    for b in (batch, batch, rest, batch):
-        store.merge_readings(b)
+    for i, b in ((0, batch), (0, batch), (1, rest), (2, batch)):
+        store.merge_readings(b, i)
     assert spark_rows(store.current()) == spark_rows(rd.current_readings(raw))
 
 
@@ -77,35 +76,37 @@ def test_revision_that_empties_a_day_removes_its_label(spark):
     store = st.ReadingsStore(tempfile.mkdtemp(prefix="store5-"), parts=1, buckets=1)
     first = [reading("2022-06-01 12:00:00", 10, 2.0, 2.0), reading("2022-06-02 12:00:00", 10, 4.0, 4.0)]
     batch = readings_df(spark, first)
-    store.merge_readings(batch)
+    store.merge_readings(batch, 0)
     store.refresh_labels(batch)
     assert store.labels().count() == 2
     # A later revision of the only 2022-06-02 reading loses a channel, so that day has no label.
     late = first[1][:4] + (None,) + first[1][5:7] + (first[1][7] + __import__("datetime").timedelta(days=1),)
     batch2 = readings_df(spark, [late])
-    store.merge_readings(batch2)
+    store.merge_readings(batch2, 1)
     store.refresh_labels(batch2)
     got = [(r.date.isoformat(), r.pv_labeled) for r in store.labels().collect()]
     assert got == [("2022-06-01", "1")]
 
 
-def test_stop_between_write_and_publish_loses_nothing(spark, monkeypatch):
-    """The batch that was stopped runs again and ends at the same rows."""
+def test_stop_within_an_overwrite_loses_nothing(spark, monkeypatch):
+    """The batch that was stopped runs again and ends at the same rows, though its partitions were half gone."""
     from builders import reading, readings_df
     store = st.ReadingsStore(tempfile.mkdtemp(prefix="store6-"), parts=2)
     rows = [reading(f"2022-06-01 {h:02d}:00:00", 10, float(h), 2.0) for h in range(20)]
-    store.merge_readings(readings_df(spark, rows))
+    store.merge_readings(readings_df(spark, rows), 0)
     late = readings_df(spark, [r[:3] + (9.5,) + r[4:7] + (r[7] + dt.timedelta(days=1),) for r in rows[:3]])
+    write = st.write_partitioned
 
-    def stop(*_):
+    def stop(df, path, *how):
+        write(df.where("hour(time) % 3 = 0"), path, *how)  # what a stopped overwrite may leave
         raise KeyboardInterrupt
 
     with monkeypatch.context() as m:
-        m.setattr(PublishedTable, "publish", stop)
+        m.setattr(st, "write_partitioned", stop)
         with pytest.raises(KeyboardInterrupt):
-            store.merge_readings(late)
-    assert spark_rows(store.current()) == spark_rows(rd.current_readings(readings_df(spark, rows)))
-    store.merge_readings(late)
+            store.merge_readings(late, 1)
+    assert store.current().count() < 20
+    store.merge_readings(late, 1)
     assert spark_rows(store.current()) == spark_rows(rd.current_readings(readings_df(spark, rows).union(late)))
 
 
@@ -113,7 +114,7 @@ def test_another_number_of_parts_is_refused(spark):
     from builders import reading, readings_df
     root = tempfile.mkdtemp(prefix="store7-")
     batch = readings_df(spark, [reading("2022-06-01 12:00:00", 10, 2.0, 2.0)])
-    st.ReadingsStore(root, parts=4).merge_readings(batch)
+    st.ReadingsStore(root, parts=4).merge_readings(batch, 0)
     with pytest.raises(ValueError, match="4 hash parts"):
-        st.ReadingsStore(root, parts=7).merge_readings(batch)
+        st.ReadingsStore(root, parts=7).merge_readings(batch, 1)
     assert st.ReadingsStore(root, parts=4).current().count() == 1
