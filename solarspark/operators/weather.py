@@ -132,6 +132,15 @@ def daily_tables(rows: DataFrame, measures=MEASURES, mid_hours=MID_HOURS_UTC) ->
     return out
 
 
+def split_statistics(stats: DataFrame, measures=MEASURES) -> list[DataFrame]:
+    """The tables of ``daily_tables`` from stored ``daily_statistics``; days without window rows have no window tables."""
+    out = []
+    for name, _, mid_only in DAILY_STATS:
+        rows = stats.where(F.col("n_mid") > 0) if mid_only else stats
+        out.append(rows.select("site_id", "date", *flat(name, measures), *(CALENDAR_MEANS if name == "mean" else [])))
+    return out
+
+
 def merge_daily_tables(tables: list[DataFrame], keys=("site_id", "date"), measures=MEASURES) -> DataFrame:
     """Full outer join of keyed daily tables; flat m_stat columns regrouped into structs."""
     merged = reduce(lambda a, b: a.join(b, list(keys), "full_outer"), tables)

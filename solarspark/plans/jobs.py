@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from solarspark.operators import evaluation, forecasts as fc, labels, models, readings as rd, reports, training, weather
 from solarspark.plans import classify
-from solarspark.plans.storage import replace_partitions, write_keyed, write_small
+from solarspark.plans.storage import replace_partitions, write_keyed, write_small, write_sorted
 from solarspark.session import job_dir
 from solarspark.sources import csv as csvio
 from solarspark.sources import scans, tables
@@ -67,8 +67,12 @@ def _current(spark: SparkSession, base: str) -> DataFrame:
 # Readings -------------------------------------------------------------------------------------
 
 def current_readings(spark: SparkSession, base: str) -> DataFrame:
-    """Current revision per (site_id, time), stored as a table sorted by that key."""
-    return write_keyed(_current(spark, base), f"{job_dir(spark, 'current_readings', base)}/table", rd.KEYS)
+    """Current revision per (site_id, time), stored as a table sorted by that key.
+
+    The raw rows are dealt out by key ranges once; revisions then meet, and are sorted, where they lie.
+    """
+    rows = rd.current_readings(tables.readings(spark, base).repartitionByRange(*rd.KEYS))
+    return write_sorted(rows, f"{job_dir(spark, 'current_readings', base)}/table", rd.KEYS)
 
 
 def select_pv_channels(spark: SparkSession, base: str) -> DataFrame:
@@ -124,7 +128,9 @@ def resample_readings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def threshold_label(spark: SparkSession, base: str) -> DataFrame:
-    return rd.threshold_label_readings(rd.complete_totals(_current(spark, base)))
+    """High or low readings by their site's peak; the totals are stored, as the peaks need all of them first."""
+    totals = rd.complete_totals(_current(spark, base)).select("site_id", "time", "pv_all")
+    return rd.threshold_label_readings(write_small(totals, f"{job_dir(spark, 'threshold_label', base)}/totals"))
 
 
 def scan_readings(spark: SparkSession, base: str) -> DataFrame:
@@ -306,8 +312,10 @@ def daily_window_stats(spark: SparkSession, base: str) -> DataFrame:
 
 
 def merge_daily_tables(spark: SparkSession, base: str) -> DataFrame:
-    rows = weather.day_ahead_rows(tables.forecasts(spark, base))
-    return weather.merge_daily_tables(weather.daily_tables(rows))
+    """The six daily tables joined; one pass over the forecasts yields the statistics that all of them hold."""
+    stats = weather.daily_statistics(weather.day_ahead_rows(tables.forecasts(spark, base)))
+    stored = write_small(stats, f"{job_dir(spark, 'merge_daily_tables', base)}/statistics")
+    return weather.merge_daily_tables(weather.split_statistics(stored))
 
 
 def daily_weather_features_raw(spark: SparkSession, base: str) -> DataFrame:
@@ -463,10 +471,12 @@ def site_daily_energy(spark: SparkSession, base: str) -> DataFrame:
 
 
 def label_coverage(spark: SparkSession, base: str) -> DataFrame:
-    cur = _current(spark, base)
-    lab = labels.label_by_peak_fraction(cur)
-    w = weather.daily_weather_features(tables.forecasts(spark, base))
-    return reports.label_coverage(cur, lab, w, training.build_training_table(w, lab))
+    """Labels and weather days are stored first, so that the counts and the join read small tables."""
+    folder, cur = job_dir(spark, "label_coverage", base), _current(spark, base)
+    lab = write_small(labels.label_by_peak_fraction(cur), f"{folder}/labels")
+    days = weather.day_ahead_rows(tables.forecasts(spark, base)).select("site_id", F.col("t").cast("date").alias("date")).distinct()
+    w = write_small(days, f"{folder}/weather_days")
+    return reports.label_coverage(cur.select("site_id"), lab, w, w.join(lab, ["site_id", "date"]))
 
 
 # Streams --------------------------------------------------------------------------------------

@@ -16,8 +16,12 @@ def write_keyed(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
     Range partitioning on the full key splits a hot site across files, and sorted files give the
     Parquet reader tight min/max statistics, so scans by site and time skip most row groups.
     """
-    (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-     .write.mode("overwrite").parquet(path))
+    return write_sorted(df.repartitionByRange(*keys), path, keys)
+
+
+def write_sorted(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+    """Overwrite ``path`` with ``df``, which is dealt out by ranges of ``keys`` already; return the stored rows."""
+    df.sortWithinPartitions(*keys).write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

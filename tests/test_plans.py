@@ -53,3 +53,16 @@ def test_dimension_broadcast_only_within_bound(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     assert "BroadcastHashJoin" in small
     assert "SortMergeJoin" in large or "ShuffledHashJoin" in large
+
+
+def test_current_readings_are_dealt_out_once(spark, sf001):
+    from solarspark.operators import readings as rd
+    from solarspark.sources import tables
+    rows = rd.current_readings(tables.readings(spark, sf001).repartitionByRange(*rd.KEYS)).sortWithinPartitions(*rd.KEYS)
+    assert plan(rows).count("Exchange") == 1
+
+
+def test_merged_tables_and_labels_read_stored_rows(spark, sf001):
+    assert "solar_forecasts" not in plan(jobs.merge_daily_tables(spark, sf001))
+    assert "pv_readings" not in plan(jobs.threshold_label(spark, sf001))
+    assert plan(jobs.label_coverage(spark, sf001)).count("pv_readings.parquet") == 1
