@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from solarspark.functions import timefns as tf
 from solarspark.operators.dimensions import site_dimension
 from solarspark.operators.readings import bucket_start, complete_totals
 
@@ -18,7 +19,7 @@ def site_daily_energy(current: DataFrame, sites: DataFrame, minutes: int = BUCKE
     Each reading's total output (kW) is averaged per ``minutes``-long UTC bucket; a bucket's mean
     times the hours it stands for is its energy, and a day's energy is the sum over its buckets.
     ``coverage`` is the share of the day's buckets that hold a reading, and ``capacity_factor``
-    the energy over what the installed capacity gives in 24 hours.  Two aggregates, each with a
+    the energy over what the installed capacity gives all day. A day on which clocks change has 23 or 25 hours.  Two aggregates, each with a
     map-side combine, on keys that always include the day, so a hot site spreads by day and
     bucket.
     """
@@ -26,13 +27,15 @@ def site_daily_energy(current: DataFrame, sites: DataFrame, minutes: int = BUCKE
     buckets = (t.groupBy("site_id", "date", bucket_start("time", minutes).alias("bucket"))
                .agg(F.avg("pv_all").alias("kw")))
     days = buckets.groupBy("site_id", "date").agg(F.sum("kw").alias("kw"), F.count(F.lit(1)).alias("n_buckets"))
-    cap = site_dimension(sites, ("capacity_kw", "interval_min"))
+    cap = site_dimension(sites, ("capacity_kw", "interval_min", "tz"))
+    midnights = [F.convert_timezone("tz", F.lit("UTC"), F.date_add("date", n).cast("timestamp_ntz")) for n in (0, 1)]
+    hours = F.coalesce(tf.seconds_between(*midnights) / 3600, F.lit(24.0))
     # A reading of a slower site stands for its whole interval, not for one bucket.
     step = F.greatest(F.lit(minutes), F.coalesce("interval_min", F.lit(minutes)))
     return (days.join(cap, "site_id", "left").withColumn("energy_kwh", F.col("kw") * step / 60.0)
             .select("site_id", "date", "energy_kwh", "n_buckets",
-                    (F.col("n_buckets") * step / F.lit(24 * 60)).alias("coverage"),
-                    F.when(F.col("capacity_kw") > 0, F.col("energy_kwh") / (F.col("capacity_kw") * 24.0))
+                    (F.col("n_buckets") * step / (hours * 60)).alias("coverage"),
+                    F.when(F.col("capacity_kw") > 0, F.col("energy_kwh") / (F.col("capacity_kw") * hours))
                     .alias("capacity_factor")))
 
 
@@ -61,10 +64,11 @@ def _sqls():
     from solarspark.operators.readings import CURRENT_READINGS_SQL, PREPARED_SQL
     from solarspark.operators.training import TRAINING_SQL
     from solarspark.operators.weather import DAILY_WEATHER_FEATURES_SQL
+    hours = "coalesce((epoch(timezone(s.tz, CAST(d.date + 1 AS TIMESTAMP))) - epoch(timezone(s.tz, CAST(d.date AS TIMESTAMP)))) / 3600, 24)"
     energy = f"""
 SELECT d.site_id, d.date, d.kw * greatest(5, coalesce(s.interval_min, 5)) / 60.0 AS energy_kwh, d.n_buckets,
-  d.n_buckets * greatest(5, coalesce(s.interval_min, 5)) / 1440.0 AS coverage,
-  CASE WHEN s.capacity_kw > 0 THEN d.kw * greatest(5, coalesce(s.interval_min, 5)) / 60.0 / (s.capacity_kw * 24.0) END AS capacity_factor
+  d.n_buckets * greatest(5, coalesce(s.interval_min, 5)) / (60.0 * {hours}) AS coverage,
+  CASE WHEN s.capacity_kw > 0 THEN d.kw * greatest(5, coalesce(s.interval_min, 5)) / 60.0 / (s.capacity_kw * {hours}) END AS capacity_factor
 FROM (SELECT site_id, date, sum(kw) AS kw, count(*) AS n_buckets
       FROM (SELECT site_id, date, time_bucket(INTERVAL 5 MINUTE, time) AS bucket, avg(pv_all) AS kw
             FROM ({PREPARED_SQL}) p GROUP BY 1, 2, 3) b GROUP BY 1, 2) d
