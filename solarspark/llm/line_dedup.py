@@ -34,8 +34,8 @@ def repeated_lines(docs: DataFrame, k: int = 5, at_least: int = 80, over: int =
 
 
 def drop_repeated_lines(docs: DataFrame, k: int = 5, at_least: int = 80, over: int = 100, doc_id: str = "doc_id",
-                        text: str = "text") -> DataFrame:
-    """``docs`` with later repeats of lines removed from ``text``, and n_removed, their number.
+                        text: str = "text", removed: str = "n_removed") -> DataFrame:
+    """``docs`` with later repeats of lines removed from ``text``, and ``removed``, their number.
 
     Lines end at \\n. Documents that repeat nothing keep their text as it is, and so do null and
     empty texts and rows without an id. A document that repeats others in full is left with an
@@ -49,4 +49,4 @@ def drop_repeated_lines(docs: DataFrame, k: int = 5, at_least: int = 80, over: i
     # The outer array hands the split lines to the inner function once, not once per line.
     kept = F.transform(F.array(lines), lambda x: F.array_join(F.transform(left, lambda i: x[i.cast("int")]), "\n"))[0]
     return both.select(*(F.when(F.col("_gone").isNull(), F.col(c)).otherwise(kept).alias(c) if c == text else docs[c] for c in docs.columns),
-                       F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")).alias("n_removed"))
+                       F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")).alias(removed))

@@ -35,7 +35,7 @@ FAN = 16
 #: Runs of this many characters with or without white space are encoded by a library that takes longer for short ones.
 LONG_RUN = 500
 #: Different words that are encoded in one line, and bytes of texts that are aligned together.
-WORDS_AT_ONCE, BYTES_AT_ONCE = 2000, 2 << 20
+WORDS_AT_ONCE, BYTES_AT_ONCE = 2000, 1 << 20
 #: Bits of a token id inside the number of an id pair.
 ID_BITS = 20
 
@@ -75,14 +75,12 @@ def match(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndar
     return last_a, signs, of, a[of, 0] << ID_BITS | b[other, 0]
 
 
-@lru_cache(maxsize=None)  # one table for each size, a power of two
-def written(n_ids: int) -> list[str]:
-    """The text of every sign below ``3 * n_ids``."""
-    return [f"{i}{s}" for i in range(n_ids) for s in SEPARATORS]
+_written: list[str] = []  # the text of every sign, as far as needed yet
 
 
 def text_of(signs: np.ndarray) -> str:
-    table = written(1 << (int(signs.max(initial=0)) // 3).bit_length())
+    table = _written
+    table += [f"{i // 3}{SEPARATORS[i % 3]}" for i in range(len(table), int(signs.max(initial=-1)) + 1)]
     return "".join(map(table.__getitem__, signs.tolist()))[:-1]
 
 

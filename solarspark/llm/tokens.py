@@ -24,7 +24,6 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.space_leads = space_leads
         self.known: dict[str, bytes] = {"": b""}
 
