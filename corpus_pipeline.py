@@ -23,8 +23,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents without lines that repeat earlier ones; one that only repeats others goes."""
-    left = line_dedup.drop_repeated_lines(docs)
-    return left.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S")).select(docs.columns)
+    removed = "_".join(["n_removed", *docs.columns])  # differs from every column
+    left = line_dedup.drop_repeated_lines(docs, removed=removed)
+    return left.where((F.col(removed) == 0) | F.col("text").rlike(r"\S")).select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
