@@ -5,31 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from solarspark.llm.setjoin import Rule, similar_sets
+from solarspark.llm.setjoin import Rule, repeating_sets
 from solarspark.llm.shared import stored
 
-#: Lines have small sets, so the frequent shingles stay few down to this share of all lines.
-FREQUENT = 0.00002
-
 
 def repeated_lines(docs: DataFrame, k: int = 5, at_least: int = 80, over: int = 100, doc_id: str = "doc_id",
                    text: str = "text") -> DataFrame:
-    """Lines to remove: all but the first of every group of similar lines, wherever they stand.
+    """Lines to remove: those that equal or resemble an earlier one, wherever that stands.
 
     A line's set holds its distinct runs of ``k`` words, A-Z lower-cased; a shorter line counts as
     one run, so it only links with lines of the same words. Lines without words stay. Lines link when
-    over * intersection >= at_least * union, and groups join all that links connect. First is the
-    smallest (document id, line number). Returns doc, text_hash, lines (numbers from 0): one row
+    over * intersection >= at_least * union. Earlier means a smaller (document id, line number); a
+    line that is only like a later one stays. Returns doc, text_hash, lines (numbers from 0): one row
     per document that loses lines; rows equal in id and text are one document.
     """
-    units, groups = similar_sets(docs, Rule(k, at_least, over, True, FREQUENT), doc_id, text)
+    units, repeating = repeating_sets(docs, Rule(k, at_least, over, True), doc_id, text)
     place = F.struct("doc", "line", "text_hash")
     sets = units.groupBy("set").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    sets = sets.join(groups, "set", "left").where("root IS NOT NULL OR first <> last")
-    sets = stored(sets.select("set", "first", F.coalesce("root", "set").alias("root")), "lines")
-    first = sets.groupBy("root").agg(F.min("first").alias("first"))
-    keep = sets.select("set", "root").join(first, "root").select("set", "first")
-    return (units.join(keep, "set").where(place != F.col("first"))
+    sets = sets.join(repeating.withColumn("repeats", F.lit(True)), "set", "left").where("repeats OR first <> last")
+    sets = stored(sets.select("set", F.when(F.col("repeats").isNull(), F.col("first")).alias("keep")), "lines")
+    return (units.join(sets, "set").where(F.col("keep").isNull() | (place != F.col("keep")))
             .groupBy("doc", "text_hash").agg(F.collect_set("line").alias("lines")))
 
 

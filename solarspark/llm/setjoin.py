@@ -1,17 +1,15 @@
 """Exact Jaccard similarity join of the shingle sets of all texts, or of all their lines.
 
 The method is a prefix join. The shingles of a set are put into one order for the whole corpus,
-frequent ones last; two sets can only reach the similarity if the first few shingles of each
-(the prefix) share one. So only prefixes are shuffled, by shingle, and only sets that meet there
-and share enough for their sizes there are compared in full.
-
-Large groups never turn into all their pairs. Sets that are equal count as one (their
-fingerprints match). Where more than ``PAIRED`` different sets meet in one shingle, each is first
-compared with one leader, the set with the fewest shingles of its own: among edited copies that is
-the one nearest to the original. After linked sets have been merged, only sets that are still in
-another group than most of them are compared with all the rest, and only where enough of both
-prefixes meets anything. Every pair that could join two groups is compared, so the groups are
-exactly those of all links.
+rare ones first; two sets can only reach the similarity if the first few shingles of each (the
+prefix) share one. So only prefixes are shuffled, by shingle. How rare a shingle is comes from a
+count sketch of fixed size; any order keeps the join exact.
+
+Sets that are equal count as one (their fingerprints match). Where more than ``PAIRED`` different
+sets meet in one shingle, not all their pairs are made. Each set is first compared with one leader
+only, so that most of a large group is settled at once. What that leaves open is compared with the
+others of its shingles, if their bitmaps allow it: the bits in which the bitmaps of two sets differ
+are at most as many as the shingles that only one of them holds. So a pair that is dropped can't link.
 
 Shingles are 53-bit hashes and sets 64-bit fingerprints.
 """
@@ -35,6 +33,11 @@ from solarspark.operators.dimensions import bounded_broadcast
 PAIRED = 2
 _FLUSH = 1 << 20
 _TOKEN = np.uint64(2**53 - 1)
+#: Cells of the count sketch, and how many of them travel in one row.
+CELLS = 1 << 20
+_PART = 1 << 16
+#: Each set's bitmap has so many 64-bit words.
+BITMAP = 8
 
 POSTING = np.dtype([("token", "<u8"), ("set", "<i8"), ("n", "<u4")])
 UNIT = np.dtype([("doc", "<i8"), ("text_hash", "<i8"), ("line", "<i8"), ("set", "<i8"), ("n", "<i8")])
@@ -48,9 +51,6 @@ class Rule:
     at_least: int = 80
     over: int = 100
     by_line: bool = False
-    #: Share of all units from which a shingle counts as frequent. At most (mean set size / share)
-    #: shingles can reach it, which bounds the table that is broadcast.
-    frequent: float = 0.0002
 
 
 @dataclass
@@ -65,13 +65,9 @@ class Sets:
     tokens: np.ndarray
 
 
-def unit_sets(column: pa.Array, rule: Rule, frequent: tuple[np.ndarray, np.ndarray] | None = None) -> Iterator[Sets]:
+def unit_sets(column: pa.Array, rule: Rule, levels: np.ndarray | None = None) -> Iterator[Sets]:
     """Sets of every unit of a text column; units without words have size 0 and fingerprint 0."""
     data_all, offsets = buffer_of(column)
-    seen = None
-    if frequent is not None and len(frequent[0]):
-        seen = np.zeros(1 << 22, bool)
-        seen[frequent[0] & np.uint64((1 << 22) - 1)] = True
     for a, b in slices(offsets):
         data, cuts = data_all[offsets[a] : offsets[b]], offsets[a:b] - offsets[a]
         if rule.by_line:
@@ -87,11 +83,8 @@ def unit_sets(column: pa.Array, rule: Rule, frequent: tuple[np.ndarray, np.ndarr
         unit = np.searchsorted(starts, w0, "right") - 1
         hashes, unit = shingles(hash_spans(data, w0, w1), unit, len(starts), rule.k)
         tokens = hashes >> np.uint64(11)
-        if seen is not None:
-            maybe = np.flatnonzero(seen[tokens & np.uint64((1 << 22) - 1)])
-            at = np.minimum(np.searchsorted(frequent[0], tokens[maybe]), len(frequent[0]) - 1)
-            hit = frequent[0][at] == tokens[maybe]
-            tokens[maybe[hit]] |= frequent[1][at[hit]] << np.uint64(53)
+        if levels is not None:
+            tokens |= levels[tokens & np.uint64(CELLS - 1)].astype(np.uint64) << np.uint64(53)
         groups = np.arange(0, len(starts), 256)
         for g, lo, hi in zip(groups, np.searchsorted(unit, groups), np.searchsorted(unit, groups + 256)):
             size = min(256, len(starts) - g)
@@ -105,49 +98,47 @@ def unit_sets(column: pa.Array, rule: Rule, frequent: tuple[np.ndarray, np.ndarr
             yield Sets(row[g : g + size] + a, line[g : g + size], n, marks.view(np.int64), first, keys)
 
 
-def _count_frequent(rule: Rule):
-    """Per task, count in how many units each shingle is and keep those in a good share of them."""
-
-    def flush(parts: list[np.ndarray], units: int) -> pa.RecordBatch:
-        tokens = np.sort(np.concatenate(parts))
-        edge = np.flatnonzero(np.concatenate([[True], tokens[1:] != tokens[:-1], [True]]))
-        n = np.diff(edge)
-        keep = n >= max(3, rule.frequent * units)
-        token, n = np.append(tokens[edge[:-1]][keep].view(np.int64), -1), np.append(n[keep], units)
-        return pa.record_batch([pa.array(token), pa.array(n)], ["token", "n"])
+def _count_cells(rule: Rule):
+    """Per task, count the shingles of all units in the cells of one sketch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, units, held = [], 0, 0
+        cells = np.zeros(CELLS, np.int64)
         for batch in batches:
             for s in unit_sets(batch.column(0), rule):
-                parts.append(s.tokens)
-                units, held = units + int((s.n > 0).sum()), held + len(s.tokens)
-                if held > 8 * _FLUSH:
-                    yield flush(parts, units)
-                    parts, units, held = [], 0, 0
-        if held:
-            yield flush(parts, units)
+                np.add.at(cells, (s.tokens & np.uint64(CELLS - 1)).astype(np.int64), 1)
+        # A count past 65,535 in one task is in the highest level anyway.
+        parts = np.minimum(cells, 65535).astype("<u2").reshape(-1, _PART)
+        if cells.any():
+            yield pa.record_batch([pa.array(range(len(parts)), pa.int32()), pa.array([p.tobytes() for p in parts])], ["part", "cells"])
 
     return run
 
 
-def frequent_shingles(docs: DataFrame, rule: Rule, text: str = "text") -> tuple[np.ndarray, np.ndarray]:
-    """Shingles in a share of at least ``rule.frequent`` of all units, with a rank from 1 to 7 by count.
+def _add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for part, cells in zip(batch.column(0).to_pylist(), batch.column(1)):
+            sums[part] = sums.get(part, 0) + np.frombuffer(cells.as_buffer(), "<u2").astype(np.int64)
+    if sums:
+        yield pa.record_batch([pa.array(sums, pa.int32()), pa.array([c.tobytes() for c in sums.values()])], ["part", "cells"])
+
+
+def shingle_levels(docs: DataFrame, rule: Rule, text: str = "text") -> np.ndarray:
+    """For every cell of the sketch a level from 0 (rare) to 7, doubling counts apart.
 
-    Each is frequent in some task's part, so counting those alone finds all that matter; an order
-    that misses one is still the same for all sets, and the join stays exact.
+    Its size is the same for any corpus. Shingles that share a cell share its level.
     """
-    counted = docs.select(text).mapInArrow(_count_frequent(rule), "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-    counted = stored(counted, "frequent")
-    units = (counted.where("token = -1").first() or [0, 0])[1]  # each task also tells how many units it had
-    got = counted.where((F.col("token") >= 0) & (F.col("n") >= units * rule.frequent)).toArrow()
-    token, n = got["token"].to_numpy().view(np.uint64), got["n"].to_numpy()
-    rank = np.clip(7 + np.floor(np.log2(n / max(units, 1)) / 2), 1, 7).astype(np.uint64)
-    order = np.argsort(token)
-    return token[order], rank[order]
+    parts = len(range(0, CELLS, _PART))
+    summed = (docs.select(text).mapInArrow(_count_cells(rule), "part int, cells binary")
+              .repartition(parts, "part").mapInArrow(_add_cells, "part int, cells binary"))
+    cells = np.zeros((parts, _PART), np.int64)
+    for row in summed.collect():
+        cells[row.part] = np.frombuffer(row.cells, np.int64)
+    cells = cells.ravel()
+    return np.clip(np.log2(np.maximum(cells, 1) / max(1.0, cells.mean())), 0, 7).astype(np.uint8)
 
 
-def _emit_postings(rule: Rule, frequent, buckets: int):
+def _emit_postings(rule: Rule, levels, buckets: int):
     """Rows (bucket, postings, units): the prefixes of a task's sets, dealt by shingle."""
 
     def flush(postings: list[np.ndarray], units: list[np.ndarray]) -> pa.RecordBatch:
@@ -163,11 +154,10 @@ def _emit_postings(rule: Rule, frequent, buckets: int):
         return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))], ["bucket", "postings", "units"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = frequent.value
         postings, units, held = [], [], 0
         for batch in batches:
             doc, text_hash = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-            for s in unit_sets(batch.column(2), rule, common):
+            for s in unit_sets(batch.column(2), rule, levels.value):
                 use = np.ones(len(s.n), bool) if not rule.by_line else s.n > 0
                 unit = np.zeros(int(use.sum()), UNIT)
                 unit["doc"], unit["text_hash"] = doc[s.row[use]], text_hash[s.row[use]]
@@ -271,6 +261,19 @@ def _meet(rule: Rule):
     return run
 
 
+def bitmaps(s: Sets, use: np.ndarray) -> np.ndarray:
+    """Bit i of a set's bitmap tells whether an odd number of its shingles falls on i."""
+    size = 64 * BITMAP
+    out = np.zeros((len(use), BITMAP), np.int64)
+    for i, unit in enumerate(use):
+        on = s.tokens[s.first[unit] : s.first[unit] + s.n[unit]] & np.uint64(size - 1)
+        out[i] = np.packbits(np.bincount(on.astype(np.int64), minlength=size) & 1).view(np.int64)
+    return out
+
+
+BITS = [f"b{i}" for i in range(BITMAP)]
+
+
 def _needed_sets(rule: Rule):
     """The shingle sets of the lines that each row names (of the whole text: line 0)."""
 
@@ -283,7 +286,8 @@ def _needed_sets(rule: Rule):
                 use = np.flatnonzero(np.isin(s.row * 2**32 + s.line, keys) & (s.n > 0))
                 if len(use):
                     found = [s.tokens[s.first[i] : s.first[i] + s.n[i]].tobytes() for i in use]
-                    yield pa.record_batch([pa.array(s.set[use]), pa.array(found, pa.binary())], ["set", "tokens"])
+                    bits = [pa.array(b) for b in np.ascontiguousarray(bitmaps(s, use).T)]
+                    yield pa.record_batch([pa.array(s.set[use]), pa.array(found, pa.binary()), *bits], ["set", "tokens", *BITS])
 
     return run
 
@@ -302,99 +306,145 @@ def _compare(rule: Rule):
     return run
 
 
-def _verified(pairs: DataFrame, units: DataFrame, docs: DataFrame, rule: Rule) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose whole sets reach the similarity.
-
-    Sets are made anew from one text each, for the sets in question only.
-    """
-    sets = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    places = (units.join(sets, "set", "left_semi").groupBy("set")
+def _sets_of(wanted: DataFrame, units: DataFrame, docs: DataFrame, rule: Rule) -> DataFrame:
+    """Shingles and bitmaps of the sets in ``wanted``, made anew from one text each."""
+    places = (units.join(wanted.select("set").distinct(), "set", "left_semi").groupBy("set")
               .agg(F.min(F.struct("doc", "text_hash", "line")).alias("at"))
               .groupBy("at.doc", "at.text_hash").agg(F.collect_list("at.line").alias("lines")))
     texts = docs.join(bounded_broadcast(stored(places, "places"), 16 << 20), ["doc", "text_hash"]).select("text", "lines")
-    found = stored(texts.mapInArrow(_needed_sets(rule), "set long, tokens binary").dropDuplicates(["set"]), "sets")
-    both = (pairs.join(found.select(F.col("set").alias("a"), F.col("tokens").alias("x")), "a")
-            .join(found.select(F.col("set").alias("b"), F.col("tokens").alias("y")), "b"))
+    schema = ", ".join(["set long", "tokens binary", *(f"{b} long" for b in BITS)])
+    return stored(texts.mapInArrow(_needed_sets(rule), schema).dropDuplicates(["set"]), "sets")
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose whole sets reach the similarity."""
+    both = (pairs.join(sets.select(F.col("set").alias("a"), F.col("tokens").alias("x")), "a")
+            .join(sets.select(F.col("set").alias("b"), F.col("tokens").alias("y")), "b"))
     return both.select("a", "b", "x", "y").mapInArrow(_compare(rule), "a long, b long")
 
 
-def similar_sets(docs: DataFrame, rule: Rule, doc_id: str = "doc_id", text: str = "text") -> tuple[DataFrame, DataFrame]:
-    """Link the units of ``docs``, whose ids are whole numbers.
+@dataclass(frozen=True)
+class Met:
+    """What the prefixes of a corpus tell.
 
-    Returns the units (doc, text_hash, line, set, n) and the groups of linked sets (set, root);
-    a set without links to different sets has no row among the groups. Rows without an id take
-    no part. Units without words have size 0; among lines they are left out.
+    ``units``: doc, text_hash, line, set, n. ``pairs``: sets (a, b) that may link. ``crowded``: one
+    row per set in crowded shingles, with those shingles (``at``), its size and its bitmap.
+    ``sets``: the shingles of all sets in either.
+    """
+
+    units: DataFrame
+    pairs: DataFrame
+    crowded: DataFrame
+    sets: DataFrame
+
+
+def meet(docs: DataFrame, rule: Rule, doc_id: str = "doc_id", text: str = "text") -> Met:
+    """Bring the sets of ``docs`` together by the shingles of their prefixes.
+
+    Ids are whole numbers; rows without an id take no part. Units without words have size 0; among
+    lines they are left out.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(doc_id).cast("long").alias("doc"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text")).where("doc IS NOT NULL")
-    frequent = spark.sparkContext.broadcast(frequent_shingles(docs, rule))
+    levels = spark.sparkContext.broadcast(shingle_levels(docs, rule))
     buckets = shuffle_partitions(spark)
-    met = (docs.mapInArrow(_emit_postings(rule, frequent, buckets), "bucket int, postings binary, units binary")
+    met = (docs.mapInArrow(_emit_postings(rule, levels, buckets), "bucket int, postings binary, units binary")
            .repartition(buckets, "bucket").mapInArrow(_meet(rule), OUT))
     met = stored(met, "met")
     units = met.where("kind = 0").select(*(F.col(x).alias(y) for x, y in zip("abcde", UNIT.names)))
-    shared = met.where("kind = 1").groupBy("a", "b").agg(F.sum("c").alias("c"), F.max("d").alias("d"))
-    # A pair that also meets in crowded shingles may be counted short here; the step across groups has it.
-    pairs = shared.where("c >= d").select("a", "b")
-    crowded = met.where("kind = 2").select(F.col("a").alias("token"), F.col("b").alias("set"), F.col("c").alias("n"))
-    any_crowded = not crowded.isEmpty()
-    if any_crowded:
-        crowded = stored(_with_met(crowded, shared), "crowded")
-        pairs = pairs.union(_with_leaders(crowded, rule)).distinct()
+    # A pair that also meets in crowded shingles may be counted short here; the crowded ones have it.
+    pairs = met.where("kind = 1").groupBy("a", "b").agg(F.sum("c").alias("c"), F.max("d").alias("d")).where("c >= d").select("a", "b")
     pairs = stored(pairs, "pairs")
-    links = stored(_verified(pairs, units, docs, rule), "links")
-    groups = connected(links)
-    if any_crowded:
-        more = stored(_across_groups(crowded, groups, shared, rule).join(pairs, ["a", "b"], "left_anti"), "across")
-        if not more.isEmpty():
-            groups = connected(links.union(_verified(more, units, docs, rule)))
-    return units, groups
+    crowded = (met.where("kind = 2").groupBy(F.col("b").alias("set"))
+               .agg(F.max("c").alias("n"), F.collect_list("a").alias("at")))
+    crowded = stored(crowded, "crowded")
+    sets = _sets_of(crowded.select("set").union(pairs.select(F.explode(F.array("a", "b")))), units, docs, rule)
+    return Met(units, pairs, stored(crowded.join(sets.select("set", *BITS), "set"), "crowded"), sets)
 
 
-def _with_met(crowded: DataFrame, shared: DataFrame) -> DataFrame:
-    """Add ``met``: how many shingles of the set's prefix any other set has in its own."""
-    each = crowded.select("set", F.lit(1).cast("long").alias("k")).union(shared.select(F.explode(F.array("a", "b")), "c"))
-    return crowded.join(each.groupBy("set").agg(F.sum("k").alias("met")), "set")
+def _apart(x: str, y: str) -> Column:
+    """The number of bits in which two bitmaps differ."""
+    return sum((F.bit_count(F.col(x + b).bitwiseXOR(F.col(y + b))) for b in BITS), F.lit(0))
 
 
-def _needed(x: str, y: str, rule: Rule) -> Column:
-    """``need_in_prefix`` of the sizes in two columns."""
-    common = F.ceil((F.col(x) + F.col(y)) * rule.at_least / F.lit(rule.at_least + rule.over) - 1e-9)
-    return common + 1 - F.ceil(F.greatest(x, y) * rule.at_least / F.lit(rule.over) - 1e-9)
+def _may_link(x: str, y: str, rule: Rule) -> Column:
+    """Whether sizes and bitmaps of two sets leave room for a link."""
+    n, m = F.col(f"{x}n"), F.col(f"{y}n")
+    near = F.least(n, m) * rule.over >= F.greatest(n, m) * rule.at_least
+    return near & (_apart(x, y) * (rule.over + rule.at_least) <= (n + m) * (rule.over - rule.at_least))
 
 
-def _may_link(x: str, y: str, rule: Rule) -> Column:
-    """Whether two sets are near in size and meet enough others to share what they need.
+def _named(prefix: str, *columns: str) -> list[Column]:
+    return [F.col(c).alias(prefix + c) for c in columns]
 
-    It depends on the two sets alone, so it keeps or drops all shingles of a pair together.
+
+def with_leaders(crowded: DataFrame, rank: Column, rule: Rule) -> DataFrame:
+    """One pair (set, leader) for each set that may link with a leader of its crowded shingles.
+
+    A shingle's leader is its set of least ``rank``; a set takes the leader whose bitmap is nearest.
     """
-    n, m, met = f"{x}n", f"{y}n", F.least(f"{x}met", f"{y}met")
-    return (F.least(n, m) * rule.over >= F.greatest(n, m) * rule.at_least) & (met >= _needed(n, m, rule))
+    each = crowded.select("set", "n", *BITS, rank.alias("rank"), F.explode("at").alias("token"))
+    lead = each.groupBy("token").agg(F.min(F.struct("rank", "set", "n", *BITS)).alias("lead")).select("token", *(
+        F.col(f"lead.{c}").alias(f"l_{c}") for c in ("set", "n", *BITS)))
+    led = each.join(lead, "token").where((F.col("set") != F.col("l_set")) & _may_link("", "l_", rule))
+    return led.groupBy("set").agg(F.min(F.struct(_apart("", "l_").alias("apart"), "l_set")).alias("best")).select("set", F.col("best.l_set").alias("leader"))
 
 
-def _with_leaders(crowded: DataFrame, rule: Rule) -> DataFrame:
-    """One pair for each set in crowded shingles: with the best leader among those shingles."""
-    own = (F.col("n") - F.ceil(F.col("n") * rule.at_least / F.lit(rule.over) - 1e-9) + 1 - F.col("met")).alias("own")
-    lead = crowded.groupBy("token").agg(F.min(F.struct(own, F.col("set").alias("leader"), F.col("n").alias("l_n"), F.col("met").alias("l_met"))).alias("lead"))
-    led = crowded.join(lead.select("token", "lead.*"), "token").where((F.col("set") != F.col("leader")) & _may_link("", "l_", rule))
-    best = led.groupBy("set").agg(F.min(F.struct("own", "leader")).alias("lead"))
-    return best.select(F.least("set", "lead.leader").alias("a"), F.greatest("set", "lead.leader").alias("b"))
+def _ordered(x: str, y: str) -> list[Column]:
+    return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
 
 
-def _across_groups(crowded: DataFrame, groups: DataFrame, shared: DataFrame, rule: Rule) -> DataFrame:
-    """Pairs from different groups that meet in crowded shingles and share enough in all.
+def similar_sets(docs: DataFrame, rule: Rule, doc_id: str = "doc_id", text: str = "text") -> tuple[DataFrame, DataFrame]:
+    """The units of ``docs`` (see ``Met``) and the groups of linked sets (set, root).
 
-    One side of each pair lies outside the shingle's largest group, so a large group of near
-    copies costs as many pairs as there are outsiders, never its own square.
+    A set without links to different sets has no row among the groups.
     """
-    placed = crowded.join(groups, "set", "left").withColumn("root", F.coalesce("root", "set"))
+    met = meet(docs, rule, doc_id, text)
+    # Among edited copies, the one that shares most of its prefix is nearest to the original.
+    own = F.col("n") - F.ceil(F.col("n") * rule.at_least / F.lit(rule.over) - 1e-9) + 1 - F.size("at")
+    led = with_leaders(met.crowded, own, rule).select(*_ordered("set", "leader"))
+    pairs = stored(met.pairs.union(led).distinct(), "pairs")
+    links = stored(_verified(pairs, met.sets, rule), "links")
+    groups = connected(links)
+    more = stored(_across_groups(met.crowded, groups, rule).join(pairs, ["a", "b"], "left_anti"), "across")
+    if not more.isEmpty():
+        groups = connected(links.union(_verified(more, met.sets, rule)))
+    return met.units, groups
+
+
+def _across_groups(crowded: DataFrame, groups: DataFrame, rule: Rule) -> DataFrame:
+    """Pairs from different groups that meet in crowded shingles and may link.
+
+    One side of each pair lies outside the shingle's largest group.
+    """
+    placed = crowded.join(groups, "set", "left").withColumn("root", F.coalesce("root", "set")).withColumn("token", F.explode("at")).drop("at")
     sizes = placed.groupBy("token", "root").count()
     main = sizes.groupBy("token").agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("k")).where("k > 1").drop("k")
     placed = placed.join(main, "token")
-    x = placed.where("root <> main").select("token", *(F.col(c).alias(f"x_{c}") for c in ("set", "n", "met", "root")))
-    met = (x.join(placed, "token")
-           .where((F.col("x_root") != F.col("root")) & ((F.col("root") == F.col("main")) | (F.col("x_set") < F.col("set")))
-                  & _may_link("x_", "", rule))
-           .groupBy(F.least("x_set", "set").alias("a"), F.greatest("x_set", "set").alias("b"))
-           .agg(F.count("*").alias("here"), F.max(_needed("x_n", "n", rule)).alias("need")))
-    return met.join(shared, ["a", "b"], "left").where(F.col("here") + F.coalesce("c", F.lit(0)) >= F.col("need")).select("a", "b")
+    x = placed.where("root <> main").select("token", *_named("x_", "set", "n", "root", *BITS))
+    return (x.join(placed, (x["token"] == placed["token"]) & (F.col("x_root") != F.col("root"))
+                   & ((F.col("root") == F.col("main")) | (F.col("x_set") < F.col("set"))) & _may_link("x_", "", rule))
+            .select(*_ordered("x_set", "set")).distinct())
+
+
+def repeating_sets(docs: DataFrame, rule: Rule, doc_id: str = "doc_id", text: str = "text") -> tuple[DataFrame, DataFrame]:
+    """The units of ``docs`` (see ``Met``) and the sets (set) that link with one that stands earlier.
+
+    A set stands where its first unit does, by document id, line and text hash.
+    """
+    met = meet(docs, rule, doc_id, text)
+    concerned = met.sets.select("set")
+    place = stored(met.units.join(concerned, "set", "left_semi").groupBy("set").agg(F.min(F.struct("doc", "line", "text_hash")).alias("place")), "standing")
+    crowded = met.crowded.join(place, "set")
+    standing = place.select(F.col("set").alias("a"), F.col("place").alias("a_at")), place.select(F.col("set").alias("b"), F.col("place").alias("b_at"))
+    pairs = met.pairs.join(standing[0], "a").join(standing[1], "b")
+    later = pairs.select(F.when(F.col("a_at") > F.col("b_at"), F.col("a")).otherwise(F.col("b")).alias("a"),
+                         F.when(F.col("a_at") > F.col("b_at"), F.col("b")).otherwise(F.col("a")).alias("b"))
+    # A leader stands first in its shingle, so a set that links with it is settled.
+    tried = stored(later.union(with_leaders(crowded, F.col("place"), rule)).distinct(), "pairs")
+    settled = stored(_verified(tried, met.sets, rule).select(F.col("a").alias("set")).distinct(), "settled")
+    each = crowded.withColumn("token", F.explode("at")).drop("at")
+    x = each.join(settled, "set", "left_anti").select(F.col("token").alias("x_token"), *_named("x_", "set", "n", "place", *BITS))
+    more = (x.join(each, (F.col("x_token") == F.col("token")) & (F.col("place") < F.col("x_place")) & _may_link("x_", "", rule))
+            .select(F.col("x_set").alias("a"), F.col("set").alias("b")).distinct().join(tried, ["a", "b"], "left_anti"))
+    return met.units, settled.union(_verified(stored(more, "more"), met.sets, rule).select("a")).distinct()
