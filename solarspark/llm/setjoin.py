@@ -36,11 +36,9 @@ _TOKEN = np.uint64(2**53 - 1)
 #: Cells of the count sketch, and how many of them travel in one row.
 CELLS = 1 << 20
 _PART = 1 << 16
-#: Each set's bitmap has so many 64-bit words.
-BITMAP = 8
 
 POSTING = np.dtype([("token", "<u8"), ("set", "<i8"), ("n", "<u4")])
-UNIT = np.dtype([("doc", "<i8"), ("text_hash", "<i8"), ("line", "<i8"), ("set", "<i8"), ("n", "<i8")])
+UNIT = ["doc", "text_hash", "line", "set", "n"]
 
 
 @dataclass(frozen=True)
@@ -52,6 +50,15 @@ class Rule:
     over: int = 100
     by_line: bool = False
 
+    @property
+    def bits(self) -> list[str]:
+        """Columns of a set's bitmap, 64 bits each; lines have small sets."""
+        return ["b0"] if self.by_line else [f"b{i}" for i in range(8)]
+
+    @property
+    def unit(self) -> np.dtype:
+        return np.dtype([(c, "<i8") for c in [*UNIT, *self.bits]])
+
 
 @dataclass
 class Sets:
@@ -138,6 +145,13 @@ def shingle_levels(docs: DataFrame, rule: Rule, text: str = "text") -> np.ndarra
     return np.clip(np.log2(np.maximum(cells, 1) / max(1.0, cells.mean())), 0, 7).astype(np.uint8)
 
 
+def bitmaps(s: Sets, words: int) -> np.ndarray:
+    """Bit i of a set's bitmap tells whether an odd number of its shingles falls on i."""
+    size = 64 * words
+    at = np.repeat(np.arange(len(s.n)) * size, s.n) + (s.tokens & np.uint64(size - 1)).astype(np.int64)
+    return np.packbits(np.bincount(at, minlength=len(s.n) * size).reshape(len(s.n), size) & 1, axis=1).view(np.int64)
+
+
 def _emit_postings(rule: Rule, levels, buckets: int):
     """Rows (bucket, postings, units): the prefixes of a task's sets, dealt by shingle."""
 
@@ -159,9 +173,11 @@ def _emit_postings(rule: Rule, levels, buckets: int):
             doc, text_hash = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
             for s in unit_sets(batch.column(2), rule, levels.value):
                 use = np.ones(len(s.n), bool) if not rule.by_line else s.n > 0
-                unit = np.zeros(int(use.sum()), UNIT)
+                unit = np.zeros(int(use.sum()), rule.unit)
                 unit["doc"], unit["text_hash"] = doc[s.row[use]], text_hash[s.row[use]]
                 unit["line"], unit["set"], unit["n"] = s.line[use], s.set[use], s.n[use]
+                for name, words in zip(rule.bits, bitmaps(s, len(rule.bits)).T):
+                    unit[name] = words[use]
                 units.append(unit)
                 # A set too small to link with a different one is complete with its fingerprint.
                 able = s.n * (rule.over - rule.at_least) >= max(1, rule.at_least)
@@ -196,22 +212,19 @@ def need_in_prefix(na: np.ndarray, nb: np.ndarray, rule: Rule) -> np.ndarray:
     return common + 1 + (-rule.at_least * np.maximum(na, nb) // rule.over)
 
 
-def _counted(pairs: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+def _counted(pairs: list[tuple[np.ndarray, ...]], rule: Rule) -> pa.RecordBatch:
     """One row per pair of sets: how many shingles they share here, how many they need in all."""
     a, b, need = (np.concatenate(x) for x in zip(*pairs))
     order = np.lexsort((b, a))
     a, b, need = a[order], b[order], need[order]
     edge = np.flatnonzero(np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1]), [True]]))
-    return _rows(1, a[edge[:-1]], b[edge[:-1]], np.diff(edge), need[edge[:-1]])
-
+    return _rows(1, rule, a[edge[:-1]], b[edge[:-1]], np.diff(edge), need[edge[:-1]])
 
-OUT = "kind int, a long, b long, c long, d long, e long"
 
-
-def _rows(kind: int, *columns: np.ndarray) -> pa.RecordBatch:
-    n = len(columns[0])
-    filled = [np.asarray(c).astype(np.int64) for c in columns] + [np.zeros(n, np.int64)] * (5 - len(columns))
-    return pa.record_batch([pa.array(np.full(n, kind, np.int32)), *map(pa.array, filled)], ["kind", *"abcde"])
+def _rows(kind: int, rule: Rule, *columns: np.ndarray) -> pa.RecordBatch:
+    n, names = len(columns[0]), [*"abcde", *rule.bits]
+    filled = [pa.array(np.asarray(c).astype(np.int64)) for c in columns] + [pa.nulls(n, pa.int64())] * (len(names) - len(columns))
+    return pa.record_batch([pa.array(np.full(n, kind, np.int32)), *filled], ["kind", *names])
 
 
 def _meet(rule: Rule):
@@ -222,9 +235,9 @@ def _meet(rule: Rule):
         parts = []
         for batch in batches:
             for postings, units in zip(batch.column(1), batch.column(2)):
-                unit = np.frombuffer(units.as_buffer(), UNIT)
+                unit = np.frombuffer(units.as_buffer(), rule.unit)
                 if len(unit):
-                    yield _rows(0, *(unit[c] for c in UNIT.names))
+                    yield _rows(0, rule, *(unit[c] for c in unit.dtype.names))
                 parts.append(np.frombuffer(postings.as_buffer(), POSTING))
         post = np.concatenate(parts) if parts else np.zeros(0, POSTING)
         post = post[np.argsort(post["token"], kind="stable")]
@@ -250,30 +263,17 @@ def _meet(rule: Rule):
             pairs.append((post["set"][pair], post["set"][pair + step], need_in_prefix(n[pair], n[pair + step], rule)))
             held += len(pair)
             if held > _FLUSH:
-                yield _counted(pairs)
+                yield _counted(pairs, rule)
                 pairs, held = [], 0
         if held:
-            yield _counted(pairs)
+            yield _counted(pairs, rule)
         many = np.flatnonzero(size > PAIRED)
         if len(many):
-            yield _rows(2, post["token"][many], post["set"][many], n[many])
+            yield _rows(2, rule, post["token"][many], post["set"][many], n[many])
 
     return run
 
 
-def bitmaps(s: Sets, use: np.ndarray) -> np.ndarray:
-    """Bit i of a set's bitmap tells whether an odd number of its shingles falls on i."""
-    size = 64 * BITMAP
-    out = np.zeros((len(use), BITMAP), np.int64)
-    for i, unit in enumerate(use):
-        on = s.tokens[s.first[unit] : s.first[unit] + s.n[unit]] & np.uint64(size - 1)
-        out[i] = np.packbits(np.bincount(on.astype(np.int64), minlength=size) & 1).view(np.int64)
-    return out
-
-
-BITS = [f"b{i}" for i in range(BITMAP)]
-
-
 def _needed_sets(rule: Rule):
     """The shingle sets of the lines that each row names (of the whole text: line 0)."""
 
@@ -286,8 +286,7 @@ def _needed_sets(rule: Rule):
                 use = np.flatnonzero(np.isin(s.row * 2**32 + s.line, keys) & (s.n > 0))
                 if len(use):
                     found = [s.tokens[s.first[i] : s.first[i] + s.n[i]].tobytes() for i in use]
-                    bits = [pa.array(b) for b in np.ascontiguousarray(bitmaps(s, use).T)]
-                    yield pa.record_batch([pa.array(s.set[use]), pa.array(found, pa.binary()), *bits], ["set", "tokens", *BITS])
+                    yield pa.record_batch([pa.array(s.set[use]), pa.array(found, pa.binary())], ["set", "tokens"])
 
     return run
 
@@ -306,36 +305,39 @@ def _compare(rule: Rule):
     return run
 
 
-def _sets_of(wanted: DataFrame, units: DataFrame, docs: DataFrame, rule: Rule) -> DataFrame:
-    """Shingles and bitmaps of the sets in ``wanted``, made anew from one text each."""
-    places = (units.join(wanted.select("set").distinct(), "set", "left_semi").groupBy("set")
+def _verified(pairs: DataFrame, met: Met, rule: Rule) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose whole sets reach the similarity.
+
+    Sets are made anew from one text each, for the sets in question only.
+    """
+    sets = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+    places = (met.units.join(sets, "set", "left_semi").groupBy("set")
               .agg(F.min(F.struct("doc", "text_hash", "line")).alias("at"))
               .groupBy("at.doc", "at.text_hash").agg(F.collect_list("at.line").alias("lines")))
-    texts = docs.join(bounded_broadcast(stored(places, "places"), 16 << 20), ["doc", "text_hash"]).select("text", "lines")
-    schema = ", ".join(["set long", "tokens binary", *(f"{b} long" for b in BITS)])
-    return stored(texts.mapInArrow(_needed_sets(rule), schema).dropDuplicates(["set"]), "sets")
+    texts = met.docs.join(bounded_broadcast(stored(places, "places"), 16 << 20), ["doc", "text_hash"]).select("text", "lines")
+    found = stored(texts.mapInArrow(_needed_sets(rule), "set long, tokens binary").dropDuplicates(["set"]), "sets")
+    both = (pairs.join(found.select(F.col("set").alias("a"), F.col("tokens").alias("x")), "a")
+            .join(found.select(F.col("set").alias("b"), F.col("tokens").alias("y")), "b"))
+    return both.select("a", "b", "x", "y").mapInArrow(_compare(rule), "a long, b long")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, rule: Rule) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose whole sets reach the similarity."""
-    both = (pairs.join(sets.select(F.col("set").alias("a"), F.col("tokens").alias("x")), "a")
-            .join(sets.select(F.col("set").alias("b"), F.col("tokens").alias("y")), "b"))
-    return both.select("a", "b", "x", "y").mapInArrow(_compare(rule), "a long, b long")
+PLACE = ("doc", "line", "text_hash")
 
 
 @dataclass(frozen=True)
 class Met:
     """What the prefixes of a corpus tell.
 
-    ``units``: doc, text_hash, line, set, n. ``pairs``: sets (a, b) that may link. ``crowded``: one
-    row per set in crowded shingles, with those shingles (``at``), its size and its bitmap.
-    ``sets``: the shingles of all sets in either.
+    ``docs``: doc, text_hash, text. ``units``: doc, text_hash, line, set, n and bitmaps. ``pairs``:
+    sets (a, b) that may link. ``crowded``: one row per set in crowded shingles, with those shingles
+    (``at``), its size, its bitmap, its ``place``, the first (doc, line, text_hash), and ``met``, how
+    many shingles of its prefix any other set has in its own, ``few`` of them not crowded.
     """
 
+    docs: DataFrame
     units: DataFrame
     pairs: DataFrame
     crowded: DataFrame
-    sets: DataFrame
 
 
 def meet(docs: DataFrame, rule: Rule, doc_id: str = "doc_id", text: str = "text") -> Met:
@@ -349,29 +351,49 @@ def meet(docs: DataFrame, rule: Rule, doc_id: str = "doc_id", text: str = "text"
     levels = spark.sparkContext.broadcast(shingle_levels(docs, rule))
     buckets = shuffle_partitions(spark)
     met = (docs.mapInArrow(_emit_postings(rule, levels, buckets), "bucket int, postings binary, units binary")
-           .repartition(buckets, "bucket").mapInArrow(_meet(rule), OUT))
+           .repartition(buckets, "bucket").mapInArrow(_meet(rule), ", ".join(["kind int", *(f"{c} long" for c in [*"abcde", *rule.bits])])))
     met = stored(met, "met")
-    units = met.where("kind = 0").select(*(F.col(x).alias(y) for x, y in zip("abcde", UNIT.names)))
+    units = met.where("kind = 0").select(*(F.col(x).alias(y) for x, y in zip("abcde", UNIT)), *rule.bits)
     # A pair that also meets in crowded shingles may be counted short here; the crowded ones have it.
-    pairs = met.where("kind = 1").groupBy("a", "b").agg(F.sum("c").alias("c"), F.max("d").alias("d")).where("c >= d").select("a", "b")
-    pairs = stored(pairs, "pairs")
+    shared = met.where("kind = 1").groupBy("a", "b").agg(F.sum("c").alias("c"), F.max("d").alias("d"))
+    pairs = stored(shared.where("c >= d").select("a", "b"), "pairs")
     crowded = (met.where("kind = 2").groupBy(F.col("b").alias("set"))
                .agg(F.max("c").alias("n"), F.collect_list("a").alias("at")))
-    crowded = stored(crowded, "crowded")
-    sets = _sets_of(crowded.select("set").union(pairs.select(F.explode(F.array("a", "b")))), units, docs, rule)
-    return Met(units, pairs, stored(crowded.join(sets.select("set", *BITS), "set"), "crowded"), sets)
+    whole = units.groupBy("set").agg(F.min(F.struct(*PLACE)).alias("place"), *(F.first(b).alias(b) for b in rule.bits))
+    elsewhere = met.where("kind = 1").select(F.explode(F.array("a", "b")).alias("set"), "c").groupBy("set").agg(F.sum("c").alias("few"))
+    crowded = (crowded.join(whole, "set").join(elsewhere, "set", "left")
+               .withColumn("few", F.coalesce("few", F.lit(0))).withColumn("met", F.size("at") + F.col("few")))
+    return Met(docs, units, pairs, stored(crowded, "crowded"))
 
 
-def _apart(x: str, y: str) -> Column:
+def _apart(x: str, y: str, rule: Rule) -> Column:
     """The number of bits in which two bitmaps differ."""
-    return sum((F.bit_count(F.col(x + b).bitwiseXOR(F.col(y + b))) for b in BITS), F.lit(0))
+    return sum((F.bit_count(F.col(x + b).bitwiseXOR(F.col(y + b))) for b in rule.bits), F.lit(0))
+
+
+def _needed(x: str, y: str, rule: Rule) -> Column:
+    """``need_in_prefix`` of two sets."""
+    n, m = F.col(f"{x}n"), F.col(f"{y}n")
+    common = F.ceil((n + m) * rule.at_least / F.lit(rule.at_least + rule.over) - 1e-9)
+    return common + 1 - F.ceil(F.greatest(n, m) * rule.at_least / F.lit(rule.over) - 1e-9)
+
+
+def _sharing_enough(met: DataFrame, a: Column, b: Column, rule: Rule) -> DataFrame:
+    """Pairs (a, b) from rows of one shared shingle each, if the prefixes can share as many as they need."""
+    return (met.groupBy(a.alias("a"), b.alias("b"))
+            .agg(F.count("*").alias("here"), F.max(_needed("x_", "", rule) - F.least("x_few", "few")).alias("need"))
+            .where("here >= need").select("a", "b"))
 
 
 def _may_link(x: str, y: str, rule: Rule) -> Column:
-    """Whether sizes and bitmaps of two sets leave room for a link."""
+    """Whether sizes, prefixes and bitmaps of two sets leave room for a link.
+
+    The prefixes of linked sets share at least so many shingles as ``need_in_prefix`` tells.
+    """
     n, m = F.col(f"{x}n"), F.col(f"{y}n")
     near = F.least(n, m) * rule.over >= F.greatest(n, m) * rule.at_least
-    return near & (_apart(x, y) * (rule.over + rule.at_least) <= (n + m) * (rule.over - rule.at_least))
+    near &= F.least(f"{x}met", f"{y}met") >= _needed(x, y, rule)
+    return near & (_apart(x, y, rule) * (rule.over + rule.at_least) <= (n + m) * (rule.over - rule.at_least))
 
 
 def _named(prefix: str, *columns: str) -> list[Column]:
@@ -383,11 +405,11 @@ def with_leaders(crowded: DataFrame, rank: Column, rule: Rule) -> DataFrame:
 
     A shingle's leader is its set of least ``rank``; a set takes the leader whose bitmap is nearest.
     """
-    each = crowded.select("set", "n", *BITS, rank.alias("rank"), F.explode("at").alias("token"))
-    lead = each.groupBy("token").agg(F.min(F.struct("rank", "set", "n", *BITS)).alias("lead")).select("token", *(
-        F.col(f"lead.{c}").alias(f"l_{c}") for c in ("set", "n", *BITS)))
+    each = crowded.select("set", "n", "met", *rule.bits, rank.alias("rank"), F.explode("at").alias("token"))
+    lead = each.groupBy("token").agg(F.min(F.struct("rank", "set", "n", "met", *rule.bits)).alias("lead")).select("token", *(
+        F.col(f"lead.{c}").alias(f"l_{c}") for c in ("set", "n", "met", *rule.bits)))
     led = each.join(lead, "token").where((F.col("set") != F.col("l_set")) & _may_link("", "l_", rule))
-    return led.groupBy("set").agg(F.min(F.struct(_apart("", "l_").alias("apart"), "l_set")).alias("best")).select("set", F.col("best.l_set").alias("leader"))
+    return led.groupBy("set").agg(F.min(F.struct(_apart("", "l_", rule).alias("apart"), "l_set")).alias("best")).select("set", F.col("best.l_set").alias("leader"))
 
 
 def _ordered(x: str, y: str) -> list[Column]:
@@ -401,14 +423,14 @@ def similar_sets(docs: DataFrame, rule: Rule, doc_id: str = "doc_id", text: str
     """
     met = meet(docs, rule, doc_id, text)
     # Among edited copies, the one that shares most of its prefix is nearest to the original.
-    own = F.col("n") - F.ceil(F.col("n") * rule.at_least / F.lit(rule.over) - 1e-9) + 1 - F.size("at")
+    own = F.col("n") - F.ceil(F.col("n") * rule.at_least / F.lit(rule.over) - 1e-9) + 1 - F.col("met")
     led = with_leaders(met.crowded, own, rule).select(*_ordered("set", "leader"))
     pairs = stored(met.pairs.union(led).distinct(), "pairs")
-    links = stored(_verified(pairs, met.sets, rule), "links")
+    links = stored(_verified(pairs, met, rule), "links")
     groups = connected(links)
     more = stored(_across_groups(met.crowded, groups, rule).join(pairs, ["a", "b"], "left_anti"), "across")
     if not more.isEmpty():
-        groups = connected(links.union(_verified(more, met.sets, rule)))
+        groups = connected(links.union(_verified(more, met, rule)))
     return met.units, groups
 
 
@@ -421,10 +443,10 @@ def _across_groups(crowded: DataFrame, groups: DataFrame, rule: Rule) -> DataFra
     sizes = placed.groupBy("token", "root").count()
     main = sizes.groupBy("token").agg(F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("k")).where("k > 1").drop("k")
     placed = placed.join(main, "token")
-    x = placed.where("root <> main").select("token", *_named("x_", "set", "n", "root", *BITS))
-    return (x.join(placed, (x["token"] == placed["token"]) & (F.col("x_root") != F.col("root"))
-                   & ((F.col("root") == F.col("main")) | (F.col("x_set") < F.col("set"))) & _may_link("x_", "", rule))
-            .select(*_ordered("x_set", "set")).distinct())
+    x = placed.where("root <> main").select("token", *_named("x_", "set", "n", "met", "few", "root", *rule.bits))
+    met = x.join(placed, (x["token"] == placed["token"]) & (F.col("x_root") != F.col("root"))
+                 & ((F.col("root") == F.col("main")) | (F.col("x_set") < F.col("set"))) & _may_link("x_", "", rule))
+    return _sharing_enough(met, F.least("x_set", "set"), F.greatest("x_set", "set"), rule)
 
 
 def repeating_sets(docs: DataFrame, rule: Rule, doc_id: str = "doc_id", text: str = "text") -> tuple[DataFrame, DataFrame]:
@@ -433,18 +455,17 @@ def repeating_sets(docs: DataFrame, rule: Rule, doc_id: str = "doc_id", text: st
     A set stands where its first unit does, by document id, line and text hash.
     """
     met = meet(docs, rule, doc_id, text)
-    concerned = met.sets.select("set")
-    place = stored(met.units.join(concerned, "set", "left_semi").groupBy("set").agg(F.min(F.struct("doc", "line", "text_hash")).alias("place")), "standing")
-    crowded = met.crowded.join(place, "set")
-    standing = place.select(F.col("set").alias("a"), F.col("place").alias("a_at")), place.select(F.col("set").alias("b"), F.col("place").alias("b_at"))
-    pairs = met.pairs.join(standing[0], "a").join(standing[1], "b")
-    later = pairs.select(F.when(F.col("a_at") > F.col("b_at"), F.col("a")).otherwise(F.col("b")).alias("a"),
-                         F.when(F.col("a_at") > F.col("b_at"), F.col("b")).otherwise(F.col("a")).alias("b"))
+    ends = met.pairs.select(F.explode(F.array("a", "b")).alias("set"))
+    place = stored(met.units.join(ends, "set", "left_semi").groupBy("set").agg(F.min(F.struct(*PLACE)).alias("place")), "standing")
+    at_a, at_b = (place.select(F.col("set").alias(x), F.col("place").alias(f"{x}_at")) for x in "ab")
+    swap = F.col("a_at") < F.col("b_at")
+    later = met.pairs.join(at_a, "a").join(at_b, "b").select(F.when(swap, F.col("b")).otherwise(F.col("a")).alias("a"),
+                                                             F.when(swap, F.col("a")).otherwise(F.col("b")).alias("b"))
     # A leader stands first in its shingle, so a set that links with it is settled.
-    tried = stored(later.union(with_leaders(crowded, F.col("place"), rule)).distinct(), "pairs")
-    settled = stored(_verified(tried, met.sets, rule).select(F.col("a").alias("set")).distinct(), "settled")
-    each = crowded.withColumn("token", F.explode("at")).drop("at")
-    x = each.join(settled, "set", "left_anti").select(F.col("token").alias("x_token"), *_named("x_", "set", "n", "place", *BITS))
-    more = (x.join(each, (F.col("x_token") == F.col("token")) & (F.col("place") < F.col("x_place")) & _may_link("x_", "", rule))
-            .select(F.col("x_set").alias("a"), F.col("set").alias("b")).distinct().join(tried, ["a", "b"], "left_anti"))
-    return met.units, settled.union(_verified(stored(more, "more"), met.sets, rule).select("a")).distinct()
+    tried = stored(later.union(with_leaders(met.crowded, F.col("place"), rule)).distinct(), "pairs")
+    settled = stored(_verified(tried, met, rule).select(F.col("a").alias("set")).distinct(), "settled")
+    each = met.crowded.withColumn("token", F.explode("at")).drop("at")
+    x = each.join(settled, "set", "left_anti").select(F.col("token").alias("x_token"), *_named("x_", "set", "n", "met", "few", "place", *rule.bits))
+    seen = x.join(each, (F.col("x_token") == F.col("token")) & (F.col("place") < F.col("x_place")) & _may_link("x_", "", rule))
+    more = _sharing_enough(seen, F.col("x_set"), F.col("set"), rule).join(tried, ["a", "b"], "left_anti")
+    return met.units, settled.union(_verified(stored(more, "more"), met, rule).select("a")).distinct()
