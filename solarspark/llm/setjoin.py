@@ -409,7 +409,12 @@ def with_leaders(crowded: DataFrame, rank: Column, rule: Rule) -> DataFrame:
     lead = each.groupBy("token").agg(F.min(F.struct("rank", "set", "n", "met", *rule.bits)).alias("lead")).select("token", *(
         F.col(f"lead.{c}").alias(f"l_{c}") for c in ("set", "n", "met", *rule.bits)))
     led = each.join(lead, "token").where((F.col("set") != F.col("l_set")) & _may_link("", "l_", rule))
-    return led.groupBy("set").agg(F.min(F.struct(_apart("", "l_", rule).alias("apart"), "l_set")).alias("best")).select("set", F.col("best.l_set").alias("leader"))
+    best = led.groupBy("set").agg(F.min(F.struct(_apart("", "l_", rule).alias("apart"), "l_set")).alias("best")).select("set", F.col("best.l_set").alias("x_set"))
+    # Bitmaps of very large sets are full, so the prefixes of the chosen pairs are compared as well.
+    prefix = crowded.select("set", "n", "few", "at")
+    both = best.join(prefix, "set").join(prefix.select(*_named("x_", *prefix.columns)), "x_set")
+    shared = F.size(F.array_intersect("at", "x_at")) + F.least("few", "x_few")
+    return both.where(shared >= _needed("x_", "", rule)).select("set", F.col("x_set").alias("leader"))
 
 
 def _ordered(x: str, y: str) -> list[Column]:
