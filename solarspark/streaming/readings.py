@@ -26,7 +26,7 @@ from solarspark.functions import timefns as tf
 from solarspark.functions.labels import threshold_label
 from solarspark.operators import labels as lb
 from solarspark.operators.readings import current_readings, resample_readings
-from solarspark.plans.storage import existing, replace_partitions, write_partitioned
+from solarspark.plans.storage import existing, replace_partitions, write_partitioned, write_small
 from solarspark.schemas import READINGS_SCHEMA
 
 READING_COLUMNS = [f.name for f in READINGS_SCHEMA.fields]
@@ -91,8 +91,8 @@ class ReadingsStore:
         """
         self._check_layout()
         rows = self._placed(batch.select(*READING_COLUMNS))
-        touched = rows.select("day", "part").distinct()
         folder = f"{self.root}/batches/{batch_id}"
+        touched = write_small(rows.select("day", "part").distinct(), f"{folder}/touched")
         if existing(self.spark, f"{folder}/complete", "batch string") is None:
             old = self._in_partitions(self._current(), touched)
             merged = self._placed(current_readings(rows.unionByName(old).drop("day", "part")))
@@ -160,16 +160,14 @@ def run_stream(spark: SparkSession, source: str, store: ReadingsStore, checkpoin
 
     name = checkpoint.rstrip("/").rsplit("/", 1)[-1]  # batches are numbered by checkpoint
 
+    # A batch isn't cached: its files are read again, only the columns that a step needs, and no task holds
+    # a share of the batch in unpacked form.
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            touched = store.merge_readings(batch, f"{name}-{batch_id}")
-            if "resampled" in derive:
-                store.refresh_resampled(touched)
-            if "labels" in derive:
-                store.refresh_labels(batch)
-        finally:
-            batch.unpersist()
+        touched = store.merge_readings(batch, f"{name}-{batch_id}")
+        if "resampled" in derive:
+            store.refresh_resampled(touched)
+        if "labels" in derive:
+            store.refresh_labels(batch)
 
     q = (stream_source(spark, source, max_files_per_trigger).writeStream.foreachBatch(apply)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

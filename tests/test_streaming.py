@@ -118,3 +118,17 @@ def test_another_number_of_parts_is_refused(spark):
     with pytest.raises(ValueError, match="4 hash parts"):
         st.ReadingsStore(root, parts=7).merge_readings(batch, 1)
     assert st.ReadingsStore(root, parts=4).current().count() == 1
+
+
+def test_a_batch_is_read_from_its_files(spark, split_source, monkeypatch):
+    """Cached, a batch would be held unpacked, and each task would read its whole share of it again."""
+    from pyspark import StorageLevel
+    levels, merge = [], st.ReadingsStore.merge_readings
+
+    def watch(store, batch, batch_id):
+        levels.append(batch.storageLevel)
+        return merge(store, batch, batch_id)
+
+    monkeypatch.setattr(st.ReadingsStore, "merge_readings", watch)
+    st.stream_readings_upsert(spark, _landing(split_source[0], 1), tempfile.mkdtemp(prefix="store8-"), parts=1)
+    assert levels == [StorageLevel.NONE]
