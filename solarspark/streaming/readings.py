@@ -127,7 +127,8 @@ class ReadingsStore:
         partitions of the day before, the day itself and the day after.
         """
         local_day = tf.wall_clock("dates").cast("date")
-        dates = batch.select(local_day.alias("date")).where("date IS NOT NULL").distinct()
+        touched = write_small(batch.select(local_day.alias("date"), self._bucket().alias("bucket")).distinct(), f"{self.root}/touched")
+        dates = touched.select("date").where("date IS NOT NULL").distinct()
         days = [r.date for r in dates.collect()]
         if not days:
             return
@@ -135,7 +136,7 @@ class ReadingsStore:
         cur = self._current().where(F.col("day").isin(utc_days) & local_day.isin(days)).select(*READING_COLUMNS)
         daily = replace_partitions(lb.daily_pv(cur), f"{self.root}/daily_pv", "date", ("site_id",), dates)
 
-        buckets = batch.select(self._bucket().alias("bucket")).distinct()
+        buckets = touched.select("bucket").distinct()
         site = Window.partitionBy("site_id")
         labels = (daily.withColumn("bucket", self._bucket()).join(F.broadcast(buckets), "bucket", "left_semi")
                   .withColumn("threshold", F.max("pv_all").over(site) * F.lit(lb.PEAK_FRACTION)).where(F.col("n_midday") > 0)
