@@ -10,6 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Rows of a stored table that one task takes, about 25 MB of readings.
+ROWS_PER_TASK = 500_000
+
+
+def partitions(spark: SparkSession, rows: int) -> tuple[int, ...]:
+    """The number of partitions for ``rows`` rows, to be passed to a repartition; nothing where the session's suffices."""
+    n = -(-rows // ROWS_PER_TASK)
+    return (n,) if n > int(spark.conf.get("spark.sql.shuffle.partitions")) else ()
+
+
 def write_keyed(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
     """Overwrite ``path`` with ``df`` range-partitioned and sorted by ``keys``; return the stored rows.
 
@@ -34,13 +44,16 @@ def write_small(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_by: str | Sequence[str], sort_by: Sequence[str] = ()) -> None:
-    """Replace only the partitions present in ``df``; other partitions stay as they are."""
+def write_partitioned(df: DataFrame, path: str, partition_by: str | Sequence[str], sort_by: Sequence[str] = (), rows: int = 0) -> None:
+    """Replace only the partitions present in ``df``; other partitions stay as they are.
+
+    ``rows`` is how many rows ``df`` has, if that is known: a large table then goes to more tasks.
+    """
     partition_by = [partition_by] if isinstance(partition_by, str) else [*partition_by]
     keys = [*partition_by, *sort_by]
     # Range partitioning on the partition column and then the sort keys lets one large
     # partition value spread over several tasks while each task writes few files.
-    out = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    out = df.repartitionByRange(*partitions(df.sparkSession, rows), *keys).sortWithinPartitions(*keys)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 

@@ -25,8 +25,8 @@ from pyspark.sql import types as T
 from solarspark.functions import timefns as tf
 from solarspark.functions.labels import threshold_label
 from solarspark.operators import labels as lb
-from solarspark.operators.readings import current_readings, resample_readings
-from solarspark.plans.storage import existing, replace_partitions, write_partitioned, write_small
+from solarspark.operators.readings import KEYS, bucket_start, current_readings, resample_readings
+from solarspark.plans.storage import existing, partitions, replace_partitions, write_partitioned, write_small
 from solarspark.schemas import READINGS_SCHEMA
 
 READING_COLUMNS = [f.name for f in READINGS_SCHEMA.fields]
@@ -92,14 +92,22 @@ class ReadingsStore:
         self._check_layout()
         rows = self._placed(batch.select(*READING_COLUMNS))
         folder = f"{self.root}/batches/{batch_id}"
-        touched = write_small(rows.select("day", "part").distinct(), f"{folder}/touched")
+        touched = write_small(rows.groupBy("day", "part").agg(F.count(F.lit(1)).alias("n")), f"{folder}/touched")
         if existing(self.spark, f"{folder}/complete", "batch string") is None:
             old = self._in_partitions(self._current(), touched)
-            merged = self._placed(current_readings(rows.unionByName(old).drop("day", "part")))
+            n = old.count() + (touched.agg(F.sum("n")).first()[0] or 0)
+            both = self._spread(rows.unionByName(old).drop("day", "part"), n, *KEYS)
+            merged = self._placed(current_readings(both))
             merged.write.mode("overwrite").parquet(f"{folder}/rows")
             self.spark.createDataFrame([(str(batch_id),)], "batch string").coalesce(1).write.mode("overwrite").parquet(f"{folder}/complete")
-        write_partitioned(self.spark.read.schema(rows.schema).parquet(f"{folder}/rows"), f"{self.root}/current", ("day", "part"), ("site_id", "time"))
-        return touched
+        merged = self.spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+        write_partitioned(merged, f"{self.root}/current", ("day", "part"), ("site_id", "time"), merged.count())
+        return touched.select("day", "part")
+
+    def _spread(self, rows: DataFrame, n: int, *keys: str | F.Column) -> DataFrame:
+        """``n`` rows dealt out by ``keys`` before they are grouped by them, if the session has too few partitions for them."""
+        number = partitions(self.spark, n)
+        return rows.repartition(*number, *keys) if number else rows
 
     def _in_partitions(self, stored: DataFrame, touched: DataFrame) -> DataFrame:
         """Stored rows of the touched partitions; other days aren't read."""
@@ -110,8 +118,10 @@ class ReadingsStore:
 
     def refresh_resampled(self, touched: DataFrame) -> None:
         """Recompute the buckets of touched (day, part) pairs from stored current readings."""
-        buckets = self._placed(resample_readings(self._in_partitions(self._current(), touched)))
-        write_partitioned(buckets, f"{self.root}/resampled", ("day", "part"), ("site_id", "time"))
+        cur = self._in_partitions(self._current(), touched)
+        n = cur.count()
+        buckets = self._placed(resample_readings(self._spread(cur, n, "site_id", bucket_start("time", 5))))
+        write_partitioned(buckets, f"{self.root}/resampled", ("day", "part"), ("site_id", "time"), n)
 
     def resampled(self) -> DataFrame:
         empty = resample_readings(self.current().limit(0))

@@ -132,3 +132,17 @@ def test_a_batch_is_read_from_its_files(spark, split_source, monkeypatch):
     monkeypatch.setattr(st.ReadingsStore, "merge_readings", watch)
     st.stream_readings_upsert(spark, _landing(split_source[0], 1), tempfile.mkdtemp(prefix="store8-"), parts=1)
     assert levels == [StorageLevel.NONE]
+
+
+def test_a_large_batch_goes_to_more_tasks_than_the_session_has_partitions(spark, monkeypatch):
+    from builders import reading, readings_df
+    from solarspark.plans import storage
+    monkeypatch.setattr(storage, "ROWS_PER_TASK", 10)
+    number = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    raw = readings_df(spark, [reading(f"2022-06-01 {h:02}:{m:02}:00", 10, float(h), float(m)) for h in range(20) for m in range(0, 60, 2)])
+    root = tempfile.mkdtemp(prefix="store-large-")
+    store = st.ReadingsStore(root)
+    store.refresh_resampled(store.merge_readings(raw, 0))
+    assert len([f for f in os.listdir(f"{root}/batches/0/rows") if f.endswith(".parquet")]) > 2 * number
+    assert spark_rows(store.current()) == spark_rows(rd.current_readings(raw))
+    assert spark_rows(store.resampled()) == spark_rows(rd.resample_readings(rd.current_readings(raw)))
